@@ -1,11 +1,18 @@
 """Typing and truthiness of schemaless JSON values, using Spark's VARIANT type.
 
 Strict parsing: malformed text, non-standard literals and repeated keys give NULL.
+
+Type tests work on a *kind* column, Spark's type name of the value from ``schema_of_variant``
+('STRING', 'BIGINT', 'DECIMAL(3,1)', 'OBJECT<..>', 'VOID' for JSON null, 'MISSING' for an absent
+field).  :func:`with_fields` computes each field's value and kind once in its own projection;
+the rules then only read those columns, so the type probe is not repeated per branch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,17 +21,30 @@ def parse_json_strict(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def json_kind(v: Column) -> Column:
-    """Spark's type name of a VARIANT value ('STRING', 'BIGINT', 'DECIMAL(3,1)', 'OBJECT<..>', ...).
+def field_value(v: Column, name: str) -> Column:
+    """A top-level field of a VARIANT object as a VARIANT (SQL NULL when absent)."""
+    path = f"$.{name}" if name.isidentifier() else f"$['{name}']"
+    return F.try_variant_get(v, path, "variant")
+
 
-    A missing field (SQL NULL) gives 'MISSING' and a JSON null gives 'VOID'.
-    """
+def json_kind(v: Column) -> Column:
+    """Spark's type name of a VARIANT value; 'MISSING' for SQL NULL and 'VOID' for JSON null."""
     return F.when(v.isNull(), F.lit("MISSING")).otherwise(F.schema_of_variant(v))
 
 
-def json_type_name(v: Column) -> Column:
-    """JSON type of a present VARIANT value: string, number, boolean, null, array or object."""
-    kind = json_kind(v)
+def is_object(v: Column) -> Column:
+    """True for a JSON object, without computing the object's full schema."""
+    return F.try_variant_get(v, "$", "struct<_probe:int>").isNotNull()
+
+
+def with_fields(df: DataFrame, source: str, names: Sequence[str], prefix: str = "_f_") -> DataFrame:
+    """Add ``<prefix><name>`` (VARIANT) and ``<prefix><name>_k`` (kind) for each top-level field."""
+    df = df.withColumns({f"{prefix}{n}": field_value(F.col(source), n) for n in names})
+    return df.withColumns({f"{prefix}{n}_k": json_kind(F.col(f"{prefix}{n}")) for n in names})
+
+
+def type_of_kind(kind: Column) -> Column:
+    """JSON type of a kind: string, number, boolean, null, array or object (NULL when missing)."""
     return (F.when(kind == "MISSING", F.lit(None).cast("string"))
             .when(kind == "VOID", "null")
             .when(kind == "STRING", "string")
@@ -34,27 +54,30 @@ def json_type_name(v: Column) -> Column:
             .otherwise("number"))
 
 
-def is_json_integer(v: Column) -> Column:
-    """True for a JSON number with an integral value (Spark types it as an integer or DECIMAL(p,0))."""
-    kind = json_kind(v)
-    return (kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-            | kind.rlike(r"^DECIMAL\([0-9]+,0\)$"))
+def json_type_name(v: Column) -> Column:
+    """JSON type of a VARIANT value (for one-off use; prefer :func:`with_fields` for many)."""
+    return type_of_kind(json_kind(v))
+
+
+def is_number_kind(kind: Column) -> Column:
+    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+
 
+def is_integer_kind(kind: Column) -> Column:
+    """A JSON number with an integral value (Spark types it as an integer or DECIMAL(p,0))."""
+    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
 
-def is_truthy(v: Column) -> Column:
-    """JavaScript truthiness of a JSON field: missing, null, "", 0 and false are falsy.
 
-    Everything else is truthy, including "0", " ", [] and {}.
-    """
-    t = json_type_name(v)
-    return (F.when(v.isNull(), F.lit(False))
-            .when(t == "null", F.lit(False))
-            .when(t == "string", F.variant_get(v, "$", "string") != "")
-            .when(t == "boolean", F.variant_get(v, "$", "boolean"))
-            .when(t == "number", F.try_variant_get(v, "$", "double") != 0)
+def is_truthy(v: Column, kind: Column) -> Column:
+    """JavaScript truthiness: missing, null, "", 0 and false are falsy; all else is truthy,
+    including "0", " ", [] and {}."""
+    return (F.when(kind.isin("MISSING", "VOID"), F.lit(False))
+            .when(kind == "STRING", F.variant_get(v, "$", "string") != "")
+            .when(kind == "BOOLEAN", F.variant_get(v, "$", "boolean"))
+            .when(is_number_kind(kind), F.try_variant_get(v, "$", "double") != 0)
             .otherwise(F.lit(True)))
 
 
-def json_text(v: Column) -> Column:
-    """A field as text: a JSON string as its value, anything else as its JSON text."""
-    return F.when(json_type_name(v) == "string", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
+def json_text(v: Column, kind: Column) -> Column:
+    """A value as text: a JSON string as its value, anything else as its JSON text."""
+    return F.when(kind == "STRING", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))

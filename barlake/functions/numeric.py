@@ -30,16 +30,25 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 LEADING_NUMBER = r"^[+-]?(?:Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
 
-def lenient_number(text: Column) -> Column:
-    """Read the longest leading number of a string after leading Unicode whitespace, else NULL.
-
-    ``'12.5kg'`` gives 12.5, ``' 3e2x'`` 300, ``'1e'`` 1, ``'0x1F'`` 0 and ``'1e999'`` +infinity.
-    """
+def leading_number_token(text: Column) -> Column:
+    """The longest leading decimal number of a string after leading Unicode whitespace ('' if none)."""
     stripped = F.regexp_replace(text, f"^[{WHITESPACE}]+", "")
-    token = F.regexp_extract(stripped, LEADING_NUMBER, 0)
+    return F.regexp_extract(stripped, LEADING_NUMBER, 0)
+
+
+def number_from_token(token: Column) -> Column:
+    """The double value of a token from :func:`leading_number_token`; NULL for ''."""
     signless = F.regexp_replace(token, r"^[+-]", "")
-    negative = token.startswith("-")
     inf = F.lit(float("inf"))
-    value = (F.when(signless == "Infinity", F.when(negative, -inf).otherwise(inf))
+    value = (F.when(signless == "Infinity", F.when(token.startswith("-"), -inf).otherwise(inf))
              .otherwise(token.try_cast("double")))
     return F.when(token == "", F.lit(None).cast("double")).otherwise(value)
+
+
+def lenient_number(text: Column) -> Column:
+    """Read the longest leading number of a string after leading Unicode whitespace, else NULL.
+
+    ``'12.5kg'`` gives 12.5, ``' 3e2x'`` 300, ``'1e'`` 1, ``'0x1F'`` 0 and ``'1e999'`` +infinity.
+    For many rows, compute :func:`leading_number_token` in its own projection first.
+    """
+    return number_from_token(leading_number_token(text))

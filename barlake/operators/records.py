@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.jsonval import (
-    is_json_integer, is_truthy, json_text, json_type_name, parse_json_strict,
+    is_integer_kind, is_number_kind, is_object, is_truthy, json_text, parse_json_strict, with_fields,
 )
-from barlake.functions.numeric import lenient_number
+from barlake.functions.numeric import leading_number_token, number_from_token
 from barlake.functions.text import iso_utc_millis, normalize_email
 
 MALFORMED = "Malformed JSON"
@@ -18,12 +18,6 @@ MISSING_REQUIRED = "Missing required fields: name, email"
 EMAIL_NOT_STRING = "email is not a string"
 
 
-def field(v: Column, name: str) -> Column:
-    """A top-level field of a VARIANT object as a VARIANT (SQL NULL when absent)."""
-    return F.try_variant_get(v, f"$.{name}", "variant") if name.isidentifier() else \
-        F.try_variant_get(v, f"$['{name}']", "variant")
-
-
 def distinct_records(payloads: DataFrame, key: str = "seq") -> DataFrame:
     """One record per arrival key; replayed landings of a key are copies, so any one is kept."""
     return payloads.dropDuplicates([key])
@@ -37,22 +31,21 @@ def classify_intake(payloads: DataFrame) -> DataFrame:
     ('email is not a string').  Truthiness follows JavaScript: missing, null, "", 0 and false are
     falsy.  Checks run before any cleaning, so an all-blank email passes.
     """
-    v = parse_json_strict(F.col("payload"))
-    df = payloads.withColumn("_v", v)
-    is_object = F.col("_v").isNotNull() & (json_type_name(F.col("_v")) == "object")
-    name, email = field(F.col("_v"), "name"), field(F.col("_v"), "email")
-    reason = (F.when(~is_object, F.lit(MALFORMED))
-              .when(~is_truthy(name) | ~is_truthy(email), F.lit(MISSING_REQUIRED))
-              .when(json_type_name(email) != "string", F.lit(EMAIL_NOT_STRING)))
+    df = payloads.withColumn("_v", parse_json_strict(F.col("payload")))
+    df = with_fields(df.withColumn("_obj", is_object(F.col("_v"))), "_v", ["name", "email"])
+    name, name_k = F.col("_f_name"), F.col("_f_name_k")
+    email, email_k = F.col("_f_email"), F.col("_f_email_k")
+    reason = (F.when(~F.col("_obj"), F.lit(MALFORMED))
+              .when(~is_truthy(name, name_k) | ~is_truthy(email, email_k), F.lit(MISSING_REQUIRED))
+              .when(email_k != "STRING", F.lit(EMAIL_NOT_STRING)))
     return df.withColumn("error_message", reason)
 
 
 def accepted_intake(classified: DataFrame) -> DataFrame:
     """Accepted records with name (JSON text when not a string) and the cleaned email."""
-    v = F.col("_v")
     return (classified.where(F.col("error_message").isNull())
-            .withColumns({"name": json_text(field(v, "name")),
-                          "email": normalize_email(F.variant_get(field(v, "email"), "$", "string"))}))
+            .withColumns({"name": json_text(F.col("_f_name"), F.col("_f_name_k")),
+                          "email": normalize_email(F.variant_get(F.col("_f_email"), "$", "string"))}))
 
 
 def validate_required(payloads: DataFrame) -> DataFrame:
@@ -117,37 +110,37 @@ def fetch_errors(responses: DataFrame) -> DataFrame:
             .select("response_id", "url", "fetched_at", "http_status", "problem"))
 
 
-def sync_id(e: Column) -> Column:
-    """Record id as text: a JSON integer as decimal text, a JSON string as is, else NULL."""
-    idv = field(e, "id")
-    return (F.when(is_json_integer(idv), F.try_variant_get(idv, "$", "decimal(38,0)").cast("string"))
-            .when(json_type_name(idv) == "string", F.variant_get(idv, "$", "string")))
+SYNC_FIELDS = ["id", "name", "value", "status"]
 
 
-def sync_value(e: Column) -> Column:
-    """A JSON number as is; a string read leniently (longest leading number); otherwise NULL."""
-    vv = field(e, "value")
-    t = json_type_name(vv)
-    return (F.when(t == "number", F.try_variant_get(vv, "$", "double"))
-            .when(t == "string", lenient_number(F.variant_get(vv, "$", "string"))))
+def _typed_records(records: DataFrame) -> DataFrame:
+    return with_fields(records.withColumn("_obj", is_object(F.col("_e"))), "_e", SYNC_FIELDS)
 
 
 def project_sync(records: DataFrame) -> DataFrame:
     """Reduce each record to id, name, value and status, stamped with the fetch time and 'api'.
 
-    A falsy status (missing, null, "", 0, false) becomes 'active'; other fields are dropped.
+    id: a JSON integer as decimal text, a JSON string as is, else NULL.  value: a JSON number as
+    is, a string read leniently (longest leading number), else NULL.  A falsy status (missing,
+    null, "", 0, false) becomes 'active'.  Other fields are dropped.
     """
-    e = F.col("_e")
-    is_object = json_type_name(e) == "object"
-    name = field(e, "name")
-    status = field(e, "status")
-    return records.select(
+    df = _typed_records(records)
+    obj = F.col("_obj")
+    idv, id_k = F.col("_f_id"), F.col("_f_id_k")
+    value, value_k = F.col("_f_value"), F.col("_f_value_k")
+    df = df.withColumn("_token", F.when(obj & (value_k == "STRING"),
+                                        leading_number_token(F.variant_get(value, "$", "string"))))
+    name, name_k = F.col("_f_name"), F.col("_f_name_k")
+    status, status_k = F.col("_f_status"), F.col("_f_status_k")
+    return df.select(
         "response_id", "position",
-        F.when(is_object, sync_id(e)).alias("id"),
-        F.when(json_type_name(name).isin("null") | name.isNull(), F.lit(None).cast("string"))
-         .otherwise(json_text(name)).alias("name"),
-        F.when(is_object, sync_value(e)).alias("value"),
-        F.when(is_truthy(status), json_text(status)).otherwise(F.lit("active")).alias("status"),
+        F.when(obj & is_integer_kind(id_k), F.try_variant_get(idv, "$", "decimal(38,0)").cast("string"))
+         .when(obj & (id_k == "STRING"), F.variant_get(idv, "$", "string")).alias("id"),
+        F.when(name_k.isin("MISSING", "VOID"), F.lit(None).cast("string"))
+         .otherwise(json_text(name, name_k)).alias("name"),
+        F.when(obj & is_number_kind(value_k), F.try_variant_get(value, "$", "double"))
+         .otherwise(number_from_token(F.col("_token"))).alias("value"),
+        F.when(is_truthy(status, status_k), json_text(status, status_k)).otherwise(F.lit("active")).alias("status"),
         F.col("fetched_at").alias("synced_at"),
         F.lit("api").alias("source"),
     )
@@ -158,13 +151,12 @@ def sync_rejects(records: DataFrame) -> DataFrame:
 
     'not an object', 'missing id' (absent or null) or 'invalid id' (neither integer nor string).
     """
-    e = F.col("_e")
-    idv = field(e, "id")
-    t = json_type_name(idv)
-    reason = (F.when(json_type_name(e) != "object", F.lit("not an object"))
-              .when(idv.isNull() | (t == "null"), F.lit("missing id"))
-              .when(~is_json_integer(idv) & (t != "string"), F.lit("invalid id")))
-    return (records.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    df = with_fields(records.withColumn("_obj", is_object(F.col("_e"))), "_e", ["id"])
+    id_k = F.col("_f_id_k")
+    reason = (F.when(~F.col("_obj"), F.lit("not an object"))
+              .when(id_k.isin("MISSING", "VOID"), F.lit("missing id"))
+              .when(~is_integer_kind(id_k) & (id_k != "STRING"), F.lit("invalid id")))
+    return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("response_id", "position", "record", "reason"))
 
 
