@@ -64,7 +64,8 @@ def distinct_senders_approx(spark: SparkSession, root: str, lg_config_k: int = 1
     so one very frequent sender costs nothing extra.
     """
     a = _accepted_with_arrival(spark, root).withColumn("day", F.to_date("arrived_at"))
-    sketch = F.hll_sketch_agg("email", lg_config_k)
+    # The sketch skips empty strings; a fixed prefix keeps values distinct and counts "" as one.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("@"), F.col("email")), lg_config_k)
     return a.groupBy("day").agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimated_senders"))
 
 
