@@ -21,16 +21,15 @@ BAR_UPDATE_COLUMNS = ["open", "high", "low", "close", "volume", "daily_return",
 BAR_KEEP_COLUMNS = ["id", "dividends", "stock_splits", "extracted_at"]
 
 
-def merge_bars(target: DataFrame, batch: DataFrame, now: dt.datetime, start_id: int | None = None) -> DataFrame:
-    """Upsert a transformed bar batch into the stored bar table on (symbol, date).
+def join_bars(target: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFrame:
+    """The merge of a transformed bar batch into the stored bar table, before new ids.
 
-    * matched: the batch's prices and indicators (NULL included), the stored id, dividends,
-      stock_splits and extracted_at; ``loaded_at = now``;
+    * matched on (symbol, date): the batch's prices and indicators (NULL included), the stored
+      id, dividends, stock_splits and extracted_at; ``loaded_at = now``;
     * only stored (and every stored row with a NULL symbol): unchanged;
-    * only in the batch: inserted with ``loaded_at = now`` and a new id above every stored id.
+    * only in the batch: the batch's columns, ``loaded_at = now`` and a NULL id.
 
-    The batch must have unique, non-NULL keys (see ``assert_unique_keys``).  ``start_id`` defaults
-    to the greatest stored id.
+    Adds ``_in_t`` (the row existed before).  The batch must have unique, non-NULL keys.
     """
     now_lit = F.lit(now).cast("timestamp_ntz")
     t = target.select(*MARKET_COLUMNS).withColumn("_in_t", F.lit(True))
@@ -51,14 +50,29 @@ def merge_bars(target: DataFrame, batch: DataFrame, now: dt.datetime, start_id:
             cols[c] = F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}"))
         else:
             cols[c] = F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"b.{c}"))
-    merged = j.select(*[cols[c].alias(c) for c in MARKET_COLUMNS], in_t.alias("_in_t"))
-    existing = merged.where("_in_t").drop("_in_t")
-    fresh = merged.where(~F.col("_in_t")).drop("_in_t", "id")
-    base = max_id(target) if start_id is None else start_id
-    fresh = assign_ids(fresh, base).select(*MARKET_COLUMNS)
+    return j.select(*[cols[c].alias(c) for c in MARKET_COLUMNS], in_t.alias("_in_t"))
+
+
+def number_new_rows(joined: DataFrame, start_id: int) -> DataFrame:
+    """Stored rows as joined, plus new rows numbered start_id+1 .. start_id+n.
+
+    Both halves read ``joined``; persist it first so the join runs once.
+    """
+    existing = joined.where("_in_t").drop("_in_t")
+    fresh = assign_ids(joined.where(~F.col("_in_t")).drop("_in_t", "id"), start_id).select(*MARKET_COLUMNS)
     return existing.unionByName(fresh)
 
 
+def merge_bars(target: DataFrame, batch: DataFrame, now: dt.datetime, start_id: int | None = None) -> DataFrame:
+    """Upsert a transformed bar batch into the stored bar table on (symbol, date).
+
+    See :func:`join_bars` for the column rules; new keys get ids above ``start_id`` (default: the
+    greatest stored id).
+    """
+    base = max_id(target) if start_id is None else start_id
+    return number_new_rows(join_bars(target, batch, now), base)
+
+
 def new_bar_keys(target: DataFrame, batch: DataFrame) -> DataFrame:
     """(symbol, date) keys of the batch with no stored row; stored NULL symbols match nothing."""
     stored = target.where(F.col("symbol").isNotNull()).select("symbol", "date")

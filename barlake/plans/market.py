@@ -189,8 +189,7 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
         try:
             keys.assert_unique_keys(batch)
             table_path = f"{out_dir}/market_data"
-            merged = merge.merge_bars(stored, batch, now)
-            sinks.write_market_table(merged, table_path)
+            sinks.write_merged(stored, batch, now, table_path)
             report["table_path"] = table_path
             written = sinks.read_market_table(spark, table_path)
             report["views"] = views.publish_views(spark, written, as_of or now.date())

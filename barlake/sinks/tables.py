@@ -56,12 +56,25 @@ def upsert_bars_copy(spark: SparkSession, stored: DataFrame, batch: DataFrame, n
     A NULL or repeated batch key raises before anything is written, so the stored table is never
     touched.  Returns the written table read back.
     """
-    keys.assert_unique_keys(batch)
     path = f"{out_dir}/market_data"
-    write_market_table(merge.merge_bars(stored, batch, now), path)
+    batch = batch.persist()
+    try:
+        keys.assert_unique_keys(batch)
+        write_merged(stored, batch, now, path)
+    finally:
+        batch.unpersist()
     return read_market_table(spark, path)
 
 
+def write_merged(stored: DataFrame, batch: DataFrame, now: dt.datetime, path: str) -> None:
+    """Merge ``batch`` into ``stored`` and write the full table to ``path`` (one join pass)."""
+    joined = merge.join_bars(stored, batch, now).persist()
+    try:
+        write_market_table(merge.number_new_rows(joined, keys.max_id(stored)), path)
+    finally:
+        joined.unpersist()
+
+
 def upsert_bars_in_place(spark: SparkSession, path: str, batch: DataFrame, now: dt.datetime) -> None:
     """Merge a batch into the month-partitioned bar table at ``path``, rewriting touched months.
 

@@ -55,8 +55,11 @@ def batch_updates(extracts: DataFrame) -> DataFrame:
             .select("symbol", "date", "l.*", "e.*"))
 
 
-def merge_extractions(state: DataFrame, updates: DataFrame, now: dt.datetime, start_id: int) -> DataFrame:
-    """Apply batch updates to the touched part of the table (see module notes for the rules)."""
+def merge_extractions(state: DataFrame, updates: DataFrame, now: dt.datetime, start_id: int):
+    """Apply batch updates to the touched part of the table (see module notes for the rules).
+
+    Returns the merged rows and the persisted join they read, to be released after use.
+    """
     t, b = state.alias("t"), updates.withColumn("_in_b", F.lit(True)).alias("b")
     j = t.join(b, [F.col("t.symbol") == F.col("b.symbol"), F.col("t.date") == F.col("b.date")], "full_outer")
     in_t, in_b = F.col("t.id").isNotNull(), F.col("b._in_b").isNotNull()
@@ -70,10 +73,11 @@ def merge_extractions(state: DataFrame, updates: DataFrame, now: dt.datetime, st
     for c in KEEP:
         cols[c] = F.when(earlier_origin, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}"))
     cols["loaded_at"] = F.when(newer, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("t.loaded_at"))
-    merged = j.select(*[cols[c].alias(c) for c in STATE_COLUMNS], in_t.alias("_in_t"))
+    merged = j.select(*[cols[c].alias(c) for c in STATE_COLUMNS], in_t.alias("_in_t")).persist()
     existing = merged.where("_in_t").drop("_in_t")
     fresh = assign_ids(merged.where(~F.col("_in_t")).drop("_in_t", "id"), start_id).select(*STATE_COLUMNS)
-    return existing.unionByName(fresh)
+    # The result is checkpointed by the caller, after which the joined rows are released.
+    return existing.unionByName(fresh), merged
 
 
 def process_bar_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> None:
@@ -84,7 +88,9 @@ def process_bar_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path
         state = spark.read.schema(STATE).parquet(path)
         months = updates.select(F.date_format("date", "yyyy-MM").alias(PARTITION)).distinct()
         touched = state.join(months, PARTITION, "left_semi").select(*STATE_COLUMNS)
-        merged = merge_extractions(touched, updates, batch_time(), max_id(state)).checkpoint(eager=True)
+        result, joined = merge_extractions(touched, updates, batch_time(), max_id(state))
+        merged = result.checkpoint(eager=True)
+        joined.unpersist()
         _write_months(merged, path)
     finally:
         updates.unpersist()
