@@ -81,3 +81,19 @@ def is_truthy(v: Column, kind: Column) -> Column:
 def json_text(v: Column, kind: Column) -> Column:
     """A value as text: a JSON string as its value, anything else as its JSON text."""
     return F.when(kind == "STRING", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
+
+
+def default_when_falsy(v: Column, kind: Column, default: str) -> Column:
+    """The value as text when truthy, else ``default`` (missing, null, "", 0 and false are falsy)."""
+    return F.when(is_truthy(v, kind), json_text(v, kind)).otherwise(F.lit(default))
+
+
+def override_fields(payload: Column, overrides: dict[str, Column]) -> Column:
+    """JSON object text of ``payload`` with the named fields set; unknown fields pass through.
+
+    ``payload`` is JSON object text; values of ``overrides`` are any columns (rendered as JSON).
+    """
+    fields = F.from_json(payload, "map<string,variant>")
+    kept = F.map_filter(fields, lambda k, _: ~k.isin(*overrides))
+    given = F.from_json(F.to_json(F.struct(*[c.alias(n) for n, c in overrides.items()])), "map<string,variant>")
+    return F.to_json(F.map_concat(kept, given))

@@ -30,3 +30,13 @@ def iso_utc_millis(ts: Column) -> Column:
 def compact_stamp(ts: Column) -> Column:
     """Render a time as the compact ``yyyyMMdd_HHmmss`` stamp used in snapshot names."""
     return F.date_format(ts, "yyyyMMdd_HHmmss")
+
+
+def parse_bar_time(c: Column) -> Column:
+    """Parse a provider's bar date (text or timestamp) to a zone-less timestamp; bad text raises."""
+    return F.to_timestamp_ntz(c)
+
+
+def trading_date(c: Column) -> Column:
+    """The calendar date of a bar time (its exchange-local wall-clock date)."""
+    return F.to_date(c)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.jsonval import (
-    is_integer_kind, is_number_kind, is_object, is_truthy, json_text, parse_json_strict, with_fields,
+    default_when_falsy, is_integer_kind, is_number_kind, is_object, is_truthy, json_text, override_fields,
+    parse_json_strict, with_fields,
 )
 from barlake.functions.numeric import leading_number_token, number_from_token
 from barlake.functions.text import iso_utc_millis, normalize_email
@@ -66,16 +67,13 @@ def enrich_intake(accepted: DataFrame, received_at: Column) -> DataFrame:
     milliseconds, source 'webhook' and processed true; the sender's other fields are kept and
     the sender's values of these four fields are overridden.
     """
-    own = ("email", "received_at", "source", "processed")
-    fields = F.from_json(F.col("payload"), "map<string,variant>")
-    kept = F.map_filter(fields, lambda k, _: ~k.isin(*own))
-    stamped = F.from_json(F.to_json(F.struct(
-        F.col("email").alias("email"), iso_utc_millis(received_at).alias("received_at"),
-        F.lit("webhook").alias("source"), F.lit(True).alias("processed"))), "map<string,variant>")
+    data = override_fields(F.col("payload"), {
+        "email": F.col("email"), "received_at": iso_utc_millis(received_at),
+        "source": F.lit("webhook"), "processed": F.lit(True)})
     return accepted.withColumns({
         "received_at": received_at.cast("timestamp_ntz"),
         "source": F.lit("webhook"),
-        "data": F.to_json(F.map_concat(kept, stamped)),
+        "data": data,
     })
 
 
@@ -140,7 +138,7 @@ def project_sync(records: DataFrame) -> DataFrame:
          .otherwise(json_text(name, name_k)).alias("name"),
         F.when(obj & is_number_kind(value_k), F.try_variant_get(value, "$", "double"))
          .otherwise(number_from_token(F.col("_token"))).alias("value"),
-        F.when(is_truthy(status, status_k), json_text(status, status_k)).otherwise(F.lit("active")).alias("status"),
+        default_when_falsy(status, status_k, "active").alias("status"),
         F.col("fetched_at").alias("synced_at"),
         F.lit("api").alias("source"),
     )
