@@ -12,7 +12,9 @@ def backup_readiness(catalog: DataFrame) -> DataFrame:
     Exact repeated manifest lines count once.  A table is complete when one of its lines has
     status 'complete', a row count and a positive byte size.
     """
-    lines = catalog.dropDuplicates()
+    # One snapshot holds one line per table, so partitioning by snapshot is bounded and serves
+    # the de-duplication and both aggregations without further shuffles.
+    lines = catalog.repartition("snapshot_stamp").dropDuplicates()
     complete = ((F.col("status") == "complete") & F.col("row_count").isNotNull() & (F.col("byte_size") > 0))
     per_table = lines.groupBy("snapshot_stamp", "table_name").agg(
         F.max(complete.cast("int")).alias("_complete"), F.sum("row_count").alias("_rows"))

@@ -78,6 +78,12 @@ def top_performers(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE)
     return views.top_performers(_market(spark, root), as_of)
 
 
+def published_views(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Publish the daily_summary and top_performers views and read daily_summary back through SQL."""
+    views.publish_views(spark, _market(spark, root), as_of)
+    return spark.sql("SELECT * FROM daily_summary")
+
+
 def new_bar_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids for bar keys of the full history that the stored table does not hold yet."""
     return merge.surrogate_ids(_market(spark, root), ind.history_indicators(_extracts(spark, root)))
