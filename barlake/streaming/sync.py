@@ -18,6 +18,28 @@ from barlake.tables import SYNC_RESPONSES, SYNCED_RECORDS
 
 COLUMNS = SYNCED_RECORDS.fieldNames()
 
+# Versions written by this process, per table folder; only these are ever removed.
+_WRITTEN: dict[str, set[int]] = {}
+
+
+def _remember(table_dir: str, version: int) -> None:
+    _WRITTEN.setdefault(table_dir, set()).add(version)
+
+
+def expire_versions(spark: SparkSession, table_dir: str, current: int) -> list[int]:
+    """Remove versions this process wrote that are older than the one before ``current``.
+
+    The version just before ``current`` stays, because a replay of batch ``current`` reads it.
+    """
+    removed = []
+    for v in sorted(_WRITTEN.get(table_dir, set())):
+        if v < current - 1:
+            fs, p = _fs(spark, f"{table_dir}/version={v}")
+            fs.delete(p, True)
+            _WRITTEN[table_dir].discard(v)
+            removed.append(v)
+    return removed
+
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
     fs, p = _fs(spark, path)
@@ -41,6 +63,7 @@ def init_state(spark: SparkSession, stored: DataFrame, table_dir: str) -> None:
         (stored.select(*COLUMNS).withColumn("_order", F.lit(None).cast(
             "struct<synced_at:timestamp_ntz,response_id:bigint,position:int>"))
          .write.mode("overwrite").parquet(f"{table_dir}/version=-1"))
+        _remember(table_dir, -1)
 
 
 def merge_ordered(state: DataFrame, projected: DataFrame) -> DataFrame:
@@ -73,6 +96,8 @@ def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out
         rec.sync_rejects(records).write.mode("overwrite").parquet(f"{out_dir}/sync_rejects/batch_id={batch_id}")
         merged = merge_ordered(latest_state(spark, table_dir, below=batch_id), projected)
         merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        _remember(table_dir, batch_id)
+        expire_versions(spark, table_dir, batch_id)
         usable = (F.col("http_status") == 200) & rec.parse_json_strict(F.col("body")).isNotNull()
         cycles = batch.groupBy(rec.sync_cycle(F.col("fetched_at")).alias("cycle")).agg(
             F.max(usable.cast("int")).alias("_ok"))

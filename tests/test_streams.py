@@ -133,3 +133,27 @@ def test_bar_stream_out_of_order_landings(spark, data_root, workdir):
     out = os.path.join(workdir, "out")
     bar_stream.start_bar_stream(spark, landing, read_table(spark, root, "market_bars"), out, max_files_per_trigger=1)
     _compare_bar_tables(bar_stream.current_bar_table(spark, out), _sequential_bar_load(spark, root))
+
+
+def test_sync_stream_keeps_two_versions(spark, data_root, workdir):
+    root = os.path.join(data_root, "sf0.01")
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    table = pq.read_table(table_path(root, "sync_responses"))
+    ids = sorted(table.column("response_id").to_pylist())
+    for i, part in enumerate([ids[: len(ids) // 3], ids[len(ids) // 3: 2 * len(ids) // 3], ids[2 * len(ids) // 3:]]):
+        mask = pc.is_in(table.column("response_id"), value_set=pa.array(part, type=pa.int64()))
+        pq.write_table(table.filter(mask), os.path.join(landing, f"part-{i}.parquet"))
+    out = os.path.join(workdir, "out")
+    sync_stream_mod.start_sync_stream(spark, landing, read_table(spark, root, "synced_records"), out,
+                                      max_files_per_trigger=1)
+    versions = sorted(d for d in os.listdir(os.path.join(out, "sync_data")) if d.startswith("version="))
+    assert versions == ["version=1", "version=2"]
+    streamed = sorted(sync_stream_mod.current_sync_table(spark, out).collect(), key=lambda r: r.id)
+    batch = sorted(sync.merged_sync(spark, root).collect(), key=lambda r: r.id)
+    assert len(streamed) == len(batch)
+    for x, y in zip(streamed, batch):
+        for u, v in zip(x, y):
+            assert u == v or (isinstance(u, float) and math.isnan(u) and math.isnan(v)), (x, y)
