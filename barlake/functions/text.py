@@ -40,3 +40,26 @@ def parse_bar_time(c: Column) -> Column:
 def trading_date(c: Column) -> Column:
     """The calendar date of a bar time (its exchange-local wall-clock date)."""
     return F.to_date(c)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive ``datetime`` (or ``date``), independent of the
+    session time zone: it is built from text, not converted through an instant."""
+    import datetime as _dt
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        raise TypeError(f"not a date or datetime: {value!r}")
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` with fractions (zone-less timestamps; NULL if either is)."""
+    return (F.timestamp_diff("MICROSECOND", start, end) / 1e6).cast("double")
+
+
+def day_number(ts: Column) -> Column:
+    """Days since 1970-01-01 of a zone-less timestamp's date (an orderable number for range frames)."""
+    return F.unix_date(F.to_date(ts))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from barlake.session import reliable_checkpoint
 
 
 class DuplicateKeyError(ValueError):
@@ -40,7 +41,7 @@ def assign_ids(rows: DataFrame, start_after, id_col: str = "id") -> DataFrame:
     partition (bounded by the partition count), which is broadcast.  The input is checkpointed
     first so both passes see identical partitions even after an executor loss.
     """
-    base = rows.checkpoint(eager=True)
+    base = reliable_checkpoint(rows)
     tagged = base.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     tagged = tagged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.text import ntz_literal
 from barlake.operators.keys import assign_ids, max_id
 from barlake.tables import MARKET_COLUMNS
 
@@ -31,7 +32,7 @@ def join_bars(target: DataFrame, batch: DataFrame, now: dt.datetime) -> DataFram
 
     Adds ``_in_t`` (the row existed before).  The batch must have unique, non-NULL keys.
     """
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     t = target.select(*MARKET_COLUMNS).withColumn("_in_t", F.lit(True))
     b = batch.select(*[c for c in MARKET_COLUMNS if c not in ("id", "loaded_at")]).withColumn("_in_b", F.lit(True))
     keys = ["symbol", "date"]

@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.text import day_number
+
 FEATURES = ["daily_return", "volatility", "price_range_pct", "ma_gap", "close_gap"]
 
 
@@ -31,9 +33,9 @@ def train_direction_model(features: DataFrame, train_fraction: float = 0.8, max_
 
     A time split keeps later bars out of training, so held-out scores measure forecasting.
     """
-    cutoff = features.select(F.percentile_approx(F.unix_micros(F.col("date").cast("timestamp")),
+    cutoff = features.select(F.percentile_approx(day_number(F.col("date")),
                                                  train_fraction, 10000).alias("c")).first()["c"]
-    train = features.where((F.unix_micros(F.col("date").cast("timestamp")) <= cutoff) & F.col("label").isNotNull())
+    train = features.where((day_number(F.col("date")) <= cutoff) & F.col("label").isNotNull())
     imputed = [f"{c}_i" for c in FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),
@@ -47,6 +49,6 @@ def train_direction_model(features: DataFrame, train_fraction: float = 0.8, max_
 def score_direction(model, features: DataFrame, cutoff) -> DataFrame:
     """Probability that the next close rises, for every bar; ``split`` tells train from held-out."""
     scored = model.transform(features.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in FEATURES}))
-    split = F.when(F.unix_micros(F.col("date").cast("timestamp")) <= F.lit(cutoff), "train").otherwise("test")
+    split = F.when(day_number(F.col("date")) <= F.lit(cutoff), "train").otherwise("test")
     return scored.select("symbol", "date", vector_to_array("probability")[1].alias("probability_up"),
                          "label", split.alias("split"))

@@ -8,6 +8,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.text import ntz_literal
 from barlake.operators.keys import assign_ids
 
 
@@ -45,7 +46,7 @@ def run_checks(table: DataFrame, rules: dict[str, Column], duplicate_keys: list[
     stack = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("issues_found"))
                                 for n in names])).alias("_c")
     rows = counts.select("records_checked", stack).select(
-        F.lit(now).cast("timestamp_ntz").alias("check_time"), "_c.check_name",
+        ntz_literal(now).alias("check_time"), "_c.check_name",
         F.when(F.col("_c.issues_found") == 0, F.lit("passed")).otherwise(F.lit("failed")).alias("check_status"),
         F.col("records_checked").cast("long").alias("records_checked"), "_c.issues_found")
     desc = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(descriptions.get(n, n)))])

@@ -12,7 +12,7 @@ from barlake.functions.jsonval import (
     parse_json_strict, with_fields,
 )
 from barlake.functions.numeric import leading_number_token, number_from_token
-from barlake.functions.text import iso_utc_millis, normalize_email
+from barlake.functions.text import iso_utc_millis, normalize_email, ntz_literal
 
 MALFORMED = "Malformed JSON"
 MISSING_REQUIRED = "Missing required fields: name, email"
@@ -171,4 +171,4 @@ def sync_cycle(ts: Column, hours: int = 6) -> Column:
 
 
 def now_literal(now: dt.datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz_literal(now)

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.text import ntz_literal, seconds_between
 from barlake.tables import WORKFLOW_RUNS
+from barlake.session import reliable_checkpoint
 
 
 def audit_rows(runs: DataFrame) -> DataFrame:
@@ -20,8 +22,7 @@ def audit_rows(runs: DataFrame) -> DataFrame:
     status = (F.when((F.col("status") == "success") & (F.col("items_out") > 0), F.lit("success"))
               .when(F.col("status") == "success", F.lit("empty"))
               .otherwise(F.lit("failed")))
-    duration = (F.unix_micros(F.col("stopped_at").cast("timestamp"))
-                - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    duration = seconds_between(F.col("started_at"), F.col("stopped_at"))
     return done.select(
         F.col("execution_id").cast("string").alias("pipeline_run_id"),
         F.col("started_at").alias("start_time"), F.col("stopped_at").alias("end_time"),
@@ -32,7 +33,7 @@ def audit_rows(runs: DataFrame) -> DataFrame:
 def prune_history(runs: DataFrame, now: dt.datetime, max_age_hours: int = 336) -> DataFrame:
     """Execution history started at or after ``now`` minus ``max_age_hours``, whatever its status."""
     bound = now - dt.timedelta(hours=max_age_hours)
-    return runs.where(F.col("started_at") >= F.lit(bound).cast("timestamp_ntz"))
+    return runs.where(F.col("started_at") >= ntz_literal(bound))
 
 
 def run_outcome_counts(runs: DataFrame) -> DataFrame:
@@ -43,8 +44,7 @@ def run_outcome_counts(runs: DataFrame) -> DataFrame:
 
 def run_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th-percentile durations (seconds) of finished runs per workflow."""
-    duration = (F.unix_micros(F.col("stopped_at").cast("timestamp"))
-                - F.unix_micros(F.col("started_at").cast("timestamp"))) / 1e6
+    duration = seconds_between(F.col("started_at"), F.col("stopped_at"))
     done = runs.where(F.col("stopped_at").isNotNull()).withColumn("_d", duration.cast("double"))
     q = F.percentile_approx("_d", [0.5, 0.95], accuracy)
     return done.groupBy("workflow_name").agg(F.count(F.lit(1)).alias("runs"), q.alias("_q")).select(
@@ -72,7 +72,7 @@ def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         F.col("_known").isNull().alias("done"))
     n = ids.count()
     max_rounds = max(1, (max(n, 1) - 1).bit_length() + 1)
-    state = state.checkpoint(eager=True)
+    state = reliable_checkpoint(state)
     for i in range(max_rounds):
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
@@ -85,7 +85,7 @@ def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
             F.col("done2").alias("done"))
         state = resolved.unionByName(moved)
         if (i + 1) % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
+            state = reliable_checkpoint(state)
     return state.select(
         "execution_id",
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),

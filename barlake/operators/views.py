@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.text import ntz_literal
 from barlake.functions.numeric import finite_or_null
 from barlake.operators.indicators import trend_label
 
@@ -17,7 +18,7 @@ def recent_rows(table: DataFrame, as_of: dt.date, days: int = 30, date_col: str
     The bound is a literal, so the predicate reaches the Parquet scan (and month partitions).
     """
     start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
-    return table.where(F.col(date_col) >= F.lit(start).cast("timestamp_ntz"))
+    return table.where(F.col(date_col) >= ntz_literal(start))
 
 
 def daily_summary(market: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:

@@ -47,6 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where two passes must see identical rows (id numbering) or lineage grows per round.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run's output."""
     root = checkpoint_root(spark)

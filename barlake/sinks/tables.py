@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from barlake.functions.text import compact_stamp
 from barlake.operators import keys, merge
 from barlake.tables import AUDIT_LOG, MARKET_BARS, MARKET_COLUMNS, STAGING_COLUMNS
+from barlake.session import reliable_checkpoint
 
 log = logging.getLogger(__name__)
 PARTITION = "bar_month"
@@ -90,7 +91,7 @@ def upsert_bars_in_place(spark: SparkSession, path: str, batch: DataFrame, now:
     start = keys.max_id(existing)
     months = _with_month(batch).select(PARTITION).distinct()
     touched = existing.join(months, PARTITION, "left_semi").select(*MARKET_COLUMNS)
-    merged = merge.merge_bars(touched, batch, now, start).checkpoint(eager=True)
+    merged = reliable_checkpoint(merge.merge_bars(touched, batch, now, start))
     (_with_month(merged).repartition(PARTITION).sortWithinPartitions("symbol", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
 

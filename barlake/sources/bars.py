@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.text import ntz_literal
 from barlake.tables import BAR_COLUMNS
 
 
@@ -28,7 +29,7 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def tag_lineage(bars: DataFrame, symbol: str | Column, extracted_at: dt.datetime | Column) -> DataFrame:
     """Tag provider bars with the symbol they were requested for and the extraction time."""
     sym = symbol if isinstance(symbol, Column) else F.lit(symbol)
-    ts = extracted_at if isinstance(extracted_at, Column) else F.lit(extracted_at).cast("timestamp_ntz")
+    ts = extracted_at if isinstance(extracted_at, Column) else ntz_literal(extracted_at)
     return bars.withColumns({"symbol": sym, "extracted_at": ts})
 
 
@@ -82,8 +83,8 @@ def bars_scan(extracts: DataFrame, now: dt.datetime, period: str = "1mo",
     """
     bars = normalize_columns(extracts)
     start = dt.datetime.combine(period_start(now, period), dt.time())
-    cond = (F.col("extracted_at") <= F.lit(now).cast("timestamp_ntz")) & \
-           (F.col("date") >= F.lit(start).cast("timestamp_ntz"))
+    cond = (F.col("extracted_at") <= ntz_literal(now)) & \
+           (F.col("date") >= ntz_literal(start))
     if symbols is not None:
         cond = cond & F.col("symbol").isin(list(symbols))
     return latest_per_key(bars.where(cond), ["symbol", "date"], "extracted_at")

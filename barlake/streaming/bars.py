@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlake.functions.text import ntz_literal
 from barlake.operators import indicators as ind
 from barlake.operators.keys import assert_unique_keys, assign_ids, max_id
 from barlake.operators.merge import BAR_UPDATE_COLUMNS
 from barlake.sinks.tables import PARTITION, read_or_none
 from barlake.streaming.common import batch_time, run, stream_source
 from barlake.tables import BAR_EXTRACTS, MARKET_BARS, MARKET_COLUMNS
+from barlake.session import reliable_checkpoint
 
 STATE = T.StructType(MARKET_BARS.fields + [
     T.StructField("_values_at", T.TimestampNTZType()), T.StructField("_from_target", T.BooleanType()),
@@ -72,7 +74,7 @@ def merge_extractions(state: DataFrame, updates: DataFrame, now: dt.datetime, st
         cols[c] = F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}"))
     for c in KEEP:
         cols[c] = F.when(earlier_origin, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}"))
-    cols["loaded_at"] = F.when(newer, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("t.loaded_at"))
+    cols["loaded_at"] = F.when(newer, ntz_literal(now)).otherwise(F.col("t.loaded_at"))
     merged = j.select(*[cols[c].alias(c) for c in STATE_COLUMNS], in_t.alias("_in_t")).persist()
     existing = merged.where("_in_t").drop("_in_t")
     fresh = assign_ids(merged.where(~F.col("_in_t")).drop("_in_t", "id"), start_id).select(*STATE_COLUMNS)
@@ -89,7 +91,7 @@ def process_bar_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path
         months = updates.select(F.date_format("date", "yyyy-MM").alias(PARTITION)).distinct()
         touched = state.join(months, PARTITION, "left_semi").select(*STATE_COLUMNS)
         result, joined = merge_extractions(touched, updates, batch_time(), max_id(state))
-        merged = result.checkpoint(eager=True)
+        merged = reliable_checkpoint(result)
         joined.unpersist()
         _write_months(merged, path)
     finally:

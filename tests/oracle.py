@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["bar_extracts", "market_bars", "intake_payloads", "sync_responses", "synced_records",
@@ -36,7 +37,9 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in list(v))
+    if hasattr(v, "item"):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
