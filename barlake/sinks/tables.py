@@ -40,9 +40,20 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, F.date_format("date", "yyyy-MM"))
 
 
+def cluster_by_month(df: DataFrame) -> DataFrame:
+    """Lay rows out for a month-partitioned write: range-partitioned by (month, symbol) and sorted
+    by (month, symbol, date) inside each task.
+
+    Each task writes a contiguous slice of symbols of one or a few months, so a month spreads over
+    as many files as its size needs (never one task per month), and every file is sorted by
+    symbol, which lets Parquet statistics skip row groups on symbol predicates.
+    """
+    return df.repartitionByRange(PARTITION, "symbol").sortWithinPartitions(PARTITION, "symbol", "date")
+
+
 def write_market_table(merged: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the bar table partitioned by month, each file sorted by (symbol, date)."""
-    (_with_month(merged.select(*MARKET_COLUMNS)).repartition(PARTITION).sortWithinPartitions("symbol", "date")
+    (cluster_by_month(_with_month(merged.select(*MARKET_COLUMNS)))
      .write.mode(mode).partitionBy(PARTITION).parquet(path))
 
 
@@ -92,7 +103,7 @@ def upsert_bars_in_place(spark: SparkSession, path: str, batch: DataFrame, now:
     months = _with_month(batch).select(PARTITION).distinct()
     touched = existing.join(months, PARTITION, "left_semi").select(*MARKET_COLUMNS)
     merged = reliable_checkpoint(merge.merge_bars(touched, batch, now, start))
-    (_with_month(merged).repartition(PARTITION).sortWithinPartitions("symbol", "date")
+    (cluster_by_month(_with_month(merged))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
 
 

@@ -18,7 +18,7 @@ from barlake.functions.text import ntz_literal
 from barlake.operators import indicators as ind
 from barlake.operators.keys import assert_unique_keys, assign_ids, max_id
 from barlake.operators.merge import BAR_UPDATE_COLUMNS
-from barlake.sinks.tables import PARTITION, read_or_none
+from barlake.sinks.tables import PARTITION, cluster_by_month, read_or_none
 from barlake.streaming.common import batch_time, run, stream_source
 from barlake.tables import BAR_EXTRACTS, MARKET_BARS, MARKET_COLUMNS
 from barlake.session import reliable_checkpoint
@@ -31,8 +31,7 @@ KEEP = ["dividends", "stock_splits", "extracted_at"]
 
 
 def _write_months(df: DataFrame, path: str, dynamic: bool = True) -> None:
-    out = df.withColumn(PARTITION, F.date_format("date", "yyyy-MM")).repartition(PARTITION) \
-        .sortWithinPartitions("symbol", "date")
+    out = cluster_by_month(df.withColumn(PARTITION, F.date_format("date", "yyyy-MM")))
     w = out.write.mode("overwrite").partitionBy(PARTITION)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
