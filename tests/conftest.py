@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": ckpt,
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="barlake-test-warehouse-"),
     })
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(ckpt)
