@@ -24,26 +24,38 @@ def process_intake_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
     adding rows.
     """
     webhook, rejects, receipts = (f"{out_dir}/{n}" for n in ("webhook_data", "intake_rejects", "intake_receipts"))
-    records = rec.distinct_records(batch)
-    seen = [df.select("seq") for df in (read_batches_before(spark, webhook, batch_id),
-                                        read_batches_before(spark, rejects, batch_id)) if df is not None]
-    for s in seen:
-        records = records.join(s, "seq", "left_anti")
-    classified = rec.classify_intake(records).persist()
+    ids_dir = f"{out_dir}/_batch_ids"
+    distinct = rec.distinct_records(batch).persist()
+    records = distinct
     try:
-        earlier = read_batches_before(spark, webhook, batch_id)
-        base = 0 if earlier is None else int(earlier.agg(F.max("id")).first()[0] or 0)
-        accepted = rec.enrich_intake(rec.accepted_intake(classified), F.lit(batch_time()))
-        stored = assign_ids(accepted.select("seq", "name", "email", "received_at", "source", "data"), base)
-        stored = stored.select("id", "name", "email", "received_at", "source", "data", "seq")
-        stored.write.mode("overwrite").parquet(f"{webhook}/batch_id={batch_id}")
-        (classified.where(F.col("error_message").isNotNull()).select("seq", "payload", "error_message")
-         .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
-        written = spark.read.parquet(f"{webhook}/batch_id={batch_id}")
-        (rec.intake_receipts(written).select(F.to_json(F.struct("success", "message", "id")).alias("value"))
-         .write.mode("overwrite").text(f"{receipts}/batch_id={batch_id}"))
+        lo, hi = distinct.agg(F.min("seq"), F.max("seq")).first()
+        if lo is not None:
+            # Only earlier rows in this batch's seq range can repeat it; the range reaches the
+            # Parquet scan, so row groups outside it are skipped instead of reading all history.
+            in_range = F.col("seq").between(lo, hi)
+            for earlier in (read_batches_before(spark, webhook, batch_id), read_batches_before(spark, rejects, batch_id)):
+                if earlier is not None:
+                    records = records.join(earlier.where(in_range).select("seq"), "seq", "left_anti")
+        classified = rec.classify_intake(records).persist()
+        try:
+            ids = read_batches_before(spark, ids_dir, batch_id)
+            base = 0 if ids is None else int(ids.agg(F.max("max_id")).first()[0] or 0)
+            accepted = rec.enrich_intake(rec.accepted_intake(classified), F.lit(batch_time()))
+            stored = assign_ids(accepted.select("seq", "name", "email", "received_at", "source", "data"), base)
+            stored = stored.select("id", "name", "email", "received_at", "source", "data", "seq")
+            stored.write.mode("overwrite").parquet(f"{webhook}/batch_id={batch_id}")
+            (classified.where(F.col("error_message").isNotNull()).select("seq", "payload", "error_message")
+             .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
+            written = spark.read.parquet(f"{webhook}/batch_id={batch_id}")
+            # One row per batch: the greatest id it stored, so later batches need not scan the table.
+            (written.agg(F.coalesce(F.max("id"), F.lit(base)).alias("max_id"))
+             .write.mode("overwrite").parquet(f"{ids_dir}/batch_id={batch_id}"))
+            (rec.intake_receipts(written).select(F.to_json(F.struct("success", "message", "id")).alias("value"))
+             .write.mode("overwrite").text(f"{receipts}/batch_id={batch_id}"))
+        finally:
+            classified.unpersist()
     finally:
-        classified.unpersist()
+        distinct.unpersist()
 
 
 def start_intake_stream(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str | None = None,
