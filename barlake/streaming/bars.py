@@ -19,7 +19,7 @@ from barlake.operators import indicators as ind
 from barlake.operators.keys import assert_unique_keys, assign_ids, max_id
 from barlake.operators.merge import BAR_UPDATE_COLUMNS
 from barlake.sinks.tables import PARTITION, cluster_by_month, read_or_none
-from barlake.streaming.common import batch_time, run, stream_source
+from barlake.streaming.common import batch_time, read_batches_before, run, stream_source
 from barlake.tables import BAR_EXTRACTS, MARKET_BARS, MARKET_COLUMNS
 from barlake.session import reliable_checkpoint
 
@@ -38,12 +38,31 @@ def _write_months(df: DataFrame, path: str, dynamic: bool = True) -> None:
     w.parquet(path)
 
 
+def _ids_dir(path: str) -> str:
+    return f"{path}_batch_ids"
+
+
+def _record_max_id(spark: SparkSession, path: str, batch_id: int, value: int) -> None:
+    """One row per batch with the greatest id in the table after it, so the next batch need not
+    scan the table's id column."""
+    spark.createDataFrame([(int(value),)], "max_id bigint").write.mode("overwrite").parquet(
+        f"{_ids_dir(path)}/batch_id={batch_id}")
+
+
+def _max_id_before(spark: SparkSession, path: str, batch_id: int) -> int:
+    earlier = read_batches_before(spark, _ids_dir(path), batch_id)
+    if earlier is None:
+        return max_id(spark.read.schema(STATE).parquet(path))
+    return int(earlier.agg(F.max("max_id")).first()[0] or 0)
+
+
 def init_state(spark: SparkSession, stored: DataFrame, path: str) -> None:
     """Seed the bar table from the stored table (its values have no known extraction time)."""
     if read_or_none(spark, path, STATE) is None:
         seeded = stored.select(*MARKET_COLUMNS).withColumns(
             {"_values_at": F.lit(None).cast("timestamp_ntz"), "_from_target": F.lit(True)})
         _write_months(seeded, path, dynamic=False)
+        _record_max_id(spark, path, -1, max_id(stored))
 
 
 def batch_updates(extracts: DataFrame) -> DataFrame:
@@ -89,10 +108,12 @@ def process_bar_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path
         state = spark.read.schema(STATE).parquet(path)
         months = updates.select(F.date_format("date", "yyyy-MM").alias(PARTITION)).distinct()
         touched = state.join(months, PARTITION, "left_semi").select(*STATE_COLUMNS)
-        result, joined = merge_extractions(touched, updates, batch_time(), max_id(state))
+        base = _max_id_before(spark, path, batch_id)
+        result, joined = merge_extractions(touched, updates, batch_time(), base)
         merged = reliable_checkpoint(result)
         joined.unpersist()
         _write_months(merged, path)
+        _record_max_id(spark, path, batch_id, max(base, max_id(merged)))
     finally:
         updates.unpersist()
 
