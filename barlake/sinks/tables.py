@@ -100,8 +100,9 @@ def upsert_bars_in_place(spark: SparkSession, path: str, batch: DataFrame, now:
         write_market_table(merge.merge_bars(spark.createDataFrame([], MARKET_BARS), batch, now, 0), path)
         return
     start = keys.max_id(existing)
-    months = _with_month(batch).select(PARTITION).distinct()
-    touched = existing.join(months, PARTITION, "left_semi").select(*MARKET_COLUMNS)
+    # A batch spans few months; a literal list prunes the other month folders at listing time.
+    months = [r[0] for r in _with_month(batch).select(PARTITION).distinct().collect()]
+    touched = existing.where(F.col(PARTITION).isin(months)).select(*MARKET_COLUMNS)
     merged = reliable_checkpoint(merge.merge_bars(touched, batch, now, start))
     (cluster_by_month(_with_month(merged))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))

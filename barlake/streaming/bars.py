@@ -106,8 +106,10 @@ def process_bar_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path
     try:
         assert_unique_keys(updates)
         state = spark.read.schema(STATE).parquet(path)
-        months = updates.select(F.date_format("date", "yyyy-MM").alias(PARTITION)).distinct()
-        touched = state.join(months, PARTITION, "left_semi").select(*STATE_COLUMNS)
+        # The months a batch touches are few (bounded by its date span); a literal list prunes
+        # partitions when the table is listed, so untouched months are never read.
+        months = [r[0] for r in updates.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+        touched = state.where(F.col(PARTITION).isin(months)).select(*STATE_COLUMNS)
         base = _max_id_before(spark, path, batch_id)
         result, joined = merge_extractions(touched, updates, batch_time(), base)
         merged = reliable_checkpoint(result)

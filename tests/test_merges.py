@@ -101,3 +101,34 @@ def test_sync_upsert_is_repeatable(spark, data_root, workdir):
     projected = sync.sync_project(spark, root)
     again = merge.merge_sync(merged, merge.last_record_per_id(projected))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+
+
+def test_in_place_upsert_rewrites_touched_months_only(spark, data_root, workdir):
+    root = os.path.join(data_root, "sf0.01")
+    stored = spark.read.parquet(os.path.join(root, "market_bars.parquet"))
+    path = os.path.join(workdir, "market_data")
+    sinks.write_market_table(stored, path)
+    before = {m: sorted(os.listdir(os.path.join(path, m))) for m in os.listdir(path) if m.startswith("bar_month=")}
+    batch = market.transformed_batch(spark, root)
+    sinks.upsert_bars_in_place(spark, path, batch, NOW)
+    after = sinks.read_market_table(spark, path)
+    expected = merge.merge_bars(stored, batch, NOW)
+    def keyed(df):
+        return {(r.symbol, r.date): r.asDict() for r in df.collect()}
+    a, e, old = keyed(after), keyed(expected), set(keyed(stored))
+    assert set(a) == set(e)
+    new_ids = [a[k]["id"] for k in a if k[0] is not None and k not in old]
+    assert len(set(new_ids)) == len(new_ids) and min(new_ids) > stored.agg(F.max("id")).first()[0]
+    for k, row in e.items():
+        if k[0] is None:
+            continue
+        got = dict(a[k])
+        for c in row:
+            if c == "id" and k not in old:
+                continue
+            x, y = got[c], row[c]
+            assert x == y or (isinstance(x, float) and x != x and y != y), (k, c, x, y)
+    touched = {f"bar_month={d.strftime('%Y-%m')}" for d in [r.date for r in batch.select("date").distinct().collect()]}
+    for m, files in before.items():
+        if m not in touched:
+            assert sorted(os.listdir(os.path.join(path, m))) == files, "untouched months keep their files"
