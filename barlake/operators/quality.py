@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +96,3 @@ def sync_quality_checks(table: DataFrame, now: dt.datetime, start_id: int = 0) -
         "missing_names": F.col("name").isNull() | (F.col("name") == ""),
     }
     return run_checks(table, rules, ["id"], SYNC_CHECK_DESCRIPTIONS, now, start_id)
-
-
-def describe(descriptions: dict[str, str]) -> str:
-    return json.dumps(descriptions, sort_keys=True)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.text import ntz_literal, seconds_between
-from barlake.tables import WORKFLOW_RUNS
 from barlake.session import reliable_checkpoint
 
 
@@ -91,6 +90,3 @@ def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"))
 
-
-__all__ = ["audit_rows", "prune_history", "run_outcome_counts", "run_duration_quantiles",
-           "retry_chains", "WORKFLOW_RUNS"]

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake.functions.text import compact_stamp
 from barlake.operators import keys, merge
 from barlake.tables import AUDIT_LOG, MARKET_BARS, MARKET_COLUMNS, STAGING_COLUMNS
 from barlake.session import reliable_checkpoint
@@ -122,10 +121,6 @@ def write_snapshot(batch: DataFrame, root: str | None, now: dt.datetime) -> str
     return path
 
 
-def snapshot_name(now_col) -> object:
-    return F.concat(F.lit("market_data_"), compact_stamp(now_col))
-
-
 def max_existing_id(spark: SparkSession, path: str, id_col: str = "id") -> int:
     existing = read_or_none(spark, path)
     return 0 if existing is None else keys.max_id(existing, id_col)

@@ -5,7 +5,6 @@ import os
 
 import pandas as pd
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import indicators as ind

@@ -1,6 +1,5 @@
 """Sync cycles, change log and intake reports against plain-Python versions on the tables."""
 
-import datetime as dt
 import json
 import math
 import os

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from barlake.sources.bars import normalize_columns, tag_lineage
 from barlake.tables import create_tables
