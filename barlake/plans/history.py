@@ -58,3 +58,13 @@ def top_performers_daily(spark: SparkSession, root: str, days: int = 30) -> Data
 def return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile daily returns per symbol."""
     return hist.return_quantiles(ind.history_indicators(_extracts(spark, root)))
+
+
+def monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month close returns per symbol over the consolidated history."""
+    return hist.monthly_returns(ind.history_indicators(_extracts(spark, root)))
+
+
+def volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Bars trading more than three times their previous 20 bars' mean volume."""
+    return hist.volume_spikes(ind.history_indicators(_extracts(spark, root)))

@@ -216,3 +216,25 @@ d AS (SELECT id, symbol, date, list_filter([{", ".join(
     lambda x: x IS NOT NULL) AS differing FROM j)
 SELECT * FROM d WHERE len(differing) > 0
 """
+
+MONTHLY_RETURNS_SQL = f"""
+WITH {_indicators('(' + LATEST_BARS_SQL + ')', 'symbol')},
+per AS (SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month,
+               arg_min(close, date) AS first_close, arg_max(close, date) AS last_close,
+               count(*) AS bars, CAST(sum(volume) AS BIGINT) AS total_volume
+        FROM ind GROUP BY symbol, CAST(date_trunc('month', date) AS DATE))
+SELECT symbol, month, first_close, last_close, bars, total_volume,
+       CASE WHEN lag(last_close) OVER (PARTITION BY symbol ORDER BY month) <> 0
+            THEN last_close / lag(last_close) OVER (PARTITION BY symbol ORDER BY month) - 1 END AS monthly_return
+FROM per
+"""
+
+VOLUME_SPIKES_SQL = f"""
+WITH {_indicators('(' + LATEST_BARS_SQL + ')', 'symbol')},
+v AS (SELECT symbol, date, close, volume,
+             avg(volume) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS avg_prior_volume,
+             count(volume) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS n
+      FROM ind)
+SELECT symbol, date, close, volume, avg_prior_volume, volume / avg_prior_volume AS volume_ratio
+FROM v WHERE n = 20 AND volume > avg_prior_volume * 3.0
+"""

@@ -29,6 +29,8 @@ CASES = [
     ("extraction_runs", history.extraction_runs, market_sql.EXTRACTION_RUNS_SQL, False),
     ("trend_crossovers", history.trend_crossovers, market_sql.TREND_CROSSOVERS_SQL, False),
     ("top_performers_daily", history.top_performers_daily, market_sql.TOP_PERFORMERS_DAILY_SQL, False),
+    ("monthly_returns", history.monthly_returns, market_sql.MONTHLY_RETURNS_SQL, False),
+    ("volume_spikes", history.volume_spikes, market_sql.VOLUME_SPIKES_SQL, False),
     ("run_outcome_counts", runs.run_outcome_counts, runs_sql.RUN_OUTCOME_COUNTS_SQL, False),
     ("history_prune", runs.history_prune, runs_sql.HISTORY_PRUNE_SQL, False),
     ("retry_chains", runs.retry_chains, runs_sql.RETRY_CHAINS_SQL, False),
