@@ -49,11 +49,17 @@ def _record_max_id(spark: SparkSession, path: str, batch_id: int, value: int) ->
         f"{_ids_dir(path)}/batch_id={batch_id}")
 
 
-def _max_id_before(spark: SparkSession, path: str, batch_id: int) -> int:
-    earlier = read_batches_before(spark, _ids_dir(path), batch_id)
-    if earlier is None:
+def _id_base(spark: SparkSession, path: str, batch_id: int) -> int:
+    """Ids of this batch's new keys start above this value.
+
+    Normally the greatest id after the earlier batches.  When this batch already left a manifest
+    (a replay after a partial write), new keys are numbered above what that attempt used, so ids
+    stay unique whichever months the first attempt managed to commit.
+    """
+    manifests = read_batches_before(spark, _ids_dir(path), batch_id + 1)
+    if manifests is None:
         return max_id(spark.read.schema(STATE).parquet(path))
-    return int(earlier.agg(F.max("max_id")).first()[0] or 0)
+    return int(manifests.agg(F.max("max_id")).first()[0] or 0)
 
 
 def init_state(spark: SparkSession, stored: DataFrame, path: str) -> None:
@@ -110,12 +116,13 @@ def process_bar_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path
         # partitions when the table is listed, so untouched months are never read.
         months = [r[0] for r in updates.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
         touched = state.where(F.col(PARTITION).isin(months)).select(*STATE_COLUMNS)
-        base = _max_id_before(spark, path, batch_id)
+        base = _id_base(spark, path, batch_id)
         result, joined = merge_extractions(touched, updates, batch_time(), base)
         merged = reliable_checkpoint(result)
         joined.unpersist()
-        _write_months(merged, path)
+        # The manifest goes first: a replay after a partial month write then numbers above it.
         _record_max_id(spark, path, batch_id, max(base, max_id(merged)))
+        _write_months(merged, path)
     finally:
         updates.unpersist()
 

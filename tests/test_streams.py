@@ -156,3 +156,16 @@ def test_sync_stream_keeps_two_versions(spark, data_root, workdir):
     for x, y in zip(streamed, batch):
         for u, v in zip(x, y):
             assert u == v or (isinstance(u, float) and math.isnan(u) and math.isnan(v)), (x, y)
+
+
+def test_bar_batch_replay_keeps_ids_unique(spark, data_root, workdir):
+    root = os.path.join(data_root, "sf0.001")
+    path = os.path.join(workdir, "market_data")
+    bar_stream.init_state(spark, read_table(spark, root, "market_bars"), path)
+    extracts = read_table(spark, root, "bar_extracts")
+    bar_stream.process_bar_batch(spark, extracts, 0, path)
+    first = bar_stream.current_bar_table(spark, workdir).count()
+    bar_stream.process_bar_batch(spark, extracts, 0, path)
+    again = bar_stream.current_bar_table(spark, workdir)
+    assert again.count() == first
+    assert again.select("id").distinct().count() == first
