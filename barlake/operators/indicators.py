@@ -95,7 +95,9 @@ def extraction_indicators(extracts: DataFrame) -> DataFrame:
     Exact duplicate rows count once (NaN equal to NaN); a series is one (symbol, extracted_at).
     """
     from barlake.sources.bars import normalize_columns
-    bars = normalize_columns(extracts).dropDuplicates()
+    # One extraction of one symbol is bounded by the extraction period; partitioning by it once
+    # serves both the duplicate removal and the windows, so the rows are shuffled a single time.
+    bars = normalize_columns(extracts).repartition("symbol", "extracted_at").dropDuplicates()
     return transform_bars(bars, ("symbol", "extracted_at"))
 
 

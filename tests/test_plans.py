@@ -40,7 +40,7 @@ def test_scan_prunes_and_filters(spark, root):
 
 
 @pytest.mark.parametrize("job,limit", [
-    (market.history_indicators, 2), (market.extraction_indicators, 2), (market.top_performers, 2),
+    (market.history_indicators, 2), (market.extraction_indicators, 1), (market.top_performers, 2),
     (history.extraction_runs, 2), (backups.backup_readiness, 1), (history.bar_restatements, 2),
     (intake.validate_required, 1), (sync.sync_project, 0),
 ])
