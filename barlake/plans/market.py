@@ -19,7 +19,8 @@ from barlake.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Default clock of the market job and the report date of the views.
+# Pinned defaults so that reports over a table folder are reproducible: the run time of the
+# market job and the report date of the views.  Live runs pass ``now=`` / ``as_of=`` explicitly.
 RUN_TIME = dt.datetime(2025, 1, 2, 0, 0, 0)
 REPORT_DATE = dt.date(2024, 12, 31)
 
@@ -174,7 +175,7 @@ def market_batch_run(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME
 def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame, now: dt.datetime,
                    out_dir: str, period: str = "1mo", symbols=None, snapshot_root: str | None = "default",
                    as_of: dt.date | None = None) -> dict:
-    """Run the market job and report per-stage counts, the written paths and the audit row.
+    """Run the market job; returns the written paths and the per-stage totals.
 
     An empty extract stops before any write ('empty' audit row).  A NULL or repeated key fails
     the load before anything is written ('failed' audit row, then the error is raised).  A failed
@@ -189,7 +190,7 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
     try:
         if scanned.isEmpty():
             sinks.append_audit(spark, audit_path, run_id, started, "empty", 0, None)
-            report["stage_counts"] = []
+            report["stage_totals"] = {"extracted": 0, "transformed": 0, "loaded": 0}
             return report
         batch = ind.transform_bars(scanned).persist()
         try:
@@ -205,8 +206,14 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
                     report["snapshot_path"] = sinks.write_snapshot(batch, root, now)
                 except Exception as exc:  # a failed snapshot must not fail the load
                     log.warning("snapshot failed: %s", exc)
-            report["stage_counts"] = [r.asDict() for r in stage_count_rows(scanned).collect()]
-            loaded = batch.count()
+            # Per-symbol counts grow with the symbols, so they are written as a table; only the
+            # three stage totals come back to the caller.
+            counts_path = f"{out_dir}/stage_counts"
+            stage_count_rows(scanned).write.mode("overwrite").parquet(counts_path)
+            report["stage_counts_path"] = counts_path
+            report["stage_totals"] = {r.stage: r.records for r in spark.read.parquet(counts_path)
+                                      .groupBy("stage").agg(F.sum("records").alias("records")).collect()}
+            loaded = report["stage_totals"].get("loaded", 0)
             sinks.append_audit(spark, audit_path, run_id, started, "success", loaded, None)
         except Exception as exc:
             sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc)[:1000])

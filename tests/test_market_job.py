@@ -32,8 +32,9 @@ def test_successful_run(spark, data_root, workdir):
     assert spark.table("top_performers").count() > 0
     audit = _audit(spark, workdir)
     assert len(audit) == 1 and audit[0]["status"] == "success" and audit[0]["records_processed"] == batch.count()
-    stages = {(s["stage"], s["symbol"]): s["records"] for s in report["stage_counts"]}
-    assert sum(v for (st, _), v in stages.items() if st == "loaded") == batch.count()
+    assert report["stage_totals"]["loaded"] == batch.count()
+    per_symbol = spark.read.parquet(report["stage_counts_path"])
+    assert per_symbol.where("stage = 'extracted'").count() >= batch.select("symbol").distinct().count()
 
 
 def test_empty_extract_writes_nothing(spark, data_root, workdir):
