@@ -174,12 +174,14 @@ def market_batch_run(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME
 
 def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame, now: dt.datetime,
                    out_dir: str, period: str = "1mo", symbols=None, snapshot_root: str | None = "default",
-                   as_of: dt.date | None = None) -> dict:
+                   as_of: dt.date | None = None, warm_from_stored: bool = False) -> dict:
     """Run the market job; returns the written paths and the per-stage totals.
 
     An empty extract stops before any write ('empty' audit row).  A NULL or repeated key fails
     the load before anything is written ('failed' audit row, then the error is raised).  A failed
-    snapshot is logged and does not fail the run.
+    snapshot is logged and does not fail the run.  With ``warm_from_stored`` the indicators are
+    computed with each symbol's latest stored bars prepended, so they do not warm up again inside
+    the period.
     """
     import uuid
     run_id = str(uuid.uuid4())
@@ -192,7 +194,10 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
             sinks.append_audit(spark, audit_path, run_id, started, "empty", 0, None)
             report["stage_totals"] = {"extracted": 0, "transformed": 0, "loaded": 0}
             return report
-        batch = ind.transform_bars(scanned).persist()
+        if warm_from_stored:
+            batch = ind.with_stored_history(nan_columns_to_null(scanned), stored).persist()
+        else:
+            batch = ind.transform_bars(scanned).persist()
         try:
             keys.assert_unique_keys(batch)
             table_path = f"{out_dir}/market_data"

@@ -68,3 +68,12 @@ def test_failed_snapshot_is_not_fatal(spark, data_root, workdir):
                                    snapshot_root=f"{blocker}/snapshots")
     assert report["snapshot_path"] is None and report["table_path"] is not None
     assert _audit(spark, f"{workdir}/run")[0]["status"] == "success"
+
+
+def test_run_warmed_from_stored_history(spark, data_root, workdir):
+    root = os.path.join(data_root, "sf0.01")
+    ext, stored = read_table(spark, root, "bar_extracts"), read_table(spark, root, "market_bars")
+    report = market.run_market_job(spark, ext, stored, market.RUN_TIME, workdir, warm_from_stored=True)
+    snap = spark.read.parquet(report["snapshot_path"])
+    exact = market.rerun_with_history(spark, root)
+    assert sorted(map(tuple, snap.collect()), key=repr) == sorted(map(tuple, exact.collect()), key=repr)
