@@ -88,12 +88,20 @@ def default_when_falsy(v: Column, kind: Column, default: str) -> Column:
     return F.when(is_truthy(v, kind), json_text(v, kind)).otherwise(F.lit(default))
 
 
-def override_fields(payload: Column, overrides: dict[str, Column]) -> Column:
-    """JSON object text of ``payload`` with the named fields set; unknown fields pass through.
+def object_fields(v: Column) -> Column:
+    """The top-level fields of a VARIANT object as ``map<string, variant>`` (NULL otherwise).
 
-    ``payload`` is JSON object text; values of ``overrides`` are any columns (rendered as JSON).
+    Works on the already-parsed value, so the JSON text is not parsed a second time.
+    """
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def override_fields(fields: Column, overrides: dict[str, Column]) -> Column:
+    """JSON object text of an object's fields with the named fields set; others pass through.
+
+    ``fields`` is a ``map<string, variant>`` column (see :func:`object_fields`, or ``from_json``
+    of object text); values of ``overrides`` are any columns (rendered as JSON).
     """
-    fields = F.from_json(payload, "map<string,variant>")
     kept = F.map_filter(fields, lambda k, _: ~k.isin(*overrides))
     given = F.from_json(F.to_json(F.struct(*[c.alias(n) for n, c in overrides.items()])), "map<string,variant>")
     return F.to_json(F.map_concat(kept, given))

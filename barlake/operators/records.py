@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.jsonval import (
-    default_when_falsy, is_integer_kind, is_number_kind, is_object, is_truthy, json_text, override_fields,
-    parse_json_strict, with_fields,
+    default_when_falsy, is_integer_kind, is_number_kind, is_object, is_truthy, json_text, object_fields,
+    override_fields, parse_json_strict, with_fields,
 )
 from barlake.functions.numeric import leading_number_token, number_from_token
 from barlake.functions.text import iso_utc_millis, normalize_email
@@ -65,7 +65,7 @@ def enrich_intake(accepted: DataFrame, received_at: Column) -> DataFrame:
     milliseconds, source 'webhook' and processed true; the sender's other fields are kept and
     the sender's values of these four fields are overridden.
     """
-    data = override_fields(F.col("payload"), {
+    data = override_fields(object_fields(F.col("_v")), {
         "email": F.col("email"), "received_at": iso_utc_millis(received_at),
         "source": F.lit("webhook"), "processed": F.lit(True)})
     return accepted.withColumns({

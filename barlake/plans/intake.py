@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.jsonval import is_object, json_type_name, parse_json_strict
+from barlake.functions.jsonval import is_object, json_type_name, object_fields, parse_json_strict
 from barlake.operators import records as rec
 from barlake.operators.keys import assign_ids
 from barlake.tables import read_table
@@ -73,6 +73,6 @@ def payload_fields(spark: SparkSession, root: str) -> DataFrame:
     """Top-level fields of valid JSON-object payloads, with their JSON types and record counts."""
     recs = rec.distinct_records(_payloads(spark, root)).withColumn("_v", parse_json_strict(F.col("payload")))
     objects = recs.where(is_object(F.col("_v")))
-    fields = objects.select(F.explode(F.from_json("payload", "map<string,variant>")).alias("field", "value"))
+    fields = objects.select(F.explode(object_fields(F.col("_v"))).alias("field", "value"))
     return (fields.groupBy("field", json_type_name(F.col("value")).alias("json_type"))
             .agg(F.count(F.lit(1)).alias("records")))

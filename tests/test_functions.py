@@ -32,7 +32,7 @@ def test_status_default_and_overrides(spark):
     got = [r.out for r in df.select(default_when_falsy(F.col("s"), F.col("k"), "active").alias("out")).collect()]
     assert got == ["active"] * 5 + ["0", " ", "paused", "[]", "2"]
     over = spark.createDataFrame([('{"a":1,"email":"X","nested":{"b":[1,2]}}',)], "p string").select(
-        override_fields(F.col("p"), {"email": F.lit("x@y"), "processed": F.lit(True)}).alias("o")).first().o
+        override_fields(F.from_json("p", "map<string,variant>"), {"email": F.lit("x@y"), "processed": F.lit(True)}).alias("o")).first().o
     assert json.loads(over) == {"a": 1, "email": "x@y", "nested": {"b": [1, 2]}, "processed": True}
 
 
