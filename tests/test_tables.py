@@ -31,3 +31,11 @@ def test_normalize_columns_and_lineage(spark):
     clash = spark.createDataFrame([(1, 2)], "`Stock Splits` int, stock_splits int")
     with pytest.raises(ValueError):
         normalize_columns(clash)
+
+
+def test_command_line_lists_and_runs(spark, data_root, capsys):
+    import os
+    from barlake.__main__ import main
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "market.top_performers" in listed and "streams.intake_stream" in listed
