@@ -33,8 +33,7 @@ def test_normalize_columns_and_lineage(spark):
         normalize_columns(clash)
 
 
-def test_command_line_lists_and_runs(spark, data_root, capsys):
-    import os
+def test_command_line_lists_jobs(capsys):
     from barlake.__main__ import main
     assert main(["list"]) == 0
     listed = capsys.readouterr().out
