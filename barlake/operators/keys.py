@@ -33,6 +33,24 @@ def assert_unique_keys(batch: DataFrame, keys: Sequence[str] = ("symbol", "date"
         raise DuplicateKeyError(f"batch has NULL or repeated keys, e.g. {[r.asDict() for r in offending]}")
 
 
+def check_batch_keys(batch: DataFrame, keys: Sequence[str] = ("symbol", "date")) -> int:
+    """Count the batch's rows and raise :class:`DuplicateKeyError` on a NULL or repeated key.
+
+    One partial aggregate answers both questions, so an empty batch and a bad key are found in a
+    single pass.  Returns the number of rows.
+    """
+    any_null = None
+    for k in keys:
+        any_null = F.col(k).isNull() if any_null is None else (any_null | F.col(k).isNull())
+    per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    row = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                      F.count_if((F.col("_n") > 1) | any_null).alias("bad")).first()
+    if row["bad"]:
+        offending = duplicate_keys(batch, keys).limit(5).collect()
+        raise DuplicateKeyError(f"batch has NULL or repeated keys, e.g. {[r.asDict() for r in offending]}")
+    return int(row["rows"])
+
+
 def assign_ids(rows: DataFrame, start_after, id_col: str = "id") -> DataFrame:
     """Number ``rows`` with the consecutive integers start_after+1 .. start_after+n.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import history as hist
@@ -190,39 +190,49 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
     report: dict = {"run_id": run_id, "table_path": None, "snapshot_path": None, "views": []}
     scanned = src.bars_scan(extracts, now, period, symbols).persist()
     try:
-        if scanned.isEmpty():
-            sinks.append_audit(spark, audit_path, run_id, started, "empty", 0, None)
-            report["stage_totals"] = {"extracted": 0, "transformed": 0, "loaded": 0}
-            return report
         if warm_from_stored:
             batch = ind.with_stored_history(nan_columns_to_null(scanned), stored).persist()
         else:
             batch = ind.transform_bars(scanned).persist()
         try:
-            keys.assert_unique_keys(batch)
-            table_path = f"{out_dir}/market_data"
-            sinks.write_merged(stored, batch, now, table_path)
-            report["table_path"] = table_path
-            written = sinks.read_market_table(spark, table_path)
-            report["views"] = views.publish_views(spark, written, as_of or now.date())
-            if snapshot_root:
-                root = f"{out_dir}/snapshots" if snapshot_root == "default" else snapshot_root
-                try:
-                    report["snapshot_path"] = sinks.write_snapshot(batch, root, now)
-                except Exception as exc:  # a failed snapshot must not fail the load
-                    log.warning("snapshot failed: %s", exc)
-            # Per-symbol counts grow with the symbols, so they are written as a table; only the
-            # three stage totals come back to the caller.
-            counts_path = f"{out_dir}/stage_counts"
-            stage_count_rows(scanned).write.mode("overwrite").parquet(counts_path)
-            report["stage_counts_path"] = counts_path
-            report["stage_totals"] = {r.stage: r.records for r in spark.read.parquet(counts_path)
-                                      .groupBy("stage").agg(F.sum("records").alias("records")).collect()}
-            loaded = report["stage_totals"].get("loaded", 0)
-            sinks.append_audit(spark, audit_path, run_id, started, "success", loaded, None)
-        except Exception as exc:
-            sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc)[:1000])
-            raise
+            try:
+                # Rows before the drop tell an empty extract apart from one whose bars were all
+                # incomplete; the key check runs on the batch that would be loaded.
+                extracted = keys.check_batch_keys(scanned)
+                loaded = keys.check_batch_keys(batch) if extracted else 0
+            except keys.DuplicateKeyError as exc:
+                sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc)[:1000])
+                raise
+            if extracted == 0:
+                sinks.append_audit(spark, audit_path, run_id, started, "empty", 0, None)
+                report["stage_totals"] = {"extracted": 0, "transformed": 0, "loaded": 0}
+                return report
+            try:
+                table_path = f"{out_dir}/market_data"
+                sinks.write_merged(stored, batch, now, table_path)
+                report["table_path"] = table_path
+                written = sinks.read_market_table(spark, table_path)
+                report["views"] = views.publish_views(spark, written, as_of or now.date())
+                if snapshot_root:
+                    root = f"{out_dir}/snapshots" if snapshot_root == "default" else snapshot_root
+                    try:
+                        report["snapshot_path"] = sinks.write_snapshot(batch, root, now)
+                    except Exception as exc:  # a failed snapshot must not fail the load
+                        log.warning("snapshot failed: %s", exc)
+                # Per-symbol counts grow with the symbols, so they are written as a table; the
+                # stage totals are observed while writing it.
+                counts_path = f"{out_dir}/stage_counts"
+                totals = Observation("stage_totals")
+                counts = stage_count_rows(scanned)
+                counts.observe(totals, *[F.sum(F.when(F.col("stage") == s, F.col("records")).otherwise(0)).alias(s)
+                                         for s in ("extracted", "transformed", "loaded")]) \
+                    .write.mode("overwrite").parquet(counts_path)
+                report["stage_counts_path"] = counts_path
+                report["stage_totals"] = {k: int(v or 0) for k, v in totals.get.items()}
+                sinks.append_audit(spark, audit_path, run_id, started, "success", loaded, None)
+            except Exception as exc:
+                sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc)[:1000])
+                raise
         finally:
             batch.unpersist()
     finally:
