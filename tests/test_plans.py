@@ -54,3 +54,15 @@ def test_no_python_and_no_pair_joins(spark, root, job):
     plan = _plan(job(spark, root))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+@pytest.mark.parametrize("job,partial", [
+    (market.latest_bars, "partial_max_by"),
+    (market.load_key_check, "partial_count"),
+    (intake.resubmissions, "partial_count"),
+    (history.symbol_coverage, "partial_max_by"),
+    (sync.merged_sync, "partial_max_by"),
+])
+def test_hot_keys_are_combined_before_the_shuffle(spark, root, job, partial):
+    """A key holding a large share of rows is reduced in each task before it is shuffled."""
+    assert partial in _formatted(job(spark, root))
