@@ -90,3 +90,14 @@ def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"))
 
+
+
+def run_error_summary(runs: DataFrame) -> DataFrame:
+    """Failed executions ('error' or 'crashed') per workflow and error message: how many, how many
+    were retried later, and the first and last start.  Rows without a message group under NULL."""
+    failed = runs.where(F.col("status").isin("error", "crashed"))
+    retried = runs.where(F.col("retry_of").isNotNull()).select(F.col("retry_of").alias("execution_id")).distinct()
+    flagged = failed.join(retried.withColumn("_retried", F.lit(True)), "execution_id", "left")
+    return flagged.groupBy("workflow_name", "error_message").agg(
+        F.count(F.lit(1)).alias("failures"), F.count("_retried").alias("retried"),
+        F.min("started_at").alias("first_started"), F.max("started_at").alias("last_started"))

@@ -68,3 +68,9 @@ def monthly_returns(spark: SparkSession, root: str) -> DataFrame:
 def volume_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Bars trading more than three times their previous 20 bars' mean volume."""
     return hist.volume_spikes(ind.history_indicators(_extracts(spark, root)))
+
+
+def symbol_freshness(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """How current each symbol's landed bars are at the run time (default: the market job's)."""
+    from barlake.plans.market import RUN_TIME
+    return hist.symbol_freshness(_extracts(spark, root), now or RUN_TIME)

@@ -238,3 +238,13 @@ v AS (SELECT symbol, date, close, volume,
 SELECT symbol, date, close, volume, avg_prior_volume, volume / avg_prior_volume AS volume_ratio
 FROM v WHERE n = 20 AND volume > avg_prior_volume * 3.0
 """
+
+SYMBOL_FRESHNESS_SQL = """
+WITH s AS (SELECT symbol, max(date) AS last_bar_date, max(extracted_at) AS last_extracted_at
+           FROM bar_extracts WHERE extracted_at <= TIMESTAMP '2025-01-02 00:00:00' GROUP BY symbol)
+SELECT symbol, last_bar_date, last_extracted_at,
+       CAST(DATE '2025-01-02' - CAST(last_bar_date AS DATE) AS INTEGER) AS bar_age_days,
+       CAST(DATE '2025-01-02' - CAST(last_extracted_at AS DATE) AS INTEGER) AS extraction_age_days,
+       (DATE '2025-01-02' - CAST(last_bar_date AS DATE)) > 3 AS stale
+FROM s
+"""

@@ -45,3 +45,8 @@ def run_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def run_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Executions and retries per workflow, start day and status."""
     return ops.run_outcome_counts(_runs(spark, root))
+
+
+def run_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed executions per workflow and error message, with how many were retried."""
+    return ops.run_error_summary(_runs(spark, root))

@@ -39,3 +39,12 @@ SNAPSHOT_RETENTION_SQL = """
 SELECT * FROM backup_catalog
 WHERE snapshot_stamp IN (SELECT DISTINCT snapshot_stamp FROM backup_catalog ORDER BY snapshot_stamp DESC LIMIT 7)
 """
+
+RUN_ERROR_SUMMARY_SQL = """
+WITH retried AS (SELECT DISTINCT retry_of AS execution_id FROM workflow_runs WHERE retry_of IS NOT NULL)
+SELECT r.workflow_name, r.error_message, count(*) AS failures, count(t.execution_id) AS retried,
+       min(r.started_at) AS first_started, max(r.started_at) AS last_started
+FROM workflow_runs r LEFT JOIN retried t ON t.execution_id = r.execution_id
+WHERE r.status IN ('error', 'crashed')
+GROUP BY r.workflow_name, r.error_message
+"""

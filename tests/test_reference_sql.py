@@ -31,7 +31,9 @@ CASES = [
     ("top_performers_daily", history.top_performers_daily, market_sql.TOP_PERFORMERS_DAILY_SQL, False),
     ("monthly_returns", history.monthly_returns, market_sql.MONTHLY_RETURNS_SQL, False),
     ("volume_spikes", history.volume_spikes, market_sql.VOLUME_SPIKES_SQL, False),
+    ("symbol_freshness", history.symbol_freshness, market_sql.SYMBOL_FRESHNESS_SQL, False),
     ("run_outcome_counts", runs.run_outcome_counts, runs_sql.RUN_OUTCOME_COUNTS_SQL, False),
+    ("run_error_summary", runs.run_error_summary, runs_sql.RUN_ERROR_SUMMARY_SQL, False),
     ("history_prune", runs.history_prune, runs_sql.HISTORY_PRUNE_SQL, False),
     ("retry_chains", runs.retry_chains, runs_sql.RETRY_CHAINS_SQL, False),
     ("backup_readiness", backups.backup_readiness, runs_sql.BACKUP_READINESS_SQL, False),
@@ -51,8 +53,8 @@ def test_matches_reference_sql(spark, data_root, scale, name, job, sql, ordered)
 # row is any one of them; the reports that do not depend on that choice must still match.
 ODD_SAFE = ["normalize_columns", "union_feeds", "unique_key_check",
             "daily_summary", "top_performers", "stage_counts", "bar_gaps", "corporate_actions",
-            "extraction_runs", "run_outcome_counts", "history_prune", "retry_chains",
-            "backup_readiness", "snapshot_retention"]
+            "extraction_runs", "run_outcome_counts", "run_error_summary", "symbol_freshness",
+            "history_prune", "retry_chains", "backup_readiness", "snapshot_retention"]
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", [c for c in CASES if c[0] in ODD_SAFE],
