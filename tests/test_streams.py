@@ -4,6 +4,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -15,8 +16,9 @@ from barlake.streaming import sync as sync_stream_mod
 from barlake.tables import INTAKE_PAYLOADS, MARKET_COLUMNS, read_table, table_path
 
 
-def test_intake_stream_equals_batch_and_survives_restart(spark, data_root, workdir):
-    root = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_intake_stream_equals_batch_and_survives_restart(spark, data_root, workdir, scale):
+    root = os.path.join(data_root, scale)
     stored = streams.intake_stream(spark, root, out_dir=workdir)
     batch = intake.validate_required(spark, root)
     assert stored.count() == batch.count()
@@ -51,8 +53,9 @@ def test_intake_stream_skips_seqs_of_earlier_batches(spark, data_root, workdir):
     assert b1 > b0, "ids of a batch are above every id of earlier batches"
 
 
-def test_sync_stream_equals_batch_merge(spark, data_root, workdir):
-    root = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sync_stream_equals_batch_merge(spark, data_root, workdir, scale):
+    root = os.path.join(data_root, scale)
     streamed = streams.sync_stream(spark, root, out_dir=workdir)
     batch = sync.merged_sync(spark, root)
     a = sorted(streamed.collect(), key=lambda r: r.id)
