@@ -1,69 +1,52 @@
 """The sync stream: landed API responses are projected, keyed and merged into the sync table.
 
-The table is kept as versions: batch ``n`` reads the latest version written before it and writes
-``version=<n>``, so a replayed batch rewrites its own version from the same input.  Each row
-remembers the fetch order of the record that set it, so batches landing out of time order still
-leave the last record per id in fetch order.
+The table is hash-bucketed by id (``id_bucket``); a micro-batch rewrites only the buckets its ids
+fall in (dynamic partition overwrite of a checkpointed merge), so a small pull does not rewrite
+the whole table.  Each row remembers the fetch order of the record that set it, and a record
+replaces a row only when it is later: batches landing out of time order still leave the last
+record per id in fetch order, and a replayed or partially committed batch changes nothing the
+second time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake.operators import records as rec
-from barlake.sinks.backup import _fs
+from barlake.session import reliable_checkpoint
+from barlake.sinks.tables import read_or_none
 from barlake.streaming.common import run, stream_source
 from barlake.tables import SYNC_RESPONSES, SYNCED_RECORDS
 
 COLUMNS = SYNCED_RECORDS.fieldNames()
+BUCKET = "id_bucket"
+ORDER_TYPE = "struct<synced_at:timestamp_ntz,response_id:bigint,position:int>"
+STATE = T.StructType(SYNCED_RECORDS.fields + [
+    T.StructField("_order", T.StructType([T.StructField("synced_at", T.TimestampNTZType()),
+                                          T.StructField("response_id", T.LongType()),
+                                          T.StructField("position", T.IntegerType())])),
+    T.StructField(BUCKET, T.IntegerType())])
 
-# Versions written by this process, per table folder; only these are ever removed.
-_WRITTEN: dict[str, set[int]] = {}
 
+def bucket_of(id_col, buckets: int):
+    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
-def _remember(table_dir: str, version: int) -> None:
-    _WRITTEN.setdefault(table_dir, set()).add(version)
 
+def _write_buckets(df: DataFrame, table_dir: str, buckets: int, dynamic: bool = True) -> None:
+    out = df.withColumn(BUCKET, bucket_of(F.col("id"), buckets)).repartition(BUCKET).sortWithinPartitions("id")
+    w = out.write.mode("overwrite").partitionBy(BUCKET)
+    if dynamic:
+        w = w.option("partitionOverwriteMode", "dynamic")
+    w.parquet(table_dir)
 
-def expire_versions(spark: SparkSession, table_dir: str, current: int) -> list[int]:
-    """Remove versions this process wrote that are older than the one before ``current``.
 
-    The version just before ``current`` stays, because a replay of batch ``current`` reads it.
-    """
-    removed = []
-    for v in sorted(_WRITTEN.get(table_dir, set())):
-        if v < current - 1:
-            fs, p = _fs(spark, f"{table_dir}/version={v}")
-            fs.delete(p, True)
-            _WRITTEN[table_dir].discard(v)
-            removed.append(v)
-    return removed
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
-
-
-def latest_state(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame:
-    """The newest table version (optionally older than ``below``)."""
-    versions = [v for v in _versions(spark, table_dir) if below is None or v < below]
-    if not versions:
-        raise FileNotFoundError(f"no version of the sync table under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/version={versions[-1]}")
-
-
-def init_state(spark: SparkSession, stored: DataFrame, table_dir: str) -> None:
-    """Seed version -1 from the stored sync table (rows from it carry no fetch order)."""
-    if not _versions(spark, table_dir):
-        (stored.select(*COLUMNS).withColumn("_order", F.lit(None).cast(
-            "struct<synced_at:timestamp_ntz,response_id:bigint,position:int>"))
-         .write.mode("overwrite").parquet(f"{table_dir}/version=-1"))
-        _remember(table_dir, -1)
+def init_state(spark: SparkSession, stored: DataFrame, table_dir: str, buckets: int = 64) -> None:
+    """Seed the sync table from the stored table (its rows carry no fetch order)."""
+    if read_or_none(spark, table_dir, STATE) is None:
+        seeded = stored.select(*COLUMNS).withColumn("_order", F.lit(None).cast(ORDER_TYPE))
+        _write_buckets(seeded, table_dir, buckets, dynamic=False)
 
 
 def merge_ordered(state: DataFrame, projected: DataFrame) -> DataFrame:
@@ -87,17 +70,22 @@ def merge_ordered(state: DataFrame, projected: DataFrame) -> DataFrame:
     return j.select(*[cols[c].alias(c) for c in COLUMNS + ["_order"]])
 
 
-def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str,
+                       buckets: int = 64) -> None:
     """Project, reject, merge and summarise one micro-batch of landed responses."""
     table_dir = f"{out_dir}/sync_data"
     records = rec.api_records(batch).persist()
     try:
-        projected = rec.project_sync(records)
+        projected = rec.project_sync(records).persist()
         rec.sync_rejects(records).write.mode("overwrite").parquet(f"{out_dir}/sync_rejects/batch_id={batch_id}")
-        merged = merge_ordered(latest_state(spark, table_dir, below=batch_id), projected)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
-        _remember(table_dir, batch_id)
-        expire_versions(spark, table_dir, batch_id)
+        # The buckets a batch touches are at most ``buckets`` small integers.
+        touched = [r[0] for r in projected.where(F.col("id").isNotNull())
+                   .select(bucket_of(F.col("id"), buckets)).distinct().collect()]
+        if touched:
+            state = spark.read.schema(STATE).parquet(table_dir)
+            part = state.where(F.col(BUCKET).isin(touched)).select(*COLUMNS, "_order")
+            merged = reliable_checkpoint(merge_ordered(part, projected))
+            _write_buckets(merged, table_dir, buckets)
         usable = (F.col("http_status") == 200) & rec.parse_json_strict(F.col("body")).isNotNull()
         cycles = batch.groupBy(rec.sync_cycle(F.col("fetched_at")).alias("cycle")).agg(
             F.max(usable.cast("int")).alias("_ok"))
@@ -106,23 +94,26 @@ def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out
         (cycles.join(keyed, "cycle", "left")
          .select("cycle", (F.col("_ok") == 1).alias("_ok"), F.coalesce("_n", F.lit(0)).alias("_n"))
          .write.mode("overwrite").parquet(f"{out_dir}/sync_summaries/batch_id={batch_id}"))
+        projected.unpersist()
     finally:
         records.unpersist()
 
 
 def start_sync_stream(spark: SparkSession, source_path: str, stored: DataFrame, out_dir: str,
                       checkpoint: str | None = None, available_now: bool = True,
-                      processing_time: str | None = None, max_files_per_trigger: int | None = None):
+                      processing_time: str | None = None, max_files_per_trigger: int | None = None,
+                      buckets: int = 64):
     """Run the sync stream; ``processing_time='6 hours'`` runs it on the six-hour schedule."""
-    init_state(spark, stored, f"{out_dir}/sync_data")
+    init_state(spark, stored, f"{out_dir}/sync_data", buckets)
     source = stream_source(spark, source_path, SYNC_RESPONSES, max_files_per_trigger)
-    writer = (source.writeStream.foreachBatch(lambda df, bid: process_sync_batch(spark, df, bid, out_dir))
+    writer = (source.writeStream
+              .foreachBatch(lambda df, bid: process_sync_batch(spark, df, bid, out_dir, buckets))
               .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint"))
     return run(writer, available_now, processing_time)
 
 
 def current_sync_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_state(spark, f"{out_dir}/sync_data").select(*COLUMNS)
+    return spark.read.schema(STATE).parquet(f"{out_dir}/sync_data").select(*COLUMNS)
 
 
 def cycle_summaries(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def test_bar_stream_out_of_order_landings(spark, data_root, workdir):
     _compare_bar_tables(bar_stream.current_bar_table(spark, out), _sequential_bar_load(spark, root))
 
 
-def test_sync_stream_keeps_two_versions(spark, data_root, workdir):
+def test_sync_stream_rewrites_only_touched_buckets(spark, data_root, workdir):
     root = os.path.join(data_root, "sf0.01")
     landing = os.path.join(workdir, "landing")
     os.makedirs(landing)
@@ -151,14 +151,24 @@ def test_sync_stream_keeps_two_versions(spark, data_root, workdir):
     out = os.path.join(workdir, "out")
     sync_stream_mod.start_sync_stream(spark, landing, read_table(spark, root, "synced_records"), out,
                                       max_files_per_trigger=1)
-    versions = sorted(d for d in os.listdir(os.path.join(out, "sync_data")) if d.startswith("version="))
-    assert versions == ["version=1", "version=2"]
     streamed = sorted(sync_stream_mod.current_sync_table(spark, out).collect(), key=lambda r: r.id)
     batch = sorted(sync.merged_sync(spark, root).collect(), key=lambda r: r.id)
     assert len(streamed) == len(batch)
     for x, y in zip(streamed, batch):
         for u, v in zip(x, y):
             assert u == v or (isinstance(u, float) and math.isnan(u) and math.isnan(v)), (x, y)
+    # A later pull with one made-up record touches one bucket; the other buckets keep their files.
+    table_dir = os.path.join(out, "sync_data")
+    before = {b: sorted(os.listdir(os.path.join(table_dir, b))) for b in os.listdir(table_dir) if b.startswith("id_bucket=")}
+    one = spark.createDataFrame([(999999, "https://feed.example.net/p", pd.Timestamp("2025-01-01 00:00:00").to_pydatetime(),
+                                  200, '[{"id": 1, "name": "later", "value": 1, "status": "active"}]')],
+                                "response_id bigint, url string, fetched_at timestamp_ntz, http_status int, body string")
+    sync_stream_mod.process_sync_batch(spark, one, 99, out)
+    after = {b: sorted(os.listdir(os.path.join(table_dir, b))) for b in os.listdir(table_dir) if b.startswith("id_bucket=")}
+    changed = [b for b in before if before[b] != after.get(b)]
+    assert len(changed) == 1
+    assert {r.id: r.name for r in sync_stream_mod.current_sync_table(spark, out).collect()}["1"] == "later"
+
 
 
 def test_bar_batch_replay_keeps_ids_unique(spark, data_root, workdir):
