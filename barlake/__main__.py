@@ -30,6 +30,7 @@ def _jobs():
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run one job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m barlake", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="<plan>.<job>, or 'list'")

@@ -60,6 +60,7 @@ def json_type_name(v: Column) -> Column:
 
 
 def is_number_kind(kind: Column) -> Column:
+    """True for any JSON number kind (integer, decimal or floating)."""
     return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 

@@ -139,6 +139,7 @@ def stage_counts(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME, pe
 
 
 def stage_count_rows(scanned: DataFrame) -> DataFrame:
+    """Rows of (stage, symbol, records) for a scanned batch: extracted, kept by the transform, loaded."""
     complete = F.col("close").isNotNull() & ~F.isnan("close") & F.col("volume").isNotNull()
     per = scanned.groupBy("symbol").agg(F.count(F.lit(1)).alias("extracted"),
                                         F.count_if(complete).alias("transformed"))

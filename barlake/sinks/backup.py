@@ -45,6 +45,7 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (a metadata call)."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -28,6 +28,7 @@ MERGE_TEMPLATE = (
 
 
 def merge_statement(target: str, staging: str) -> str:
+    """The upsert statement moving staging rows into the target on (symbol, date)."""
     cols = ", ".join(STAGING_COLUMNS)
     updates = ", ".join(f"{c} = EXCLUDED.{c}" for c in UPDATED)
     return MERGE_TEMPLATE.format(target=target, staging=staging, cols=cols, updates=updates)

@@ -57,6 +57,7 @@ def write_market_table(merged: DataFrame, path: str, mode: str = "overwrite") ->
 
 
 def read_market_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a month-partitioned bar table back with the stored-table columns."""
     return spark.read.schema(_STORED_SCHEMA).parquet(path).select(*MARKET_COLUMNS)
 
 
@@ -122,6 +123,7 @@ def write_snapshot(batch: DataFrame, root: str | None, now: dt.datetime) -> str
 
 
 def max_existing_id(spark: SparkSession, path: str, id_col: str = "id") -> int:
+    """Greatest id of the table at ``path``; 0 when nothing has been written there."""
     existing = read_or_none(spark, path)
     return 0 if existing is None else keys.max_id(existing, id_col)
 

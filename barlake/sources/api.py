@@ -25,6 +25,7 @@ class _Page(InputPartition):
 
 
 class ApiPullReader(DataSourceReader):
+    """Reads one landed-response row per URL; each URL is its own input partition."""
     def __init__(self, options: dict):
         self.urls = json.loads(options.get("urls", "[]"))
         self.headers = json.loads(options.get("headers", "{}"))

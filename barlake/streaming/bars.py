@@ -140,4 +140,5 @@ def start_bar_stream(spark: SparkSession, source_path: str, stored: DataFrame, o
 
 
 def current_bar_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The bar table as the stream has left it, with the stored-table columns."""
     return spark.read.schema(STATE).parquet(f"{out_dir}/market_data").select(*MARKET_COLUMNS)

@@ -31,6 +31,7 @@ STATE = T.StructType(SYNCED_RECORDS.fields + [
 
 
 def bucket_of(id_col, buckets: int):
+    """The hash bucket of an id, in [0, buckets)."""
     return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
@@ -113,6 +114,7 @@ def start_sync_stream(spark: SparkSession, source_path: str, stored: DataFrame,
 
 
 def current_sync_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sync table as the stream has left it, with the stored-table columns."""
     return spark.read.schema(STATE).parquet(f"{out_dir}/sync_data").select(*COLUMNS)
 
 

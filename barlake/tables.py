@@ -110,6 +110,7 @@ def create_tables(spark: SparkSession, namespace: str = "market") -> list[str]:
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table in a table folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
