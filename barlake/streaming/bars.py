@@ -19,7 +19,7 @@ from barlake.operators import indicators as ind
 from barlake.operators.keys import assert_unique_keys, assign_ids, max_id
 from barlake.operators.merge import BAR_UPDATE_COLUMNS
 from barlake.sinks.tables import PARTITION, cluster_by_month, read_or_none
-from barlake.streaming.common import batch_time, read_batches_before, run, stream_source
+from barlake.streaming.common import batch_time, read_latest_before, run, stream_source
 from barlake.tables import BAR_EXTRACTS, MARKET_BARS, MARKET_COLUMNS
 from barlake.session import reliable_checkpoint
 
@@ -56,10 +56,11 @@ def _id_base(spark: SparkSession, path: str, batch_id: int) -> int:
     (a replay after a partial write), new keys are numbered above what that attempt used, so ids
     stay unique whichever months the first attempt managed to commit.
     """
-    manifests = read_batches_before(spark, _ids_dir(path), batch_id + 1)
-    if manifests is None:
+    # Manifests are cumulative, so the latest one at or before this batch is enough.
+    manifest = read_latest_before(spark, _ids_dir(path), batch_id + 1)
+    if manifest is None:
         return max_id(spark.read.schema(STATE).parquet(path))
-    return int(manifests.agg(F.max("max_id")).first()[0] or 0)
+    return int(manifest.agg(F.max("max_id")).first()[0] or 0)
 
 
 def init_state(spark: SparkSession, stored: DataFrame, path: str) -> None:

@@ -59,3 +59,16 @@ def read_batches_before(spark: SparkSession, path: str, batch_id: int, schema=No
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(*[f"{path}/batch_id={b}" for b in earlier])
+
+
+def read_latest_before(spark: SparkSession, path: str, batch_id: int, schema=None) -> DataFrame | None:
+    """The output of the most recent batch with a smaller id, or None.
+
+    For per-batch manifests that carry cumulative values, this reads one small folder instead of
+    every earlier batch's.
+    """
+    earlier = [b for b in batch_folders(spark, path) if b < batch_id]
+    if not earlier:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{path}/batch_id={earlier[-1]}")

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake.operators import records as rec
 from barlake.operators.keys import assign_ids
-from barlake.streaming.common import batch_time, read_batches_before, run, stream_source
+from barlake.sinks.tables import read_or_none
+from barlake.streaming.common import batch_time, read_latest_before, run, stream_source
 from barlake.tables import INTAKE_PAYLOADS, WEBHOOK_DATA
 
 
 
+# Width of the seq blocks that partition the index of decided seqs.
+SEQ_BLOCK = 1_000_000
+SEEN = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch_id", T.LongType()),
+                     T.StructField("seq_block", T.LongType())])
+
+
 def process_intake_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Store one micro-batch of landed payloads.
 
-    * records are distinct by ``seq``; seqs stored or rejected by earlier batches are skipped;
+    * records are distinct by ``seq``; seqs stored or rejected by earlier batches are skipped
+      (looked up in an index of decided seqs partitioned by seq block);
     * accepted rows go to ``webhook_data/batch_id=<n>`` with ids above every earlier batch's ids;
     * rejects (with the reason) go to ``intake_rejects/batch_id=<n>``;
     * one receipt per stored row goes to ``intake_receipts/batch_id=<n>`` as JSON text.
@@ -24,22 +33,22 @@ def process_intake_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
     adding rows.
     """
     webhook, rejects, receipts = (f"{out_dir}/{n}" for n in ("webhook_data", "intake_rejects", "intake_receipts"))
-    ids_dir = f"{out_dir}/_batch_ids"
+    ids_dir, seen_dir = f"{out_dir}/_batch_ids", f"{out_dir}/_seen_seq"
     distinct = rec.distinct_records(batch).persist()
     records = distinct
     try:
         lo, hi = distinct.agg(F.min("seq"), F.max("seq")).first()
-        if lo is not None:
-            # Only earlier rows in this batch's seq range can repeat it; the range reaches the
-            # Parquet scan, so row groups outside it are skipped instead of reading all history.
-            in_range = F.col("seq").between(lo, hi)
-            for earlier in (read_batches_before(spark, webhook, batch_id), read_batches_before(spark, rejects, batch_id)):
-                if earlier is not None:
-                    records = records.join(earlier.where(in_range).select("seq"), "seq", "left_anti")
+        seen = read_or_none(spark, seen_dir, SEEN)
+        if lo is not None and seen is not None:
+            # Only seqs of earlier batches in this batch's range can repeat it.  The index is
+            # partitioned by seq block, so only the blocks the range covers are listed and read.
+            blocks = F.col("seq_block").between(lo // SEQ_BLOCK, hi // SEQ_BLOCK)
+            earlier = seen.where(blocks & F.col("seq").between(lo, hi) & (F.col("batch_id") < batch_id))
+            records = records.join(earlier.select("seq"), "seq", "left_anti")
         classified = rec.classify_intake(records).persist()
         try:
-            ids = read_batches_before(spark, ids_dir, batch_id)
-            base = 0 if ids is None else int(ids.agg(F.max("max_id")).first()[0] or 0)
+            ids = read_latest_before(spark, ids_dir, batch_id)
+            base = 0 if ids is None else int(ids.first()["max_id"] or 0)
             accepted = rec.enrich_intake(rec.accepted_intake(classified), F.lit(batch_time()))
             stored = assign_ids(accepted.select("seq", "name", "email", "received_at", "source", "data"), base)
             stored = stored.select("id", "name", "email", "received_at", "source", "data", "seq")
@@ -47,9 +56,14 @@ def process_intake_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
             (classified.where(F.col("error_message").isNotNull()).select("seq", "payload", "error_message")
              .write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}"))
             written = spark.read.parquet(f"{webhook}/batch_id={batch_id}")
-            # One row per batch: the greatest id it stored, so later batches need not scan the table.
+            # Cumulative greatest id after this batch: the next batch reads only this one row.
             (written.agg(F.coalesce(F.max("id"), F.lit(base)).alias("max_id"))
              .write.mode("overwrite").parquet(f"{ids_dir}/batch_id={batch_id}"))
+            # Every seq this batch decided (stored or rejected), indexed by block for later batches;
+            # a replay appends the same rows again, which the batch filter ignores for itself.
+            (classified.select("seq", F.lit(batch_id).alias("batch_id"),
+                               F.floor(F.col("seq") / SEQ_BLOCK).cast("long").alias("seq_block"))
+             .write.mode("append").partitionBy("seq_block").parquet(seen_dir))
             (rec.intake_receipts(written).select(F.to_json(F.struct("success", "message", "id")).alias("value"))
              .write.mode("overwrite").text(f"{receipts}/batch_id={batch_id}"))
         finally:
