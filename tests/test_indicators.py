@@ -1,4 +1,7 @@
-"""Hand-sized bar series covering warm-up, a crossover, a tie, gaps, one bar and zero divisors."""
+"""Hand-sized bar series covering warm-up, a crossover, a tie, gaps, one bar and zero divisors.
+
+The series are made up for the test; the expected values are computed by hand from the rules.
+"""
 
 import datetime as dt
 import math

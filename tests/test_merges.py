@@ -15,6 +15,7 @@ NOW = dt.datetime(2025, 1, 2)
 T0 = dt.datetime(2024, 1, 1)
 
 
+# Stored and incoming bars below are made up for the tests.
 def market_row(i, sym, d, close, dividends=0.0, ret=0.01):
     return (i, dt.datetime(2024, 1, d), 1.0, 2.0, 0.5, close, 100, dividends, 0.0, sym, T0,
             ret, 0.02, 1.5, 150.0, close, close, T0)

@@ -24,6 +24,7 @@ def test_create_tables_enforces_limits_and_defaults(spark):
 
 
 def test_normalize_columns_and_lineage(spark):
+    # A made-up provider frame with the provider's original column spellings.
     raw = spark.createDataFrame([(dt.datetime(2024, 1, 2), 1.0, 0.0)], "Date timestamp_ntz, Close double, `Stock Splits` double")
     bars = tag_lineage(normalize_columns(raw), "AAA", dt.datetime(2024, 1, 3, 4, 5, 6))
     assert bars.columns == ["date", "close", "stock_splits", "symbol", "extracted_at"]
