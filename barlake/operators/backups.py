@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake import constants as C
+
 
 def backup_readiness(catalog: DataFrame) -> DataFrame:
     """Per snapshot: tables listed, tables complete enough to restore, total rows, usable flag.
@@ -24,7 +26,7 @@ def backup_readiness(catalog: DataFrame) -> DataFrame:
     return out.withColumn("usable", F.col("complete_tables") == F.col("tables"))
 
 
-def retained_stamps(catalog: DataFrame, keep: int = 7) -> DataFrame:
+def retained_stamps(catalog: DataFrame, keep: int = C.SNAPSHOTS_KEPT) -> DataFrame:
     """The ``keep`` newest distinct snapshot stamps (yyyyMMdd_HHmmss text sorts in time order).
 
     The limit is the feature: at most ``keep`` rows, so the result can be broadcast.
@@ -32,13 +34,13 @@ def retained_stamps(catalog: DataFrame, keep: int = 7) -> DataFrame:
     return catalog.select("snapshot_stamp").distinct().orderBy(F.desc("snapshot_stamp")).limit(keep)
 
 
-def apply_retention(catalog: DataFrame, keep: int = 7) -> DataFrame:
+def apply_retention(catalog: DataFrame, keep: int = C.SNAPSHOTS_KEPT) -> DataFrame:
     """Catalog lines of the retained snapshots, repeated lines as stored."""
     return catalog.join(F.broadcast(retained_stamps(catalog, keep)), "snapshot_stamp", "left_semi").select(
         *catalog.columns)
 
 
-def expired_stamps(catalog: DataFrame, keep: int = 7) -> DataFrame:
+def expired_stamps(catalog: DataFrame, keep: int = C.SNAPSHOTS_KEPT) -> DataFrame:
     """Snapshot stamps beyond the newest ``keep``, whose data retention removes."""
     stamps = catalog.select("snapshot_stamp").distinct()
     return stamps.join(F.broadcast(retained_stamps(catalog, keep)), "snapshot_stamp", "left_anti")

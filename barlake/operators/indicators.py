@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake import constants as C
 from barlake.functions.numeric import nan_to_null, safe_ratio
 from barlake.tables import STAGING_COLUMNS
 
@@ -29,7 +30,7 @@ def price_range_pct(rng, open_):
 
 def trend_label(ma_5, ma_10):
     """'Bullish' when the short average is strictly above the long one; ties and NULLs are 'Bearish'."""
-    return F.when(ma_5 > ma_10, F.lit("Bullish")).otherwise(F.lit("Bearish"))
+    return F.when(ma_5 > ma_10, F.lit(C.TREND_UP)).otherwise(F.lit(C.TREND_DOWN))
 
 
 def nan_columns_to_null(df: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def nan_columns_to_null(df: DataFrame) -> DataFrame:
 
 
 def add_indicators(bars: DataFrame, series_keys: Sequence[str] = ("symbol",),
-                   order_col: str = "date", short: int = 5, long: int = 10,
-                   vol_window: int = 5) -> DataFrame:
+                   order_col: str = "date", short: int = C.MA_SHORT_BARS, long: int = C.MA_LONG_BARS,
+                   vol_window: int = C.VOLATILITY_BARS) -> DataFrame:
     """Add daily_return, volatility, price_range, price_range_pct, ma_5 and ma_10.
 
     * daily_return: last non-NULL close so far over the previous row's value, minus one; NULL on a
@@ -107,7 +108,7 @@ def history_indicators(extracts: DataFrame) -> DataFrame:
     return transform_bars(latest_bars(extracts), ("symbol",))
 
 
-def with_stored_history(batch: DataFrame, stored: DataFrame, warmup: int = 9) -> DataFrame:
+def with_stored_history(batch: DataFrame, stored: DataFrame, warmup: int = C.WARMUP_BARS) -> DataFrame:
     """Transform a batch with its symbols' latest ``warmup`` stored bars prepended as history.
 
     Stored bars count only if dated before the symbol's first batch date; only their date and

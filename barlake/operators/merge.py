@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake import constants as C
 from barlake.functions.text import ntz_literal
 from barlake.operators.keys import assign_ids, max_id
 from barlake.tables import MARKET_COLUMNS
@@ -112,5 +113,5 @@ def merge_sync(target: DataFrame, winners: DataFrame) -> DataFrame:
     out = {"id": F.when(in_t, F.col("t.id")).otherwise(F.col("b.id"))}
     for c in ("name", "value", "status", "synced_at"):
         out[c] = F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}"))
-    out["source"] = F.when(in_t, F.col("t.source")).otherwise(F.lit("api"))
+    out["source"] = F.when(in_t, F.col("t.source")).otherwise(F.lit(C.SYNC_SOURCE))
     return j.select(*[out[c].alias(c) for c in SYNC_COLUMNS])

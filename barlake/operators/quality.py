@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake import constants as C
 from barlake.functions.text import ntz_literal
 from barlake.operators.keys import assign_ids
 
@@ -66,7 +67,7 @@ BAR_CHECK_DESCRIPTIONS = {
 
 
 def bar_quality_checks(market: DataFrame, now: dt.datetime, start_id: int = 0,
-                       max_symbol_length: int = 10) -> DataFrame:
+                       max_symbol_length: int = C.SYMBOL_MAX_LENGTH) -> DataFrame:
     """The default checks of the stored bar table."""
     doubles = [f.name for f in market.schema.fields if f.dataType.typeName() == "double"]
     rules = {

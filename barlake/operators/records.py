@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake import constants as C
 from barlake.functions.jsonval import (
     default_when_falsy, is_integer_kind, is_number_kind, is_object, is_truthy, json_text, object_fields,
     override_fields, parse_json_strict, with_fields,
@@ -12,9 +13,9 @@ from barlake.functions.jsonval import (
 from barlake.functions.numeric import leading_number_token, number_from_token
 from barlake.functions.text import iso_utc_millis, normalize_email
 
-MALFORMED = "Malformed JSON"
-MISSING_REQUIRED = "Missing required fields: name, email"
-EMAIL_NOT_STRING = "email is not a string"
+MALFORMED = C.MALFORMED_JSON
+MISSING_REQUIRED = C.MISSING_REQUIRED
+EMAIL_NOT_STRING = C.EMAIL_NOT_STRING
 
 
 def distinct_records(payloads: DataFrame, key: str = "seq") -> DataFrame:
@@ -67,17 +68,17 @@ def enrich_intake(accepted: DataFrame, received_at: Column) -> DataFrame:
     """
     data = override_fields(object_fields(F.col("_v")), {
         "email": F.col("email"), "received_at": iso_utc_millis(received_at),
-        "source": F.lit("webhook"), "processed": F.lit(True)})
+        "source": F.lit(C.INTAKE_SOURCE), "processed": F.lit(True)})
     return accepted.withColumns({
         "received_at": received_at.cast("timestamp_ntz"),
-        "source": F.lit("webhook"),
+        "source": F.lit(C.INTAKE_SOURCE),
         "data": data,
     })
 
 
 def intake_receipts(stored: DataFrame) -> DataFrame:
     """One receipt per stored intake row: success, the fixed message and the new id."""
-    return stored.select(F.lit(True).alias("success"), F.lit("Data received").alias("message"), "id")
+    return stored.select(F.lit(True).alias("success"), F.lit(C.RECEIPT_MESSAGE).alias("message"), "id")
 
 
 # ---- sync feed ---------------------------------------------------------------------------------
@@ -136,9 +137,9 @@ def project_sync(records: DataFrame) -> DataFrame:
          .otherwise(json_text(name, name_k)).alias("name"),
         F.when(obj & is_number_kind(value_k), F.try_variant_get(value, "$", "double"))
          .otherwise(number_from_token(F.col("_token"))).alias("value"),
-        default_when_falsy(status, status_k, "active").alias("status"),
+        default_when_falsy(status, status_k, C.DEFAULT_STATUS).alias("status"),
         F.col("fetched_at").alias("synced_at"),
-        F.lit("api").alias("source"),
+        F.lit(C.SYNC_SOURCE).alias("source"),
     )
 
 
@@ -162,7 +163,7 @@ def sync_summary(records_synced: Column, success: Column, cycle_start: Column) -
             iso_utc_millis(cycle_start).alias("timestamp")]
 
 
-def sync_cycle(ts: Column, hours: int = 6) -> Column:
+def sync_cycle(ts: Column, hours: int = C.SYNC_INTERVAL_HOURS) -> Column:
     """Start of the fetch cycle: the time truncated to a multiple of ``hours`` within its day."""
     day = F.date_trunc("day", ts)
     return (day + F.make_dt_interval(hours=F.floor(F.hour(ts) / hours) * hours)).cast("timestamp_ntz")

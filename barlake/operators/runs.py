@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake import constants as C
 from barlake.functions.text import ntz_literal, seconds_between
 from barlake.session import reliable_checkpoint
 
@@ -29,7 +30,7 @@ def audit_rows(runs: DataFrame) -> DataFrame:
         "error_message", duration.cast("double").alias("duration_seconds"))
 
 
-def prune_history(runs: DataFrame, now: dt.datetime, max_age_hours: int = 336) -> DataFrame:
+def prune_history(runs: DataFrame, now: dt.datetime, max_age_hours: int = C.HISTORY_MAX_AGE_HOURS) -> DataFrame:
     """Execution history started at or after ``now`` minus ``max_age_hours``, whatever its status."""
     bound = now - dt.timedelta(hours=max_age_hours)
     return runs.where(F.col("started_at") >= ntz_literal(bound))

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake import constants as C
 from barlake.functions.text import ntz_literal
 from barlake.functions.numeric import finite_or_null
 from barlake.operators.indicators import trend_label
 
 
-def recent_rows(table: DataFrame, as_of: dt.date, days: int = 30, date_col: str = "date") -> DataFrame:
+def recent_rows(table: DataFrame, as_of: dt.date, days: int = C.VIEW_DAYS, date_col: str = "date") -> DataFrame:
     """Rows dated from midnight ``days`` days before ``as_of`` onward (inclusive, no upper bound).
 
     The bound is a literal, so the predicate reaches the Parquet scan (and month partitions).
@@ -21,7 +22,7 @@ def recent_rows(table: DataFrame, as_of: dt.date, days: int = 30, date_col: str
     return table.where(F.col(date_col) >= ntz_literal(start))
 
 
-def daily_summary(market: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+def daily_summary(market: DataFrame, as_of: dt.date, days: int = C.VIEW_DAYS) -> DataFrame:
     """Last ``days`` days of stored bars with their trend label, newest first, then by symbol.
 
     NaN and infinite stored values are returned as NULL.  No aggregation.
@@ -36,7 +37,7 @@ def daily_summary(market: DataFrame, as_of: dt.date, days: int = 30) -> DataFram
     return out.orderBy(F.desc("_ts"), F.asc_nulls_last("symbol")).drop("_ts")
 
 
-def top_performers(market: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+def top_performers(market: DataFrame, as_of: dt.date, days: int = C.VIEW_DAYS) -> DataFrame:
     """Per symbol over the last ``days`` days: mean return, mean volatility, close extremes, volume.
 
     Undefined values (NaN, infinity) are skipped.  Sorted by mean return descending with NULLs
@@ -53,7 +54,7 @@ def top_performers(market: DataFrame, as_of: dt.date, days: int = 30) -> DataFra
     return agg.orderBy(F.desc_nulls_first("avg_return"), F.asc_nulls_last("symbol"))
 
 
-def publish_views(spark: SparkSession, market: DataFrame, as_of: dt.date, days: int = 30) -> list[str]:
+def publish_views(spark: SparkSession, market: DataFrame, as_of: dt.date, days: int = C.VIEW_DAYS) -> list[str]:
     """Create or replace the ``daily_summary`` and ``top_performers`` temporary views."""
     names = []
     for name, frame in (("daily_summary", daily_summary(market, as_of, days)),

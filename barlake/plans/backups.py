@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake import constants as C
 from barlake.operators import backups as ops
 from barlake.session import new_work_dir
 from barlake.sinks.backup import SnapshotStore, _fs
@@ -45,7 +46,7 @@ def backup_readiness(spark: SparkSession, root: str) -> DataFrame:
     return ops.backup_readiness(read_table(spark, root, "backup_catalog"))
 
 
-def snapshot_retention(spark: SparkSession, root: str, keep: int = 7, store_dir: str | None = None) -> DataFrame:
+def snapshot_retention(spark: SparkSession, root: str, keep: int = C.SNAPSHOTS_KEPT, store_dir: str | None = None) -> DataFrame:
     """Keep the newest ``keep`` snapshots of the backup catalog and drop the rest.
 
     The catalog is laid out as a snapshot-partitioned table in a folder this job creates; the

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake import constants as C
 from barlake.operators import history as hist
 from barlake.operators import indicators as ind
 from barlake.sources import bars as src
@@ -50,7 +51,7 @@ def trend_crossovers(spark: SparkSession, root: str) -> DataFrame:
     return hist.trend_crossovers(ind.history_indicators(_extracts(spark, root)))
 
 
-def top_performers_daily(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+def top_performers_daily(spark: SparkSession, root: str, days: int = C.VIEW_DAYS) -> DataFrame:
     """30-day top-performer figures as of every trading day, for back-testing the ranking."""
     return hist.rolling_top_performers(ind.history_indicators(_extracts(spark, root)), days)
 

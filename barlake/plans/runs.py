@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake import constants as C
 from barlake.operators import runs as ops
 from barlake.session import new_work_dir
 from barlake.sinks import tables as sinks
@@ -24,7 +25,7 @@ def audit_log(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
     return sinks.append_with_ids(spark, ops.audit_rows(_runs(spark, root)), path)
 
 
-def history_prune(spark: SparkSession, root: str, now: dt.datetime = PRUNE_TIME, max_age_hours: int = 336,
+def history_prune(spark: SparkSession, root: str, now: dt.datetime = PRUNE_TIME, max_age_hours: int = C.HISTORY_MAX_AGE_HOURS,
                   out_dir: str | None = None) -> DataFrame:
     """Rewrite the execution history without runs older than ``max_age_hours``; return it."""
     path = f"{out_dir or new_work_dir(spark, 'history')}/workflow_runs"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlake import constants as C
 from barlake.operators.backups import multiset_equal
 
 log = logging.getLogger(__name__)
@@ -123,7 +124,7 @@ class SnapshotStore:
         schema = "table_name string, row_count bigint, matches boolean"
         return self.spark.createDataFrame(out, schema)
 
-    def expire(self, keep: int = 7) -> list[str]:
+    def expire(self, keep: int = C.SNAPSHOTS_KEPT) -> list[str]:
         """Remove snapshots beyond the newest ``keep`` that this store wrote in this run.
 
         Snapshots written by earlier runs are reported (returned) but left in place.

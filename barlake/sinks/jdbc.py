@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from barlake import constants as C
 from barlake.operators.keys import assert_unique_keys
 from barlake.tables import STAGING_COLUMNS
 
@@ -35,7 +36,7 @@ def merge_statement(target: str, staging: str) -> str:
 
 
 def load_bars_jdbc(batch: DataFrame, url: str, target: str, properties: dict[str, str],
-                   page_size: int = 1000, num_partitions: int = 8, staging: str | None = None) -> int:
+                   page_size: int = C.JDBC_PAGE_ROWS, num_partitions: int = 8, staging: str | None = None) -> int:
     """Load ``batch`` into ``target`` through a staging table; returns the rows staged.
 
     Raises before any write when the batch has a NULL or repeated (symbol, date).

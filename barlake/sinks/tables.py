@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlake import constants as C
 from barlake.operators import keys, merge
 from barlake.tables import AUDIT_LOG, MARKET_BARS, MARKET_COLUMNS, STAGING_COLUMNS
 from barlake.session import reliable_checkpoint
@@ -117,7 +118,7 @@ def write_snapshot(batch: DataFrame, root: str | None, now: dt.datetime) -> str
         log.info("no snapshot root configured; snapshot skipped")
         return None
     stamp = now.strftime("%Y%m%d_%H%M%S")
-    path = f"{root.rstrip('/')}/market_data_{stamp}"
+    path = f"{root.rstrip('/')}/{C.SNAPSHOT_PREFIX}{stamp}"
     batch.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(path)
     return path
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlake import constants as C
 from barlake.operators import records as rec
 from barlake.session import reliable_checkpoint
 from barlake.sinks.tables import read_or_none
@@ -67,7 +68,7 @@ def merge_ordered(state: DataFrame, projected: DataFrame) -> DataFrame:
     cols = {"id": F.coalesce(F.col("t.id"), F.col("b.id"))}
     for c in ("name", "value", "status", "synced_at", "_order"):
         cols[c] = F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}"))
-    cols["source"] = F.when(in_t, F.col("t.source")).otherwise(F.lit("api"))
+    cols["source"] = F.when(in_t, F.col("t.source")).otherwise(F.lit(C.SYNC_SOURCE))
     return j.select(*[cols[c].alias(c) for c in COLUMNS + ["_order"]])
 
 
