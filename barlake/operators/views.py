@@ -62,3 +62,53 @@ def publish_views(spark: SparkSession, market: DataFrame, as_of: dt.date, days:
         frame.createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+# Catalog views over the catalog bar table, evaluated on every read relative to the current date.
+_CATALOG_VIEWS = {
+    "daily_summary": """
+        SELECT trading_date, symbol, close, volume, daily_return, volatility, ma_5, ma_10,
+               CASE WHEN ma_5 > ma_10 THEN '{up}' ELSE '{down}' END AS trend
+        FROM (
+          SELECT date, CAST(date AS DATE) AS trading_date, symbol, volume,
+                 CASE WHEN isnan(close) OR abs(close) = double('inf') THEN NULL ELSE close END AS close,
+                 CASE WHEN isnan(daily_return) OR abs(daily_return) = double('inf') THEN NULL ELSE daily_return END
+                   AS daily_return,
+                 CASE WHEN isnan(volatility) OR abs(volatility) = double('inf') THEN NULL ELSE volatility END
+                   AS volatility,
+                 CASE WHEN isnan(ma_5) OR abs(ma_5) = double('inf') THEN NULL ELSE ma_5 END AS ma_5,
+                 CASE WHEN isnan(ma_10) OR abs(ma_10) = double('inf') THEN NULL ELSE ma_10 END AS ma_10
+          FROM {table}
+          WHERE date >= CAST(date_sub(current_date(), {days}) AS TIMESTAMP_NTZ))
+        ORDER BY date DESC, symbol ASC NULLS LAST""",
+    "top_performers": """
+        SELECT symbol,
+               avg(CASE WHEN isnan(daily_return) OR abs(daily_return) = double('inf') THEN NULL ELSE daily_return END)
+                 AS avg_return,
+               avg(CASE WHEN isnan(volatility) OR abs(volatility) = double('inf') THEN NULL ELSE volatility END)
+                 AS avg_volatility,
+               max(CASE WHEN isnan(close) OR abs(close) = double('inf') THEN NULL ELSE close END) AS max_price,
+               min(CASE WHEN isnan(close) OR abs(close) = double('inf') THEN NULL ELSE close END) AS min_price,
+               sum(volume) AS total_volume
+        FROM {table}
+        WHERE date >= CAST(date_sub(current_date(), {days}) AS TIMESTAMP_NTZ)
+        GROUP BY symbol
+        ORDER BY avg_return DESC NULLS FIRST, symbol ASC NULLS LAST""",
+}
+
+
+def publish_catalog_views(spark: SparkSession, namespace: str = "market", table: str = "market_data",
+                          days: int = C.VIEW_DAYS) -> list[str]:
+    """Create or replace ``<namespace>.daily_summary`` and ``<namespace>.top_performers`` as catalog
+    views over the catalog bar table; the horizon is evaluated against the current date on each
+    read.  A failure is logged and does not raise, so a run is never failed by its views."""
+    import logging
+    names = []
+    for name, body in _CATALOG_VIEWS.items():
+        sql = body.format(table=f"{namespace}.{table}", days=days, up=C.TREND_UP, down=C.TREND_DOWN)
+        try:
+            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sql}")
+            names.append(f"{namespace}.{name}")
+        except Exception as exc:
+            logging.getLogger(__name__).warning("view %s not published: %s", name, exc)
+    return names

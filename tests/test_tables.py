@@ -39,3 +39,20 @@ def test_command_line_lists_jobs(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out
     assert "market.top_performers" in listed and "streams.intake_stream" in listed
+
+
+def test_catalog_views_follow_the_current_date(spark):
+    from barlake.operators.views import publish_catalog_views
+    create_tables(spark, "views_test")
+    today = dt.date.today()
+    # Made-up bars: one 40 days old (outside the horizon), two recent ones with a crossover.
+    for i, (days_ago, close, ma5, ma10) in enumerate([(40, 1.0, 1.0, 1.0), (3, 2.0, 2.0, 1.0), (1, 3.0, 1.0, 1.0)]):
+        d = today - dt.timedelta(days=days_ago)
+        spark.sql(f"""INSERT INTO views_test.market_data (id, date, close, volume, symbol, daily_return, volatility,
+                      ma_5, ma_10, bar_month) VALUES ({i}, TIMESTAMP_NTZ '{d} 00:00:00', {close}, 10, 'AAA', 0.01 * {i},
+                      NULL, {ma5}, {ma10}, '{d:%Y-%m}')""")
+    assert publish_catalog_views(spark, "views_test") == ["views_test.daily_summary", "views_test.top_performers"]
+    rows = spark.table("views_test.daily_summary").collect()
+    assert [r.trend for r in rows] == ["Bearish", "Bullish"] and len(rows) == 2
+    top = spark.table("views_test.top_performers").first()
+    assert top.symbol == "AAA" and top.total_volume == 20 and top.max_price == 3.0
