@@ -49,16 +49,22 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.root:
         parser.error(f"unknown job {args.job!r} or missing table folder; try 'list'")
 
+    from pyspark.sql import SparkSession
+
     from barlake.session import build_session
     conf = dict(item.split("=", 1) for item in args.conf)
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(args.master, f"barlake {args.job}", conf)
-    result = jobs[args.job](spark, args.root)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
-        print(f"wrote {args.output}")
-    else:
-        result.show(args.show, truncate=False)
-    spark.stop()
+    try:
+        result = jobs[args.job](spark, args.root)
+        if args.output:
+            result.write.mode("overwrite").parquet(args.output)
+            print(f"wrote {args.output}")
+        else:
+            result.show(args.show, truncate=False)
+    finally:
+        if owned:
+            spark.stop()
     return 0
 
 

@@ -56,3 +56,16 @@ def test_catalog_views_follow_the_current_date(spark):
     assert [r.trend for r in rows] == ["Bearish", "Bullish"] and len(rows) == 2
     top = spark.table("views_test.top_performers").first()
     assert top.symbol == "AAA" and top.total_volume == 20 and top.max_price == 3.0
+
+
+def test_command_line_runs_a_job(spark, data_root, workdir):
+    import os
+    from barlake.__main__ import main
+    out = os.path.join(workdir, "top")
+    assert main(["market.top_performers", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == market_top_count(spark, os.path.join(data_root, "sf0.001"))
+
+
+def market_top_count(spark, root):
+    from barlake.plans import market
+    return market.top_performers(spark, root).count()
