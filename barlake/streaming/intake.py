@@ -12,8 +12,6 @@ from barlake.sinks.tables import read_or_none
 from barlake.streaming.common import batch_time, read_latest_before, run, stream_source
 from barlake.tables import INTAKE_PAYLOADS, WEBHOOK_DATA
 
-
-
 # Width of the seq blocks that partition the index of decided seqs.
 SEQ_BLOCK = 1_000_000
 SEEN = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch_id", T.LongType()),
