@@ -92,7 +92,6 @@ def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"))
 
 
-
 def run_error_summary(runs: DataFrame) -> DataFrame:
     """Failed executions ('error' or 'crashed') per workflow and error message: how many, how many
     were retried later, and the first and last start.  Rows without a message group under NULL."""

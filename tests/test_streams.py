@@ -170,7 +170,6 @@ def test_sync_stream_rewrites_only_touched_buckets(spark, data_root, workdir):
     assert {r.id: r.name for r in sync_stream_mod.current_sync_table(spark, out).collect()}["1"] == "later"
 
 
-
 def test_bar_batch_replay_keeps_ids_unique(spark, data_root, workdir):
     root = os.path.join(data_root, "sf0.001")
     path = os.path.join(workdir, "market_data")
