@@ -66,3 +66,35 @@ def test_no_python_and_no_pair_joins(spark, root, job):
 def test_hot_keys_are_combined_before_the_shuffle(spark, root, job, partial):
     """A key holding a large share of rows is reduced in each task before it is shuffled."""
     assert partial in _formatted(job(spark, root))
+
+
+def test_a_large_month_spreads_over_several_sorted_files(spark, workdir):
+    from pyspark.sql import functions as F
+    from barlake.sinks.tables import PARTITION, write_market_table
+    from barlake.tables import MARKET_BARS, MARKET_COLUMNS
+    # A made-up month: 400 symbols with 20 bars each, all in January 2024.
+    rows = spark.range(8000).select(
+        F.col("id"), F.make_timestamp_ntz(F.lit(2024), F.lit(1), (F.col("id") % 20 + 1).cast("int"),
+                                          F.lit(0), F.lit(0), F.lit(0)).alias("date"),
+        *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close")], F.lit(10).cast("long").alias("volume"),
+        F.lit(0.0).alias("dividends"), F.lit(0.0).alias("stock_splits"),
+        F.format_string("S%03d", (F.col("id") / 20).cast("int")).alias("symbol"),
+        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
+        *[F.lit(None).cast("double").alias(c) for c in ("daily_return", "volatility", "price_range",
+                                                         "price_range_pct", "ma_5", "ma_10")],
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
+    path = os.path.join(workdir, "bars")
+    # The rows are far below AQE's advisory partition size, so coalescing would merge them into
+    # one task; switch it off to see the layout a large month gets.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_market_table(rows.select(*MARKET_COLUMNS).to(MARKET_BARS), path)
+    finally:
+        spark.conf.set(key, before)
+    month = os.path.join(path, f"{PARTITION}=2024-01")
+    files = [f for f in os.listdir(month) if f.endswith(".parquet")]
+    assert len(files) > 1, "one month is written by several tasks"
+    first = spark.read.parquet(os.path.join(month, sorted(files)[0])).select("symbol").collect()
+    assert [r.symbol for r in first] == sorted(r.symbol for r in first), "each file is sorted by symbol"
