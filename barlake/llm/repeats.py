@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.textblocks import RangeHashes, sliding_minimum, text_blocks, text_keys
+from barlake.session import new_work_dir
 
 #: Turns the bytes and offsets of a block into one value per unit and the units' offsets.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -63,43 +64,49 @@ def fragments(docs: DataFrame, units: Units, window: int, gram: int) -> DataFram
     return texts.mapInArrow(cut, FRAGMENT_SCHEMA)
 
 
-def repeated_anchors(found: DataFrame) -> DataFrame:
-    """Each distinct fragment around an anchor that occurs at least twice.
+def repeated_fragments(docs: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
+    """The fragments around anchors that occur at least twice, written under ``spark.checkpoint.dir``.
 
-    Columns: anchor, digest, windows, copies (its occurrences), sample (one text and position where
-    it stands) and rivals (the number of distinct fragments around the anchor).
+    Most text is unique and ends here; later steps read this table instead of all texts.
     """
-    distinct = found.groupBy("anchor", "digest", "windows").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key_a", "key_b", "first")).alias("sample")
-    )
-    busy = (
-        distinct.groupBy("anchor")
-        .agg(F.count("*").alias("rivals"), F.sum("copies").alias("total"))
-        .where("total > 1")
-        .drop("total")
-    )
-    return distinct.join(busy, "anchor")
+    found = fragments(docs, units, window, gram)
+    busy = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    path = f"{new_work_dir(docs.sparkSession, 'repeats')}/fragments"
+    found.join(busy, "anchor").write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(FRAGMENT_SCHEMA).parquet(path)
+
+
+def distinct_fragments(placed: DataFrame) -> DataFrame:
+    """Each distinct fragment once.
+
+    Columns: anchor, digest, windows, copies (its occurrences), key_a, key_b and first (one place
+    where it stands) and rivals (the number of distinct fragments around the anchor).
+    """
+    place = [F.first(c).alias(c) for c in ("key_a", "key_b", "first")]
+    distinct = placed.groupBy("anchor", "digest", "windows").agg(F.count("*").alias("copies"), *place)
+    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals"))
+    return distinct.join(rivals, "anchor")
 
 
 def with_samples(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The texts that hold samples, one row each, with the fragments to cut from them."""
-    wanted = distinct.groupBy("sample.key_a", "sample.key_b").agg(
-        F.collect_list(F.struct("anchor", "digest", "sample.first", "windows", "copies", "rivals")).alias("wanted")
+    wanted = distinct.groupBy("key_a", "key_b").agg(
+        F.collect_list(F.struct("anchor", "digest", "first", "windows", "copies", "rivals")).alias("wanted")
     )
     texts = docs.where("text is not null").select("text", *text_keys(F.col("text")))
     return texts.join(wanted.hint("shuffle_hash"), ["key_a", "key_b"])
 
 
-def repeated_spans(found: DataFrame, repeated: DataFrame) -> DataFrame:
+def repeated_spans(placed: DataFrame, repeated: DataFrame) -> DataFrame:
     """Per text, the runs of windows that repeat: (key_a, key_b, spans of first and last window).
 
     ``repeated`` holds (anchor, digest, runs) with the repeated windows of a fragment, counted from
     its first.  Copies of a text give the same spans once.
     """
-    placed = found.join(repeated, ["anchor", "digest"]).select(
+    marked = placed.join(repeated, ["anchor", "digest"]).select(
         "key_a", "key_b", F.expr("transform(runs, r -> struct(first + r.low as low, first + r.high as high))").alias("runs")
     )
-    return placed.groupBy("key_a", "key_b").agg(F.flatten(F.collect_set("runs")).alias("spans"))
+    return marked.groupBy("key_a", "key_b").agg(F.flatten(F.collect_set("runs")).alias("spans"))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

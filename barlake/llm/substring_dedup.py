@@ -83,8 +83,8 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
     replace columns of the same names.
     """
     docs = docs.drop("n_words", "n_removed", "kept", "_spans")
-    found = repeats.fragments(docs, _words, WINDOW, GRAM)
-    distinct = repeats.repeated_anchors(found)
+    placed = repeats.repeated_fragments(docs, _words, WINDOW, GRAM)
+    distinct = repeats.distinct_fragments(placed)
     whole = F.expr("array(struct(0 as low, windows - 1 as high))")
     alone = distinct.where("rivals = 1").select("anchor", "digest", whole.alias("runs"))
     extended = repeats.with_samples(docs, distinct.where("rivals > 1")).mapInArrow(
@@ -97,7 +97,7 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
         .groupBy("anchor", "digest")
         .agg(F.collect_set(window).alias("runs"))
     )
-    marked = repeats.with_spans(docs, repeats.repeated_spans(found, alone.unionByName(partial)))
+    marked = repeats.with_spans(docs, repeats.repeated_spans(placed, alone.unionByName(partial)))
     schema = marked.drop("_spans").schema
     for name in ("n_words", "n_removed"):
         schema = schema.add(name, "long")

@@ -241,8 +241,8 @@ def remove_repeated_bytes(docs: DataFrame, as_text: bool = False) -> DataFrame:
     and kept is a string.  The result columns replace columns of the same names.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_spans")
-    found = repeats.fragments(docs, _bytes, WINDOW, GRAM)
-    cut = repeats.with_samples(docs, repeats.repeated_anchors(found)).mapInArrow(
+    placed = repeats.repeated_fragments(docs, _bytes, WINDOW, GRAM)
+    cut = repeats.with_samples(docs, repeats.distinct_fragments(placed)).mapInArrow(
         _sampled, "part long, anchor long, digest long, low int, copies long, piece binary"
     )
     merged = (
@@ -251,7 +251,7 @@ def remove_repeated_bytes(docs: DataFrame, as_text: bool = False) -> DataFrame:
         .mapInArrow(_merged, "anchor long, digest long, runs array<struct<low:int,high:int>>")
         .where(F.size("runs") > 0)
     )
-    marked = repeats.with_spans(docs, repeats.repeated_spans(found, merged))
+    marked = repeats.with_spans(docs, repeats.repeated_spans(placed, merged))
     schema = marked.drop("_spans").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")
