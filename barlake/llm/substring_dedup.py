@@ -24,6 +24,13 @@ WINDOW = 35
 #: Words of an anchor.
 GRAM = 8
 
+#: Runs of set bits as an array of first and last bit.
+_RUNS = """transform(
+    arrays_zip(
+        filter(sequence(0, 63), i -> getbit(bits, i) = 1 and (i = 0 or getbit(bits, greatest(i - 1, 0)) = 0)),
+        filter(sequence(0, 63), i -> getbit(bits, i) = 1 and (i = 63 or getbit(bits, least(i + 1, 63)) = 0))),
+    r -> struct(r['0'] as low, r['1'] as high))"""
+
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, bounds = word_bounds(data, offsets)
@@ -91,12 +98,9 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
         _extended, "anchor long, digest long, copies long, at int, window_a long, window_b long"
     )
     common = extended.groupBy("window_a", "window_b").agg(F.sum("copies").alias("total")).where("total > 1")
-    window = F.struct(F.col("at").alias("low"), F.col("at").alias("high"))
-    partial = (
-        extended.join(common, ["window_a", "window_b"])
-        .groupBy("anchor", "digest")
-        .agg(F.collect_set(window).alias("runs"))
-    )
+    bits = F.expr("bit_or(shiftleft(1L, at))").alias("bits")  # a fragment has under 64 windows
+    partial = extended.join(common, ["window_a", "window_b"]).groupBy("anchor", "digest").agg(bits)
+    partial = partial.select("anchor", "digest", F.expr(_RUNS).alias("runs"))
     marked = repeats.with_spans(docs, repeats.repeated_spans(placed, alone.unionByName(partial)))
     schema = marked.drop("_spans").schema
     for name in ("n_words", "n_removed"):

@@ -28,7 +28,7 @@ GRAM = 64
 #: Bytes in one symbol of the transform; divides ``WINDOW``.
 SYMBOL = 40
 #: Bytes of fragments merged at once, and bytes in one shard.
-MERGE_BYTES = 2 << 20
+MERGE_BYTES = 3 << 19
 SHARD_BYTES = 512 << 10
 #: Distinct fragments around one anchor from which they are dealt out by more of their content.
 CROWD = 4000
