@@ -75,6 +75,21 @@ def set_digests(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(totals[bounds[1:]] - totals[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """256 bits per set in four words: whether an odd number of its shingles falls on the bit.
+
+    Each shingle that only one of two sets has changes one bit, so the sets differ in at least as many
+    shingles as bits.
+    """
+    place = mixed(shingles + np.uint64(1)) >> np.uint64(56)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    out = []
+    for word in range(4):
+        running = np.bitwise_xor.accumulate(np.concatenate([np.zeros(1, np.uint64), np.where(place >> np.uint64(6) == word, bit, np.uint64(0))]))
+        out.append(running[bounds[1:]] ^ running[bounds[:-1]])
+    return out
+
+
 def signatures(shingles: np.ndarray, bounds: np.ndarray, deletions: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The registered segments of each set: the set's index, and a key of the segment's band, number and
     shingles.  Similar sets share at least one key.

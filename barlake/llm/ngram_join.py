@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
-from barlake.llm.jaccard_signatures import MOST_TEXTS, PERCENT, set_digests, shingle_sets, signatures
+from barlake.llm.jaccard_signatures import MOST_TEXTS, PERCENT, parities, set_digests, shingle_sets, signatures
 from barlake.llm.textblocks import text_blocks, text_keys
 from barlake.session import new_work_dir
 
@@ -26,6 +26,9 @@ CENTRES = 2
 #: Sets under one key from which deletions decide which of them are compared.
 CROWD = 30
 
+#: Bits that show how much two sets differ at least.
+PARITIES = [f"parity_{i}" for i in range(4)]
+
 _Emit = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
@@ -45,7 +48,9 @@ def _sizes(rows: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray) -> pa
 
 def _whole_sets(rows: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
     lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
-    return pa.RecordBatch.from_arrays([pa.array(set_digests(shingles, bounds).view(np.int64)), lists], ["set", "shingles"])
+    bits = [pa.array(p.view(np.int64)) for p in parities(shingles, bounds)]
+    digests = pa.array(set_digests(shingles, bounds).view(np.int64))
+    return pa.RecordBatch.from_arrays([digests, lists, pa.array(np.diff(bounds)), *bits], ["set", "shingles", "size", *PARITIES])
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +99,21 @@ def _centre_pairs(labelled: DataFrame, number: int) -> DataFrame:
     )
 
 
-def _cross_pairs(labelled: DataFrame) -> DataFrame:
-    """All sets of a key that are in different components."""
-    left, right = labelled.toDF("key", "a", "a_component"), labelled.toDF("key", "b", "b_component")
-    return left.join(right, "key").where("a < b and a_component != b_component").select("a", "b")
+def _cross_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of a key that are in different components, unless sizes or parities rule a link out."""
+    known = labelled.join(sets.drop("shingles"), "set")
+    left, right = (known.select("key", F.struct("set", "component", "size", *PARITIES).alias(side)) for side in "ab")
+    apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITIES), F.lit(0))
+    least = F.least("a.size", "b.size")
+    possible = (PERCENT * F.greatest("a.size", "b.size") <= 100 * least) & (PERCENT * apart <= (100 - PERCENT) * least)
+    return left.join(
+        right, (left["key"] == right["key"]) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component")) & possible
+    ).select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar."""
-    first, second = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
+    first, second = (sets.select(F.col("set").alias(s), F.col("shingles").alias(f"of_{s}")) for s in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
     return (
@@ -150,7 +161,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
     )
     wanted = members.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min(F.struct("key_a", "key_b")).alias("key"))
     sources = keyed.join(wanted.select("key.*"), ["key_a", "key_b"], "left_semi").select("text")
-    sets = kept(sources.mapInArrow(_over_sets(_whole_sets), "set long, shingles array<long>").dropDuplicates(["set"]), "sets")
+    whole = ", ".join(["set long, shingles array<long>, size long", *(f"{p} long" for p in PARITIES)])
+    sets = kept(sources.mapInArrow(_over_sets(_whole_sets), whole).dropDuplicates(["set"]), "sets")
 
     links = None
     for number in range(CENTRES):
@@ -160,7 +172,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     crowd = crowded.select("set", "component").distinct()
     again = sets.join(crowd, "set", "left_semi").mapInArrow(_deletion_keys, "key long, set long")
     met = _shared(again).distinct().join(crowd, "set").select("key", "set", "component")
-    pairs = _cross_pairs(small).union(_cross_pairs(met))
+    pairs = _cross_pairs(small, sets).union(_cross_pairs(met, sets))
     links = links.union(kept(_similar(pairs, sets), "cross_links"))
 
     labels = connected_components(links).withColumnRenamed("id", "set")
