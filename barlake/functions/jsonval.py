@@ -17,8 +17,19 @@ from pyspark.sql import functions as F
 
 
 def parse_json_strict(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL for malformed text or a repeated key at any depth."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL for malformed text or a repeated key at any depth.
+
+    The parser stops after the first value, so the text is parsed as the first of two array elements,
+    the other being its hash: anything left over in the text breaks the array or moves the hash.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+
+    def only_value(parsed: Column) -> Column:
+        whole = (F.try_variant_get(parsed, "$[1]", "string") == mark) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.element_at(F.transform(F.array(pair), only_value), 1)
 
 
 def field_value(v: Column, name: str) -> Column:

@@ -65,7 +65,8 @@ FETCH_SCHEMA = T.StructType(BAR_EXTRACTS.fields + [T.StructField("error", T.Stri
 def fetch_bars(symbols: DataFrame, provider: Callable[[str], pd.DataFrame], partitions: int | None = None) -> DataFrame:
     """Fetch each symbol's bars with ``provider`` on its own; failures become rows with ``error``.
 
-    ``provider(symbol)`` returns a pandas frame of bar columns (it may raise).  Symbols are spread
+    ``provider(symbol)`` returns a pandas frame of bar columns (it may raise).  An unreadable date,
+    price or volume fails its symbol.  Symbols are spread
     over tasks, so fetches run in parallel and one failing symbol never stops the others.
     """
     ship_package(symbols.sparkSession)
@@ -81,9 +82,11 @@ def fetch_bars(symbols: DataFrame, provider: Callable[[str], pd.DataFrame], part
                     out = bars.copy()
                     out["symbol"] = sym
                     out["error"] = None
+                    out = _typed(out.reindex(columns=names))
                 except Exception as exc:
-                    out = pd.DataFrame({"symbol": [sym], "error": [f"{type(exc).__name__}: {exc}"]})
-                yield _typed(out.reindex(columns=names))
+                    failed = pd.DataFrame({"symbol": [sym], "error": [f"{type(exc).__name__}: {exc}"]})
+                    out = _typed(failed.reindex(columns=names))
+                yield out
 
     src = symbols.select("symbol").distinct()
     if partitions:
@@ -96,11 +99,11 @@ def _typed(pdf: pd.DataFrame) -> pd.DataFrame:
     for f in FETCH_SCHEMA.fields:
         kind = f.dataType.typeName()
         if kind.startswith("timestamp"):
-            pdf[f.name] = pd.to_datetime(pdf[f.name], errors="coerce")
+            pdf[f.name] = pd.to_datetime(pdf[f.name], errors="raise")
         elif kind == "long":
-            pdf[f.name] = pd.to_numeric(pdf[f.name], errors="coerce").astype("Int64")
+            pdf[f.name] = pd.to_numeric(pdf[f.name], errors="raise").astype("Int64")
         elif kind == "double":
-            pdf[f.name] = pd.to_numeric(pdf[f.name], errors="coerce").astype("float64")
+            pdf[f.name] = pd.to_numeric(pdf[f.name], errors="raise").astype("float64")
         else:
             pdf[f.name] = pdf[f.name].astype("object")
     return pdf

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.numeric import safe_ratio
 from barlake.functions.text import day_number
 
 FEATURES = ["daily_return", "volatility", "price_range_pct", "ma_gap", "close_gap"]
@@ -23,8 +24,8 @@ def direction_features(indicators: DataFrame) -> DataFrame:
     nxt = F.lead("close").over(w)
     return indicators.select(
         "symbol", "date", "close", "daily_return", "volatility", "price_range_pct",
-        (F.col("ma_5") / F.col("ma_10") - 1).alias("ma_gap"),
-        (F.col("close") / F.col("ma_10") - 1).alias("close_gap"),
+        (safe_ratio(F.col("ma_5"), F.col("ma_10")) - 1).alias("ma_gap"),
+        (safe_ratio(F.col("close"), F.col("ma_10")) - 1).alias("close_gap"),
         F.when(nxt.isNotNull(), (nxt > F.col("close")).cast("double")).alias("label"))
 
 

@@ -38,7 +38,8 @@ def classify_intake(payloads: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("_obj"), F.lit(MALFORMED))
               .when(~is_truthy(name, name_k) | ~is_truthy(email, email_k), F.lit(MISSING_REQUIRED))
               .when(email_k != "STRING", F.lit(EMAIL_NOT_STRING)))
-    return df.withColumn("error_message", reason)
+    # A generated column keeps filters on it above the parse, which so runs once per row.
+    return df.select("*", F.inline(F.array(F.struct(reason.alias("error_message")))))
 
 
 def accepted_intake(classified: DataFrame) -> DataFrame:
@@ -165,5 +166,6 @@ def sync_summary(records_synced: Column, success: Column, cycle_start: Column) -
 
 def sync_cycle(ts: Column, hours: int = C.SYNC_INTERVAL_HOURS) -> Column:
     """Start of the fetch cycle: the time truncated to a multiple of ``hours`` within its day."""
-    day = F.date_trunc("day", ts)
-    return (day + F.make_dt_interval(hours=F.floor(F.hour(ts) / hours) * hours)).cast("timestamp_ntz")
+    zoneless = ts.cast("timestamp_ntz")
+    day = zoneless.cast("date").cast("timestamp_ntz")
+    return day + F.make_dt_interval(hours=(F.floor(F.hour(zoneless) / hours) * hours).cast("int"))

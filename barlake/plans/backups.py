@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from barlake import constants as C
 from barlake.operators import backups as ops
 from barlake.session import new_work_dir
-from barlake.sinks.backup import SnapshotStore, _fs
+from barlake.sinks.backup import BackupError, SnapshotStore, _fs
 from barlake.tables import BACKUP_CATALOG, read_table
 
+log = logging.getLogger(__name__)
+
 BACKUP_TIME = dt.datetime(2025, 1, 2, 3, 0, 0)
 STORED_TABLES = ("market_bars", "synced_records", "workflow_runs")
 
@@ -30,7 +33,7 @@ def table_restore(spark: SparkSession, root: str, now: dt.datetime = BACKUP_TIME
 
     The live tables are copies this job makes under its work folder, so restoring over them
     replaces nothing it did not create.  Returns one row per table with the restored count and
-    whether the restored rows equal the backed-up rows.
+    whether the restored rows equal the backed-up rows; no rows if a check refuses the restore.
     """
     work = work_root or new_work_dir(spark, "restore")
     live = {t: f"{work}/live/{t}" for t in STORED_TABLES}
@@ -38,7 +41,11 @@ def table_restore(spark: SparkSession, root: str, now: dt.datetime = BACKUP_TIME
         read_table(spark, root, t).write.mode("overwrite").parquet(path)
     store = SnapshotStore(spark, f"{work}/backups")
     store.backup({t: spark.read.parquet(p) for t, p in live.items()}, now)
-    return store.restore(now.strftime("%Y%m%d_%H%M%S"), live)
+    try:
+        return store.restore(now.strftime("%Y%m%d_%H%M%S"), live)
+    except BackupError as exc:
+        log.warning("nothing restored: %s", exc)
+        return spark.createDataFrame([], "table_name string, row_count long, matches boolean")
 
 
 def backup_readiness(spark: SparkSession, root: str) -> DataFrame:

@@ -202,7 +202,7 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
                 extracted = keys.check_batch_keys(scanned)
                 loaded = keys.check_batch_keys(batch) if extracted else 0
             except keys.DuplicateKeyError as exc:
-                sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc)[:1000])
+                sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc))
                 raise
             if extracted == 0:
                 sinks.append_audit(spark, audit_path, run_id, started, "empty", 0, None)
@@ -213,7 +213,10 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
                 sinks.write_merged(stored, batch, now, table_path)
                 report["table_path"] = table_path
                 written = sinks.read_market_table(spark, table_path)
-                report["views"] = views.publish_views(spark, written, as_of or now.date())
+                try:
+                    report["views"] = views.publish_views(spark, written, as_of or now.date())
+                except Exception as exc:  # the load stands without its views
+                    log.warning("views not published: %s", exc)
                 if snapshot_root:
                     root = f"{out_dir}/snapshots" if snapshot_root == "default" else snapshot_root
                     try:
@@ -232,7 +235,7 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
                 report["stage_totals"] = {k: int(v or 0) for k, v in totals.get.items()}
                 sinks.append_audit(spark, audit_path, run_id, started, "success", loaded, None)
             except Exception as exc:
-                sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc)[:1000])
+                sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc))
                 raise
         finally:
             batch.unpersist()

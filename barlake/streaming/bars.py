@@ -18,8 +18,8 @@ from barlake.functions.text import ntz_literal
 from barlake.operators import indicators as ind
 from barlake.operators.keys import assert_unique_keys, assign_ids, max_id
 from barlake.operators.merge import BAR_UPDATE_COLUMNS
-from barlake.sinks.tables import PARTITION, cluster_by_month, read_or_none
-from barlake.streaming.common import batch_time, read_latest_before, run, stream_source
+from barlake.sinks.tables import PARTITION, cluster_by_month
+from barlake.streaming.common import batch_time, mark_seeded, read_latest_before, run, seeded_buckets, stream_source
 from barlake.tables import BAR_EXTRACTS, MARKET_BARS, MARKET_COLUMNS
 from barlake.session import reliable_checkpoint
 
@@ -65,11 +65,12 @@ def _id_base(spark: SparkSession, path: str, batch_id: int) -> int:
 
 def init_state(spark: SparkSession, stored: DataFrame, path: str) -> None:
     """Seed the bar table from the stored table (its values have no known extraction time)."""
-    if read_or_none(spark, path, STATE) is None:
+    if seeded_buckets(spark, path) is None:
         seeded = stored.select(*MARKET_COLUMNS).withColumns(
             {"_values_at": F.lit(None).cast("timestamp_ntz"), "_from_target": F.lit(True)})
         _write_months(seeded, path, dynamic=False)
         _record_max_id(spark, path, -1, max_id(stored))
+        mark_seeded(spark, path)
 
 
 def batch_updates(extracts: DataFrame) -> DataFrame:

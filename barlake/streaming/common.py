@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.sinks.backup import _fs
+from barlake.sinks.tables import read_or_none
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,3 +73,15 @@ def read_latest_before(spark: SparkSession, path: str, batch_id: int, schema=Non
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{path}/batch_id={earlier[-1]}")
+
+
+def seeded_buckets(spark: SparkSession, table_dir: str) -> int | None:
+    """The bucket count a stream table was seeded with (0: none), or None if its seed never finished."""
+    marker = read_or_none(spark, f"{table_dir}_seed", "buckets int")
+    row = None if marker is None else marker.first()
+    return None if row is None else row["buckets"]
+
+
+def mark_seeded(spark: SparkSession, table_dir: str, buckets: int = 0) -> None:
+    """Record, after the seed is written, that the stream table is complete."""
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{table_dir}_seed")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlake.functions.text import ntz_literal
 from barlake.operators import records as rec
 from barlake.operators.keys import assign_ids
 from barlake.sinks.tables import read_or_none
@@ -47,7 +48,7 @@ def process_intake_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
         try:
             ids = read_latest_before(spark, ids_dir, batch_id)
             base = 0 if ids is None else int(ids.first()["max_id"] or 0)
-            accepted = rec.enrich_intake(rec.accepted_intake(classified), F.lit(batch_time()))
+            accepted = rec.enrich_intake(rec.accepted_intake(classified), ntz_literal(batch_time()))
             stored = assign_ids(accepted.select("seq", "name", "email", "received_at", "source", "data"), base)
             stored = stored.select("id", "name", "email", "received_at", "source", "data", "seq")
             stored.write.mode("overwrite").parquet(f"{webhook}/batch_id={batch_id}")

@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 from barlake import constants as C
 from barlake.operators import records as rec
 from barlake.session import reliable_checkpoint
-from barlake.sinks.tables import read_or_none
-from barlake.streaming.common import run, stream_source
+from barlake.streaming.common import mark_seeded, run, seeded_buckets, stream_source
 from barlake.tables import SYNC_RESPONSES, SYNCED_RECORDS
 
 COLUMNS = SYNCED_RECORDS.fieldNames()
@@ -45,10 +44,14 @@ def _write_buckets(df: DataFrame, table_dir: str, buckets: int, dynamic: bool =
 
 
 def init_state(spark: SparkSession, stored: DataFrame, table_dir: str, buckets: int = 64) -> None:
-    """Seed the sync table from the stored table (its rows carry no fetch order)."""
-    if read_or_none(spark, table_dir, STATE) is None:
+    """Seed the sync table from the stored table (its rows carry no fetch order).
+
+    A seed that was cut short is written anew; a finished one keeps its bucket count for good.
+    """
+    if seeded_buckets(spark, table_dir) is None:
         seeded = stored.select(*COLUMNS).withColumn("_order", F.lit(None).cast(ORDER_TYPE))
         _write_buckets(seeded, table_dir, buckets, dynamic=False)
+        mark_seeded(spark, table_dir, buckets)
 
 
 def merge_ordered(state: DataFrame, projected: DataFrame) -> DataFrame:
@@ -76,6 +79,7 @@ def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out
                        buckets: int = 64) -> None:
     """Project, reject, merge and summarise one micro-batch of landed responses."""
     table_dir = f"{out_dir}/sync_data"
+    buckets = seeded_buckets(spark, table_dir) or buckets
     records = rec.api_records(batch).persist()
     try:
         projected = rec.project_sync(records).persist()
