@@ -32,6 +32,8 @@ REACH = 100
 #: Bits of the filter that drops nearly all document seeds before the join, and places per seed.
 FILTER_BITS = 25
 FILTER_PLACES = 3
+#: Tasks that build the filter; each sends its bits to the driver, one after the other.
+FILTER_TASKS = 4
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -101,7 +103,7 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
 
     total = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in seeds.select("seed").mapInArrow(gather, "bits binary").toLocalIterator():
+    for row in seeds.select("seed").coalesce(FILTER_TASKS).mapInArrow(gather, "bits binary").toLocalIterator():
         total |= np.frombuffer(row.bits, np.uint8)
     return total
 
