@@ -28,12 +28,14 @@ GRAM = 64
 #: Bytes in one symbol of the transform; divides ``WINDOW``.
 SYMBOL = 40
 #: Bytes of fragments merged at once, and bytes in one shard.
-MERGE_BYTES = 3 << 19
-SHARD_BYTES = 512 << 10
+MERGE_BYTES = 1 << 20
+SHARD_BYTES = 256 << 10
 #: Distinct fragments around one anchor from which they are dealt out by more of their content.
 CROWD = 4000
 #: Windows that stay together when a crowded anchor is dealt out.
 CROWD_WINDOWS = 8
+#: Bytes of fragments sent on at once.
+SENT_BYTES = 4 << 20
 
 _RUNS = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
 
@@ -71,22 +73,20 @@ def merge_transforms(transforms: list[np.ndarray], passes: int) -> tuple[np.ndar
     sizes = [len(t) for t in transforms]
     before = np.concatenate(transforms)
     shard = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
-    interval = np.zeros(len(before), np.int64)
+    interval = np.zeros(len(before), np.int32)
     for _ in range(passes):
-        rows = np.empty(len(before), np.int64)
-        rows[:] = _rows_of(shard)
-        symbols = before[rows]
+        symbols = before[_rows_of(shard)]
         dealt = _dealt(symbols)
         symbols, was = symbols[dealt], interval[dealt]
         fresh = np.concatenate([[False], (symbols[1:] != symbols[:-1]) | (was[1:] != was[:-1])])
-        shard, interval = shard[dealt], np.cumsum(fresh)
+        shard, interval = shard[dealt], np.cumsum(fresh, dtype=np.int32)
     return _rows_of(shard), interval
 
 
 def _rows_of(shard: np.ndarray) -> np.ndarray:
     """The k-th entry of a shard in the interleave stands for the k-th row of its transform."""
-    rows = np.empty(len(shard), np.int64)
-    rows[np.argsort(shard, kind="stable")] = np.arange(len(shard))
+    rows = np.empty(len(shard), np.int32)
+    rows[np.argsort(shard, kind="stable")] = np.arange(len(shard), dtype=np.int32)
     return rows
 
 
@@ -96,18 +96,17 @@ def repeated_windows(pieces: list[bytes], copies: np.ndarray, window: int = WIND
     ``copies`` says how often each piece occurs in the corpus.
     """
     passes = window // symbol
-    lengths = np.array([len(p) for p in pieces])
+    lengths = np.array([len(p) for p in pieces], np.int32)
     # every piece is followed by one symbol's width of end marks, so each chain of symbols has its own end
-    ends = np.cumsum(lengths + symbol)
+    ends = np.cumsum(lengths + symbol, dtype=np.int32)
     heads = ends - lengths - symbol
     data = np.zeros(int(ends[-1]), np.uint8)
-    owner = np.repeat(np.arange(len(pieces)), lengths + symbol)
-    offset = np.arange(len(data)) - heads[owner]
+    owner = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths + symbol)
+    at = np.arange(len(data), dtype=np.int32)
+    offset = at - heads[owner]
     data[offset < lengths[owner]] = np.frombuffer(b"".join(pieces), np.uint8)
-    at = np.arange(len(data))
     stops = np.minimum(at + symbol, heads[owner] + lengths[owner])
-    blocks = RangeHashes(data).of(np.minimum(at, stops), stops)
-    symbols = np.unique(blocks, return_inverse=True)[1] + 1
+    symbols = np.unique(RangeHashes(data).of(np.minimum(at, stops), stops), return_inverse=True)[1].astype(np.int32) + 1
     symbols[offset >= lengths[owner]] = 0
     # chains are closed to rings: before the first symbol of a chain stands its end mark
     ring = (lengths + symbol)[owner]
@@ -142,8 +141,9 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     changes: all of its windows repeat anyway.
     """
     seen: set[tuple[int, int]] = set()
+    out: list[tuple] = []
+    size = 0
     for batch in batches:
-        out: list[tuple] = []
         for text, wanted, *key in zip(*(batch.column(c) for c in ("text", "wanted", "key_a", "key_b")), strict=True):
             key = tuple(k.as_py() for k in key)
             if key in seen:
@@ -161,10 +161,18 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         core = hashlib.blake2b(piece[count - 1 : WINDOW], digest_size=8, key=b"%d" % low).digest()
                         group = int.from_bytes(core, "little", signed=True)
                     out.append((group, w["anchor"], w["digest"], low, w["copies"], piece))
-        names = ["part", "anchor", "digest", "low", "copies", "piece"]
-        columns = list(zip(*out, strict=True)) or [[]] * len(names)
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+                    size += len(piece)
+                    if size >= SENT_BYTES:
+                        yield _pieces(out)
+                        out, size = [], 0
+    if out:
+        yield _pieces(out)
+
+
+def _pieces(rows: list[tuple]) -> pa.RecordBatch:
+    names = ["part", "anchor", "digest", "low", "copies", "piece"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Text bytes handled at once; working arrays take about 100 times this much memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 #: ASCII white space, the only characters that separate words.
 SPACES = np.zeros(256, bool)
@@ -82,7 +82,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=4)
 def _powers(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2**64, and of its inverse."""
     both = []
@@ -105,7 +105,7 @@ class RangeHashes:
 
     def __init__(self, values: np.ndarray, seed: int = 0):
         base = (_MULTIPLIER * (2 * seed + 1)) & _MASK | 1
-        size = 1 << max(10, len(values)).bit_length()
+        size = max(2 * BLOCK_BYTES, 1 << len(values).bit_length())  # one size serves all usual blocks
         powers, self._inverse = _powers(size, base)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(mixed(values.astype(np.uint64) + np.uint64(seed + 1)) * powers[: len(values)], out=self._sums[1:])

@@ -15,8 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from barlake.llm.textblocks import BLOCK_BYTES, text_blocks
+from barlake.llm.textblocks import text_blocks
 
+#: Text bytes encoded at once.
+ENCODED_BYTES = 4 << 20
 #: Distinct pieces that a Python worker remembers; the memory starts afresh beyond it.
 REMEMBERED = 800_000
 #: Marks the cuts; a text that holds it is encoded whole.
@@ -40,7 +42,7 @@ def encoded_blocks(
     batches: Iterable[pa.RecordBatch], column: str, path: str, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Encode a text column without nulls: yields (rows, ids, offsets), each document closed by ``end_id``."""
-    for rows, _, _ in text_blocks(batches, column, 2 * BLOCK_BYTES):
+    for rows, _, _ in text_blocks(batches, column, ENCODED_BYTES):
         ids, counts = word_encoder(path).encode(rows.column(column))
         ends = np.cumsum(counts)
         yield rows, np.insert(ids, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
