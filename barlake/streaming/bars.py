@@ -3,14 +3,15 @@
 The table is month-partitioned; a batch rewrites only the months it touches.  Every row carries
 ``_values_at``, the extraction time of the values it holds, so applying extractions in any
 arrival order gives the result of applying them in extraction order, and a duplicate landing of
-an extraction changes nothing.
+an extraction changes nothing.  An extraction may land in parts: its rows are kept, and each part
+recomputes the indicators of the whole series.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +20,15 @@ from barlake.operators import indicators as ind
 from barlake.operators.keys import assert_unique_keys, assign_ids, max_id
 from barlake.operators.merge import BAR_UPDATE_COLUMNS
 from barlake.sinks.tables import PARTITION, cluster_by_month
-from barlake.streaming.common import batch_time, mark_seeded, read_latest_before, run, seeded_buckets, stream_source
+from barlake.streaming.common import (
+    batch_folders,
+    batch_time,
+    mark_seeded,
+    read_latest_before,
+    run,
+    seeded_buckets,
+    stream_source,
+)
 from barlake.tables import BAR_EXTRACTS, MARKET_BARS, MARKET_COLUMNS
 from barlake.session import reliable_checkpoint
 
@@ -28,6 +37,8 @@ STATE = T.StructType(MARKET_BARS.fields + [
     T.StructField(PARTITION, T.StringType())])
 STATE_COLUMNS = MARKET_COLUMNS + ["_values_at", "_from_target"]
 KEEP = ["dividends", "stock_splits", "extracted_at"]
+LANDED = T.StructType(BAR_EXTRACTS.fields + [
+    T.StructField("batch_id", T.LongType()), T.StructField("extracted_day", T.StringType())])
 
 
 def _write_months(df: DataFrame, path: str, dynamic: bool = True) -> None:
@@ -73,6 +84,35 @@ def init_state(spark: SparkSession, stored: DataFrame, path: str) -> None:
         mark_seeded(spark, path)
 
 
+def whole_series(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """All rows landed so far of every series (one symbol in one extraction) in a micro-batch.
+
+    A bar that lands again replaces the earlier row.  Each batch keeps its series whole beside the
+    table, so the latest batch that holds a series has all of it.  Only the extraction days of the
+    batch are read back.
+    """
+    folder = f"{path}_landed"
+    day = F.coalesce(F.date_format("extracted_at", "yyyy-MM-dd"), F.lit("none"))
+    rows = batch.select(*BAR_EXTRACTS.names).withColumn("extracted_day", day)
+    if any(b < batch_id for b in batch_folders(spark, folder)):
+        days = [r[0] for r in rows.select("extracted_day").distinct().collect()]
+        earlier = (spark.read.schema(LANDED).parquet(folder)
+                   .where((F.col("batch_id") < batch_id) & F.col("extracted_day").isin(days)))
+
+        def same(*names):
+            return [F.col(f"e.{n}").eqNullSafe(F.col(f"b.{n}")) for n in names]
+
+        touched = rows.select("symbol", "extracted_at").distinct().alias("b")
+        last = F.max("batch_id").over(Window.partitionBy("symbol", "extracted_at"))
+        known = (earlier.alias("e").join(touched, same("symbol", "extracted_at"), "left_semi")
+                 .withColumn("_last", last).where("batch_id = _last"))
+        kept = known.alias("e").join(rows.alias("b"), same("symbol", "extracted_at", "date"), "left_anti")
+        rows = rows.unionByName(kept.select(*rows.columns))
+    target = f"{folder}/batch_id={batch_id}"
+    rows.repartitionByRange("extracted_day", "symbol").write.mode("overwrite").partitionBy("extracted_day").parquet(target)
+    return spark.read.schema(BAR_EXTRACTS).parquet(target).select(*BAR_EXTRACTS.names)
+
+
 def batch_updates(extracts: DataFrame) -> DataFrame:
     """Per (symbol, date) kept by some extraction in the batch: the latest values and the earliest
     extraction's dividends, splits and time."""
@@ -91,7 +131,9 @@ def merge_extractions(state: DataFrame, updates: DataFrame, now: dt.datetime, st
     t, b = state.alias("t"), updates.withColumn("_in_b", F.lit(True)).alias("b")
     j = t.join(b, [F.col("t.symbol") == F.col("b.symbol"), F.col("t.date") == F.col("b.date")], "full_outer")
     in_t, in_b = F.col("t.id").isNotNull(), F.col("b._in_b").isNotNull()
-    newer = in_b & (~in_t | F.col("t._values_at").isNull() | (F.col("b._values_at") > F.col("t._values_at")))
+    changed = ~F.struct(*[f"b.{c}" for c in BAR_UPDATE_COLUMNS]).eqNullSafe(F.struct(*[f"t.{c}" for c in BAR_UPDATE_COLUMNS]))
+    newer = in_b & (~in_t | F.col("t._values_at").isNull() | (F.col("b._values_at") > F.col("t._values_at"))
+                    | ((F.col("b._values_at") == F.col("t._values_at")) & changed))
     earlier_origin = in_b & ~F.coalesce(F.col("t._from_target"), F.lit(False)) & \
         (~in_t | (F.col("b.extracted_at") < F.col("t.extracted_at")))
     cols = {"id": F.col("t.id"), "symbol": F.coalesce("t.symbol", "b.symbol"),
@@ -110,7 +152,7 @@ def merge_extractions(state: DataFrame, updates: DataFrame, now: dt.datetime, st
 
 def process_bar_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> None:
     """Transform and upsert one micro-batch of landed extractions into the table at ``path``."""
-    updates = batch_updates(batch).persist()
+    updates = batch_updates(whole_series(spark, batch, batch_id, path)).persist()
     try:
         assert_unique_keys(updates)
         state = spark.read.schema(STATE).parquet(path)

@@ -137,6 +137,22 @@ def test_bar_stream_out_of_order_landings(spark, data_root, workdir):
     _compare_bar_tables(bar_stream.current_bar_table(spark, out), _sequential_bar_load(spark, root))
 
 
+def test_bar_stream_extraction_in_parts(spark, data_root, workdir):
+    """Extractions split over two files, of which one lands again, one file per micro-batch."""
+    root = os.path.join(data_root, "sf0.001")
+    import pyarrow.parquet as pq
+    table = pq.read_table(table_path(root, "bar_extracts"))
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    for i, odd in enumerate([1, 0, 1]):
+        pq.write_table(table.take(list(range(odd, len(table), 2))), os.path.join(landing, f"part-{i}.parquet"))
+    out = os.path.join(workdir, "out")
+    bar_stream.start_bar_stream(spark, landing, read_table(spark, root, "market_bars"), out, max_files_per_trigger=1)
+    result = bar_stream.current_bar_table(spark, out)
+    _compare_bar_tables(result, _sequential_bar_load(spark, root))
+    assert result.select("id").distinct().count() == result.count()
+
+
 def test_sync_stream_rewrites_only_touched_buckets(spark, data_root, workdir):
     root = os.path.join(data_root, "sf0.01")
     landing = os.path.join(workdir, "landing")
