@@ -150,11 +150,14 @@ def stage_count_rows(scanned: DataFrame) -> DataFrame:
 
 
 def snapshot_batch(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME,
-                   snapshot_root: str | None = None) -> DataFrame:
-    """Write the transformed batch as ``market_data_<stamp>`` and return what was written."""
+                   snapshot_root: str | None = "default") -> DataFrame:
+    """Write the transformed batch as ``market_data_<stamp>`` and return what was written.
+
+    By default the folder stands in the job's work area.  With None nothing is written, and then,
+    as after a failed write, no rows return.
+    """
     batch = transformed_batch(spark, root, now)
-    snapshot_root = snapshot_root or new_work_dir(spark, "snapshots")
-    path = sinks.write_snapshot(batch, snapshot_root, now)
+    path = _try_snapshot(batch, new_work_dir(spark, "snapshots") if snapshot_root == "default" else snapshot_root, now)
     if path is None:
         return spark.createDataFrame([], batch.schema)
     return spark.read.parquet(path)
@@ -189,58 +192,61 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     audit_path = f"{out_dir}/etl_audit_log"
     report: dict = {"run_id": run_id, "table_path": None, "snapshot_path": None, "views": []}
-    scanned = src.bars_scan(extracts, now, period, symbols).persist()
+    held = []
     try:
+        scanned = src.bars_scan(extracts, now, period, symbols).persist()
+        held.append(scanned)
         if warm_from_stored:
             batch = ind.with_stored_history(nan_columns_to_null(scanned), stored).persist()
         else:
             batch = ind.transform_bars(scanned).persist()
-        try:
-            try:
-                # Rows before the drop tell an empty extract apart from one whose bars were all
-                # incomplete; the key check runs on the batch that would be loaded.
-                extracted = keys.check_batch_keys(scanned)
-                loaded = keys.check_batch_keys(batch) if extracted else 0
-            except keys.DuplicateKeyError as exc:
-                sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc))
-                raise
-            if extracted == 0:
-                sinks.append_audit(spark, audit_path, run_id, started, "empty", 0, None)
-                report["stage_totals"] = {"extracted": 0, "transformed": 0, "loaded": 0}
-                return report
-            try:
-                table_path = f"{out_dir}/market_data"
-                sinks.write_merged(stored, batch, now, table_path)
-                report["table_path"] = table_path
-                written = sinks.read_market_table(spark, table_path)
-                try:
-                    report["views"] = views.publish_views(spark, written, as_of or now.date())
-                except Exception as exc:  # the load stands without its views
-                    log.warning("views not published: %s", exc)
-                if snapshot_root:
-                    root = f"{out_dir}/snapshots" if snapshot_root == "default" else snapshot_root
-                    try:
-                        report["snapshot_path"] = sinks.write_snapshot(batch, root, now)
-                    except Exception as exc:  # a failed snapshot must not fail the load
-                        log.warning("snapshot failed: %s", exc)
-                # Per-symbol counts grow with the symbols, so they are written as a table; the
-                # stage totals are observed while writing it.
-                counts_path = f"{out_dir}/stage_counts"
-                totals = Observation("stage_totals")
-                counts = stage_count_rows(scanned)
-                counts.observe(totals, *[F.sum(F.when(F.col("stage") == s, F.col("records")).otherwise(0)).alias(s)
-                                         for s in ("extracted", "transformed", "loaded")]) \
-                    .write.mode("overwrite").parquet(counts_path)
-                report["stage_counts_path"] = counts_path
-                report["stage_totals"] = {k: int(v or 0) for k, v in totals.get.items()}
-                sinks.append_audit(spark, audit_path, run_id, started, "success", loaded, None)
-            except Exception as exc:
-                sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc))
-                raise
-        finally:
-            batch.unpersist()
+        held.append(batch)
+        # Rows before the drop tell an empty extract apart from one whose bars were all
+        # incomplete; the key check runs on the batch that would be loaded.
+        extracted = keys.check_batch_keys(scanned)
+        if extracted == 0:
+            report["stage_totals"] = {"extracted": 0, "transformed": 0, "loaded": 0}
+            status, loaded = "empty", 0
+        else:
+            status, loaded = "success", keys.check_batch_keys(batch)
+            _load_batch(spark, scanned, batch, stored, now, out_dir, snapshot_root, as_of or now.date(), report)
+    except Exception as exc:
+        sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc))
+        raise
     finally:
-        scanned.unpersist()
+        for df in held:
+            df.unpersist()
+    sinks.append_audit(spark, audit_path, run_id, started, status, loaded, None)
     report["audit_path"] = audit_path
     return report
 
+
+def _load_batch(spark: SparkSession, scanned: DataFrame, batch: DataFrame, stored: DataFrame, now: dt.datetime,
+                out_dir: str, snapshot_root: str | None, as_of: dt.date, report: dict) -> None:
+    """Merge a checked batch, publish views, write the snapshot and count; fills ``report``."""
+    table_path = f"{out_dir}/market_data"
+    sinks.write_merged(stored, batch, now, table_path)
+    report["table_path"] = table_path
+    try:
+        report["views"] = views.publish_views(spark, sinks.read_market_table(spark, table_path), as_of)
+    except Exception as exc:  # the load stands without its views
+        log.warning("views not published: %s", exc)
+    report["snapshot_path"] = _try_snapshot(batch, f"{out_dir}/snapshots" if snapshot_root == "default" else snapshot_root, now)
+    # Per-symbol counts grow with the symbols, so they are written as a table; the stage totals
+    # are observed while writing it.
+    counts_path = f"{out_dir}/stage_counts"
+    totals = Observation("stage_totals")
+    stages = ("extracted", "transformed", "loaded")
+    sums = [F.sum(F.when(F.col("stage") == s, F.col("records")).otherwise(0)).alias(s) for s in stages]
+    stage_count_rows(scanned).observe(totals, *sums).write.mode("overwrite").parquet(counts_path)
+    report["stage_counts_path"] = counts_path
+    report["stage_totals"] = {k: int(v or 0) for k, v in totals.get.items()}
+
+
+def _try_snapshot(batch: DataFrame, snapshot_root: str | None, now: dt.datetime) -> str | None:
+    """Write the snapshot; None when no root is configured or the write failed, which is logged."""
+    try:
+        return sinks.write_snapshot(batch, snapshot_root, now)
+    except Exception as exc:
+        log.warning("snapshot failed: %s", exc)
+        return None

@@ -125,14 +125,18 @@ class SnapshotStore:
         return self.spark.createDataFrame(out, schema)
 
     def expire(self, keep: int = C.SNAPSHOTS_KEPT) -> list[str]:
-        """Remove snapshots beyond the newest ``keep`` that this store wrote in this run.
+        """The snapshots under the root beyond the newest ``keep``, from this and earlier runs.
 
-        Snapshots written by earlier runs are reported (returned) but left in place.
+        Those that this store wrote itself are removed, manifest first, so that a half-removed
+        snapshot is never restored.  Older ones are left for the owner of the backup root to remove.
         """
-        stamps = sorted({p.rsplit("=", 1)[1] for p in self._written}, reverse=True)
+        fs, root = _fs(self.spark, self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        stamps = sorted((n.split("=", 1)[1] for n in names if n.startswith("snapshot=")), reverse=True)
         expired = [self.snapshot_dir(s) for s in stamps[keep:]]
-        for path in expired:
-            fs, p = _fs(self.spark, path)
-            fs.delete(p, True)
-            self._written.discard(path)
+        for stamp, path in zip(stamps[keep:], expired, strict=True):
+            if path in self._written:
+                for part in (f"{self.root}/manifest/snapshot={stamp}", path):
+                    fs.delete(_fs(self.spark, part)[1], True)
+                self._written.discard(path)
         return expired

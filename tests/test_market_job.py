@@ -77,3 +77,22 @@ def test_run_warmed_from_stored_history(spark, data_root, workdir):
     snap = spark.read.parquet(report["snapshot_path"])
     exact = market.rerun_with_history(spark, root)
     assert sorted(map(tuple, snap.collect()), key=repr) == sorted(map(tuple, exact.collect()), key=repr)
+
+
+def test_failure_before_the_merge_leaves_one_audit_row(spark, data_root, workdir):
+    root = os.path.join(data_root, "sf0.001")
+    ext, stored = read_table(spark, root, "bar_extracts"), read_table(spark, root, "market_bars")
+    broken = ext.withColumn("close", F.raise_error(F.lit("unreadable bar")).cast("double"))
+    with pytest.raises(Exception, match="unreadable bar"):
+        market.run_market_job(spark, broken, stored, market.RUN_TIME, workdir)
+    assert not os.path.exists(f"{workdir}/market_data")
+    assert [r["status"] for r in _audit(spark, workdir)] == ["failed"]
+
+
+def test_snapshot_is_skipped_without_a_root_and_survives_a_failed_write(spark, data_root, workdir):
+    root = os.path.join(data_root, "sf0.001")
+    blocker = os.path.join(workdir, "not_a_folder")
+    with open(blocker, "w") as fh:
+        fh.write("x")
+    for snapshot_root in (None, f"{blocker}/snapshots"):
+        assert market.snapshot_batch(spark, root, snapshot_root=snapshot_root).count() == 0

@@ -131,3 +131,18 @@ def test_retention_deletes_only_expired(spark, data_root, workdir):
     assert len(stamps) == 7
     on_disk = {d.split("=", 1)[1] for d in os.listdir(workdir + "/cat") if d.startswith("snapshot_stamp=")}
     assert on_disk == stamps
+
+
+def test_expiry_lists_snapshots_of_earlier_runs_and_removes_its_own(spark, workdir):
+    table = {"t": spark.range(3)}
+    newest = SnapshotStore(spark, workdir + "/b")
+    for day in (1, 2):
+        SnapshotStore(spark, workdir + "/b").backup(table, dt.datetime(2025, 1, day))
+    for day in (3, 4):
+        newest.backup(table, dt.datetime(2025, 1, day))
+    expired = [p.rsplit("=", 1)[1][:8] for p in newest.expire(keep=1)]
+    assert expired == ["20250103", "20250102", "20250101"]
+    left = sorted(d.split("=", 1)[1][:8] for d in os.listdir(workdir + "/b") if d.startswith("snapshot="))
+    assert left == ["20250101", "20250102", "20250104"]
+    with pytest.raises(BackupError):
+        newest.verify("20250103_000000")
