@@ -17,10 +17,8 @@ from tokenizers import Tokenizer
 
 from barlake.llm.textblocks import text_blocks
 
-#: Text bytes encoded at once.
-ENCODED_BYTES = 4 << 20
 #: Distinct pieces that a Python worker remembers; the memory starts afresh beyond it.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 #: Marks the cuts; a text that holds it is encoded whole.
 _CUT = "\x1f"
 #: White space whose split depends on what follows, as an RE2 pattern.
@@ -34,7 +32,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python worker, kept from task to task."""
+    """The encoder of this Python worker, kept from task to task.
+
+    Spark runs one task per core, so the tokenizer gets no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
 
 
@@ -42,7 +44,7 @@ def encoded_blocks(
     batches: Iterable[pa.RecordBatch], column: str, path: str, end_id: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Encode a text column without nulls: yields (rows, ids, offsets), each document closed by ``end_id``."""
-    for rows, _, _ in text_blocks(batches, column, ENCODED_BYTES):
+    for rows, _, _ in text_blocks(batches, column):
         ids, counts = word_encoder(path).encode(rows.column(column))
         ends = np.cumsum(counts)
         yield rows, np.insert(ids, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
