@@ -4,11 +4,16 @@ A *window* is a fixed number of consecutive units (bytes or words) of one docume
 has an *anchor*: the short run of units in it with the smallest hash.  Equal windows have equal
 anchors, so only passages around an anchor that occurs at least twice can repeat.  Consecutive
 windows with one anchor form a *fragment*, the piece of text that the operators compare.
+
+An anchor in a common line can have any number of distinct fragments.  Such a crowded anchor gives
+way to longer ones: its windows are dealt out by their distance to it, and the text that all windows
+of one range of distances share is their new anchor.  Equal windows have equal distances, so they
+still meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +26,21 @@ from barlake.session import new_work_dir
 #: Turns the bytes and offsets of a block into one value per unit and the units' offsets.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+#: Windows that may share an anchor in place of a crowded one, step by step.
+NARROWER = (16,)
+
 FRAGMENT_SCHEMA = "anchor long, digest long, key_a long, key_b long, first int, windows int"
 _ARROW = pa.schema(
     [(n, pa.int64()) for n in ("anchor", "digest", "key_a", "key_b")] + [(n, pa.int32()) for n in ("first", "windows")]
 )
 
 
-def fragments(docs: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
+def fragments(docs: DataFrame, units: Units, window: int, gram: int, crowded: Sequence[np.ndarray] = ()) -> DataFrame:
     """One row for each fragment of each document: its anchor, a digest of its whole content, the
-    text it stands in, its first window and its number of windows."""
+    text it stands in, its first window and its number of windows.
+
+    With ``crowded``, the crowded anchors of each step so far, only the fragments of the next step.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches, "text"):
@@ -47,10 +58,24 @@ def fragments(docs: DataFrame, units: Units, window: int, gram: int) -> DataFram
             fresh = np.flatnonzero((anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])) + 1
             heads = np.concatenate([[0], fresh])
             tails = np.concatenate([fresh, [len(starts)]]) - 1
-            first, last, owner = starts[heads], starts[tails], doc[heads]
+            first, last, owner, at = starts[heads], starts[tails], doc[heads], anchors[heads]
+            names = grams[at]
+            for crowd, width in zip(crowded, NARROWER, strict=False):
+                full = np.isin(names, crowd)
+                first, last, owner, at = first[full], last[full], owner[full], at[full]
+                far = (at - first) // width
+                parts = far - (at - last) // width + 1
+                part = np.repeat(np.arange(len(parts)), parts)
+                near = far[part] - (np.arange(len(part)) - np.repeat(np.cumsum(parts) - parts, parts))
+                owner, at = owner[part], at[part]
+                shared = at - width * near  # where the last window of this range of distances starts
+                first, last = np.maximum(first[part], shared - width + 1), np.minimum(last[part], shared)
+                names = hashes.of(shared, shared - width + 1 + window)
+            if not len(first):
+                continue
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(grams[anchors[heads]].view(np.int64)),
+                    pa.array(names.view(np.int64)),
                     pa.array(hashes.of(first, last + window).view(np.int64)),
                     rows.column("key_a").take(pa.array(owner)),
                     rows.column("key_b").take(pa.array(owner)),
@@ -64,16 +89,35 @@ def fragments(docs: DataFrame, units: Units, window: int, gram: int) -> DataFram
     return texts.mapInArrow(cut, FRAGMENT_SCHEMA)
 
 
-def repeated_fragments(docs: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
+def repeated_fragments(docs: DataFrame, units: Units, window: int, gram: int, crowd: int | None = None) -> DataFrame:
     """The fragments around anchors that occur at least twice, written under ``spark.checkpoint.dir``.
 
-    Most text is unique and ends here; later steps read this table instead of all texts.
+    Most text is unique and ends here; later steps read this table instead of all texts.  With
+    ``crowd``, anchors with more distinct fragments than that give way to longer ones.  The names of crowded anchors pass
+    through the driver; there is at most one for every ``crowd`` fragments.
     """
-    found = fragments(docs, units, window, gram)
-    busy = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    path = f"{new_work_dir(docs.sparkSession, 'repeats')}/fragments"
-    found.join(busy, "anchor").write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema(FRAGMENT_SCHEMA).parquet(path)
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "repeats")
+    crowded: list[np.ndarray] = []
+    settled = None
+    while True:
+        found = fragments(docs, units, window, gram, crowded)
+        busy = found.groupBy("anchor").count().where("count > 1")
+        if crowd is None:
+            busy = busy.select("anchor")
+        path = f"{folder}/fragments_{len(crowded)}"
+        found.join(busy, "anchor").write.option("compression", "zstd").parquet(path)
+        placed = spark.read.schema(FRAGMENT_SCHEMA).parquet(path)
+        full = None
+        if crowd is not None and len(crowded) < len(NARROWER):
+            often = spark.read.schema("anchor long, digest long, count long").parquet(path).where(F.col("count") > crowd)
+            full = often.groupBy("anchor").agg(F.count_distinct("digest").alias("n")).where(F.col("n") > crowd).select("anchor").toArrow()
+        if full:
+            placed = placed.join(F.broadcast(spark.createDataFrame(full)), "anchor", "left_anti")
+        settled = placed if settled is None else settled.unionByName(placed)
+        if not full:
+            return settled
+        crowded.append(full["anchor"].to_numpy().view(np.uint64))
 
 
 def distinct_fragments(placed: DataFrame) -> DataFrame:

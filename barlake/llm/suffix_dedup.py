@@ -10,7 +10,6 @@ here is a block of 40 bytes, so five passes settle 200 bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +29,8 @@ SYMBOL = 40
 #: Bytes of fragments merged at once, and bytes in one shard.
 MERGE_BYTES = 1 << 20
 SHARD_BYTES = 256 << 10
-#: Distinct fragments around one anchor from which they are dealt out by more of their content.
+#: Most distinct fragments around one anchor, which are merged in one task.
 CROWD = 4000
-#: Windows that stay together when a crowded anchor is dealt out.
-CROWD_WINDOWS = 8
 #: Bytes of fragments sent on at once.
 SENT_BYTES = 4 << 20
 
@@ -151,39 +148,31 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen.add(key)
             data = text.as_py().encode()
             for w in wanted.as_py():
-                step = CROWD_WINDOWS if w["rivals"] > CROWD else w["windows"]
-                for low in range(0, w["windows"], step):
-                    count = min(step, w["windows"] - low)
-                    first = w["first"] + low
-                    piece = data[first : first + count - 1 + WINDOW]
-                    group = w["anchor"]
-                    if w["rivals"] > CROWD:
-                        core = hashlib.blake2b(piece[count - 1 : WINDOW], digest_size=8, key=b"%d" % low).digest()
-                        group = int.from_bytes(core, "little", signed=True)
-                    out.append((group, w["anchor"], w["digest"], low, w["copies"], piece))
-                    size += len(piece)
-                    if size >= SENT_BYTES:
-                        yield _pieces(out)
-                        out, size = [], 0
+                piece = data[w["first"] : w["first"] + w["windows"] - 1 + WINDOW]
+                out.append((w["anchor"], w["digest"], w["copies"], piece))
+                size += len(piece)
+                if size >= SENT_BYTES:
+                    yield _pieces(out)
+                    out, size = [], 0
     if out:
         yield _pieces(out)
 
 
 def _pieces(rows: list[tuple]) -> pa.RecordBatch:
-    names = ["part", "anchor", "digest", "low", "copies", "piece"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    names = ["anchor", "digest", "copies", "piece"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the fragments of whole groups, about ``MERGE_BYTES`` at a time."""
+    """Merge all fragments of an anchor together, about ``MERGE_BYTES`` at a time."""
 
     def settle(table: pa.Table) -> pa.RecordBatch:
         masks = repeated_windows(table["piece"].to_pylist(), table["copies"].to_numpy())
         runs = []
-        for low, mask in zip(table["low"].to_pylist(), masks, strict=True):
+        for mask in masks:
             edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.view(np.int8), [0]])))
-            runs.append([{"low": low + int(a), "high": low + int(b) - 1} for a, b in zip(edges[::2], edges[1::2], strict=True)])
+            runs.append([{"low": int(a), "high": int(b) - 1} for a, b in zip(edges[::2], edges[1::2], strict=True)])
         return pa.RecordBatch.from_arrays(
             [table["anchor"].combine_chunks(), table["digest"].combine_chunks(), pa.array(runs, _RUNS)],
             ["anchor", "digest", "runs"],
@@ -198,8 +187,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size += batch.column("piece").nbytes
         if size >= MERGE_BYTES:
             table = pa.Table.from_batches(held)
-            part = table["part"].to_numpy()
-            cut = int(np.searchsorted(part, part[-1]))  # the last group may go on in the next batch
+            anchor = table["anchor"].to_numpy()
+            cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
             if cut:
                 yield settle(table.slice(0, cut).combine_chunks())
                 held = table.slice(cut).to_batches()
@@ -249,17 +238,20 @@ def remove_repeated_bytes(docs: DataFrame, as_text: bool = False) -> DataFrame:
     and kept is a string.  The result columns replace columns of the same names.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_spans")
-    placed = repeats.repeated_fragments(docs, _bytes, WINDOW, GRAM)
-    cut = repeats.with_samples(docs, repeats.distinct_fragments(placed)).mapInArrow(
-        _sampled, "part long, anchor long, digest long, low int, copies long, piece binary"
+    placed = repeats.repeated_fragments(docs, _bytes, WINDOW, GRAM, CROWD)
+    distinct = repeats.distinct_fragments(placed)
+    whole = F.expr("array(struct(0 as low, windows - 1 as high))")
+    alone = distinct.where("rivals = 1").select("anchor", "digest", whole.alias("runs"))
+    cut = repeats.with_samples(docs, distinct.where("rivals > 1")).mapInArrow(
+        _sampled, "anchor long, digest long, copies long, piece binary"
     )
     merged = (
-        cut.repartition("part")
-        .sortWithinPartitions("part")
+        cut.repartition("anchor")
+        .sortWithinPartitions("anchor")
         .mapInArrow(_merged, "anchor long, digest long, runs array<struct<low:int,high:int>>")
         .where(F.size("runs") > 0)
     )
-    marked = repeats.with_spans(docs, repeats.repeated_spans(placed, merged))
+    marked = repeats.with_spans(docs, repeats.repeated_spans(placed, alone.unionByName(merged)))
     schema = marked.drop("_spans").schema
     for name in ("n_bytes", "n_removed", "n_spans"):
         schema = schema.add(name, "long")

@@ -1,5 +1,6 @@
 """Repeated bytes, repeated passages and similar documents against brute force."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -23,18 +24,39 @@ def _brute(texts, size):
     return [_keep(t, size, seen) for t in texts]
 
 
-def test_repeated_bytes(spark):
-    rows = made_up_rows()
+def _check_repeated_bytes(spark, rows):
     texts = [(r[1] or "").encode() for r in rows]
     expected = []
     for row, data, gone in zip(rows, texts, _brute(texts, 200), strict=True):
         spans = sum(g and (i == 0 or not gone[i - 1]) for i, g in enumerate(gone))
         expected.append((row[0], len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone, strict=True) if not g)))
-    found = remove_repeated_bytes(documents(spark)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    found = remove_repeated_bytes(documents(spark, rows)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
     assert sorted(map(str, ((*r[:4], bytes(r[4])) for r in found))) == sorted(map(str, expected))
     assert any(e[2] for e in expected)
 
 
+def test_repeated_bytes(spark):
+    _check_repeated_bytes(spark, made_up_rows())
+
+
+def test_repeated_bytes_around_a_common_line(spark, monkeypatch):
+    """A line in all documents, in longer passages that two documents share at different places, and
+    one passage that many documents share before they differ."""
+    monkeypatch.setattr("barlake.llm.suffix_dedup.CROWD", 1)
+    draw = random.Random(5)
+
+    def text(n):
+        return "".join(draw.choices("abcdefgh ", k=n))
+
+    line, common = text(120), text(260)
+    texts = []
+    for _ in range(40):
+        passage = text(draw.randint(30, 90)) + line + text(draw.randint(30, 90))
+        texts += [text(draw.randint(0, 150)) + passage + text(150) for _ in range(2)]
+    texts += [text(50) + common + text(150) for _ in range(20)]
+    _check_repeated_bytes(spark, [*made_up_rows(), *((1000 + i, t, "en", "made up", len(t)) for i, t in enumerate(texts))])
+
+
 def test_texts_stay_valid_and_clashing_columns_are_replaced(spark):
     docs = documents(spark).withColumnRenamed("source", "kept").withColumnRenamed("lang", "windows")
     found = remove_repeated_bytes(docs, as_text=True)
