@@ -8,7 +8,7 @@ windows with one anchor form a *fragment*, the piece of text that the operators
 An anchor in a common line can have any number of distinct fragments.  Such a crowded anchor gives
 way to longer ones: its windows are dealt out by their distance to it, and the text that all windows
 of one range of distances share is their new anchor.  Equal windows have equal distances, so they
-still meet.
+still meet.  The last anchors are whole windows, which have one fragment each.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from barlake.session import new_work_dir
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 #: Windows that may share an anchor in place of a crowded one, step by step.
-NARROWER = (16,)
+NARROWER = (16, 1)
 
 FRAGMENT_SCHEMA = "anchor long, digest long, key_a long, key_b long, first int, windows int"
 _ARROW = pa.schema(
@@ -73,10 +73,12 @@ def fragments(docs: DataFrame, units: Units, window: int, gram: int, crowded: Se
                 names = hashes.of(shared, shared - width + 1 + window)
             if not len(first):
                 continue
+            # a whole window as anchor needs a digest that is independent of it
+            digests = RangeHashes(values, 1) if crowded else hashes
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(names.view(np.int64)),
-                    pa.array(hashes.of(first, last + window).view(np.int64)),
+                    pa.array(digests.of(first, last + window).view(np.int64)),
                     rows.column("key_a").take(pa.array(owner)),
                     rows.column("key_b").take(pa.array(owner)),
                     pa.array((first - bounds[owner]).astype(np.int32)),
@@ -93,7 +95,7 @@ def repeated_fragments(docs: DataFrame, units: Units, window: int, gram: int, cr
     """The fragments around anchors that occur at least twice, written under ``spark.checkpoint.dir``.
 
     Most text is unique and ends here; later steps read this table instead of all texts.  With
-    ``crowd``, anchors with more distinct fragments than that give way to longer ones.  The names of crowded anchors pass
+    ``crowd``, no anchor has more distinct fragments than that.  The names of crowded anchors pass
     through the driver; there is at most one for every ``crowd`` fragments.
     """
     spark = docs.sparkSession

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from corpus import documents, made_up_rows
 
+from barlake.llm import repeats, suffix_dedup
 from barlake.llm.ngram_join import group_similar, keep_one_of_each_group
 from barlake.llm.substring_dedup import remove_repeated_words
 from barlake.llm.suffix_dedup import remove_repeated_bytes, repeated_windows
@@ -57,6 +58,15 @@ def test_repeated_bytes_around_a_common_line(spark, monkeypatch):
     _check_repeated_bytes(spark, [*made_up_rows(), *((1000 + i, t, "en", "made up", len(t)) for i, t in enumerate(texts))])
 
 
+def test_no_anchor_stays_crowded(spark):
+    draw = random.Random(6)
+    common = "".join(draw.choices("abcdefgh ", k=260))
+    texts = ["".join(draw.choices("abcdefgh ", k=50)) + common + "".join(draw.choices("abcdefgh ", k=150)) for _ in range(20)]
+    docs = documents(spark, [(i, t, "en", "made up", len(t)) for i, t in enumerate(texts)])
+    placed = repeats.repeated_fragments(docs, suffix_dedup._bytes, 200, 64, 3)
+    assert repeats.distinct_fragments(placed).agg({"rivals": "max"}).first()[0] <= 3
+
+
 def test_texts_stay_valid_and_clashing_columns_are_replaced(spark):
     docs = documents(spark).withColumnRenamed("source", "kept").withColumnRenamed("lang", "windows")
     found = remove_repeated_bytes(docs, as_text=True)
