@@ -1,27 +1,25 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Every page is read as nested containers.  The occurrences of a container over all pages of its host
-form a vector; containers with equal vectors belong to one class and were written by the same
-template.  Classes that occur once on every page nest into the template, and the slot of the
-template that holds the text is the article.  Spark adds up fingerprints of the vectors, so no host's pages ever
-meet in one task.
+Every page is read as nested containers.  A container that holds text is a slot of the host's
+template.  The pages on which a slot or a text in it occurs form a vector; a text whose vector equals
+that of its slot stands on every page and was written by the template.  All other text is the
+article, whichever slots it fills.  Spark adds up fingerprints of the vectors, so a template is found
+without gathering the pages of its host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.url_rules import url_host
 
-#: Share of its parent's text that a slot must hold to be the article in its stead.
-MAIN_SHARE = 0.9
 #: Fewest pages that show that a text is part of the template.
 TEMPLATE_PAGES = 5
 
@@ -118,106 +116,78 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
-def _under(path: str, slot: str) -> bool:
-    return path == slot or path.startswith(f"{slot}/")
-
-
-def _semantic_slot(blocks: list[tuple[str, str]]) -> str | None:
-    """The outermost article or main element with text, if the page names one."""
-    for path, _ in blocks:
-        steps = path.split("/")
-        for i, step in enumerate(steps):
-            if step.split(".")[0] in MAIN_TAGS:
-                return "/".join(steps[: i + 1])
-    return None
+def _token(path: str, text: str = "") -> int:
+    """Name of a text in a slot, or of the slot itself."""
+    return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode(), digest_size=8).digest(), "little", signed=True)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Containers, and on pages that name no article also texts: how often and with how much text they occur."""
-    names = ["host", "page", "path", "text", "times", "chars"]
-    kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+    """The slots of each page and the texts in them, each once."""
+    names = ["host", "page", "slot", "text"]
     for batch in batches:
         out = []
         for host, key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
-            blocks = page_blocks(page)
-            named = _semantic_slot(blocks)
-            times: Counter[tuple[str, str]] = Counter()
-            chars: Counter[tuple[str, str]] = Counter()
-            for path, text in blocks:
-                if named is None:
-                    steps = path.split("/")
-                    for i in range(1, len(steps) + 1):
-                        chars["/".join(steps[:i]), ""] += len(text)
-                    times[path, text] += 1
-                elif _under(path, named):
-                    chars[named, ""] += len(text)
-            out += [(host, key, *token, times.get(token, 1), chars[token]) for token in {**chars, **times}]
+            found = {(_token(path), _token(path, text)) for path, text in page_blocks(page)}
+            out += [(host, key, slot, text) for slot, text in found | {(slot, slot) for slot, _ in found}]
         columns = list(zip(*out, strict=True)) or [[]] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
-def template_slots(tokens: DataFrame) -> DataFrame:
-    """The article slot and the constant texts of each host's template: (host, slot, constant).
+def template_texts(tokens: DataFrame) -> DataFrame:
+    """The texts of each host's template: (host, constant).
 
-    The exclusive or of the pages' keys stands for the occurrence vector of a token that occurs once
-    a page.  The class on most pages is the template; its innermost container with nearly all text is
-    the slot.
+    The number of pages and the exclusive or of their keys stand for an occurrence vector.
     """
-    classes = (
-        tokens.groupBy("host", "path", "text")
-        .agg(F.count("*").alias("pages"), F.bit_xor("page").alias("vector"), F.max("times").alias("times"), F.sum("chars").alias("chars"))
-        .where((F.col("times") == 1) & ((F.col("text") == "") | (F.col("pages") >= TEMPLATE_PAGES)))
-    )
-    nested = (
-        classes.groupBy("host", "pages", "vector")
-        .agg(
-            F.max("chars").alias("most"),
-            F.collect_list(F.when(F.col("text") == "", F.struct("path", "chars"))).alias("containers"),
-            F.collect_list(F.when(F.col("text") != "", F.concat_ws("\n", "path", "text"))).alias("constant"),
-        )
-        .groupBy("host")
-        .agg(F.max(F.struct("pages", "vector", "most", "containers", "constant")).alias("root"))
-        .select("host", "root.*")
-    )
-    full = F.filter("containers", lambda c: c["chars"] >= MAIN_SHARE * F.col("most"))
-    inner = F.array_max(F.transform(full, lambda c: F.struct(F.length(c["path"]).alias("depth"), c["path"].alias("path"))))
-    return nested.select("host", inner["path"].alias("slot"), "constant")
+    vector = F.struct(F.count("*").alias("pages"), F.bit_xor("page").alias("keys")).alias("vector")
+    common = tokens.groupBy("host", "slot", "text").agg(vector).where(F.col("vector.pages") >= TEMPLATE_PAGES)
+    classes = common.groupBy("host", "slot", "vector").agg(F.collect_list("text").alias("texts"))
+    fixed = classes.where(F.array_contains("texts", F.col("slot"))).select("host", "slot", F.explode("texts").alias("text"))
+    return fixed.where("text != slot").groupBy("host").agg(F.collect_list("text").alias("constant"))
+
 
+def article_text(page: str, constant: list[int] | None) -> str:
+    """The text of a page less the template's texts.
 
-def article_text(page: str, slot: str | None, constant: list[str] | None) -> str:
-    """The article of a page: its own article element, else the template's slot less the template's texts."""
+    Where these are most of the text of the page's article and main elements, or all text of a page,
+    the pages are copies of one article, and it stays.
+    """
     blocks = page_blocks(page)
-    named = _semantic_slot(blocks)
-    if named is not None:
-        return "\n".join(text for path, text in blocks if _under(path, named))
-    if slot and any(_under(path, slot) for path, _ in blocks):
-        blocks = [b for b in blocks if _under(b[0], slot)]
     drop = set(constant or ())
-    return "\n".join(text for path, text in blocks if f"{path}\n{text}" not in drop)
+    if drop:
+        fixed = [_token(path, text) in drop for path, text in blocks]
+        named = [any(step.split(".")[0] in MAIN_TAGS for step in path.split("/")) for path, _ in blocks]
+        sizes = [0, 0]
+        for (_, text), out, inside in zip(blocks, fixed, named, strict=True):
+            sizes[out] += len(text) * inside
+        if sizes[1] > sizes[0]:
+            fixed = [out and not inside for out, inside in zip(fixed, named, strict=True)]
+        if not all(fixed):
+            blocks = [b for b, out in zip(blocks, fixed, strict=True) if not out]
+    return "\n".join(text for _, text in blocks)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add text, the article of each page, and n_chars, its code points, to ``pages`` (url, html).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, markup and reader comments
-    are left out; blocks stand in page order, one per line.  A null or empty page has an empty text; a
+    are left out, as are texts that the template repeats on all pages of a host; blocks stand in page order, one per line.  A null or empty page has an empty text; a
     page without a host belongs to the host "".  Repeated rows each get their text.  The result
     columns replace columns of the same names.
     """
-    pages = pages.drop("text", "n_chars", "_host", "_name", "_slot", "_constant")
+    pages = pages.drop("text", "n_chars", "_host", "_name", "_constant")
     page = F.coalesce("html", F.lit(""))
-    hosted = pages.withColumn("_host", F.coalesce(url_host(F.col("url")), F.lit("")))
+    hosted = pages.withColumn("_host", F.xxhash64(F.coalesce(url_host(F.col("url")), F.lit(""))))
     tokens = hosted.select(F.col("_host").alias("host"), F.xxhash64("url", page).alias("page"), page.alias("html")).mapInArrow(
-        _tokens, "host string, page long, path string, text string, times long, chars long"
+        _tokens, "host long, page long, slot long, text long"
     )
-    templates = template_slots(tokens).toDF("_name", "_slot", "_constant")
+    templates = template_texts(tokens).toDF("_name", "_constant")
     joined = hosted.join(templates, F.col("_host") == F.col("_name"), "left").drop("_host", "_name")
     names = pages.columns
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "_slot", "_constant")), strict=True)
-            texts = [article_text(h or "", slot, constant) for h, slot, constant in rows]
+            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "_constant")), strict=True)
+            texts = [article_text(h or "", constant) for h, constant in rows]
             lengths = pa.array([len(t) for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in names), pa.array(texts, pa.string()), lengths], [*names, "text", "n_chars"]

@@ -80,6 +80,23 @@ def test_page_text(spark):
     assert found[12] == "Body 2\nof text long long"
 
 
+def test_page_text_follows_the_template(spark):
+    """Teasers in article elements, a lead beside the body, and template text inside articles."""
+    teaser = "<body><article>Teaser {0}</article><div class=story><p>Story {0}</p><p>goes on</p></div>"
+    lead = "<body><div class=lead>Lead {0}</div><div class=text>Body {1}</div>"
+    inside = "<body><article><p>Long news item {0}</p><div class=box>Read on</div></article>"
+    copied = "<body><article><p>One story under many addresses</p><p>No {0}</p></article>"
+    rows = []
+    for i in range(8):
+        long = f"{i} " + "word " * (2000 if i == 0 else 1)
+        rows += [(f"http://{n}/{i}", p.format(i, long)) for n, p in (("a", teaser), ("b", lead), ("c", inside), ("d", copied))]
+    found = {r.url: r.text for r in extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found["http://a/3"] == "Teaser 3\nStory 3"
+    assert found["http://b/3"] == "Lead 3\nBody 3 word"
+    assert found["http://c/3"] == "Long news item 3"
+    assert found["http://d/3"] == "One story under many addresses\nNo 3"
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
     expected = {
