@@ -22,7 +22,7 @@ from barlake.llm.textblocks import RangeHashes, mixed, text_blocks, text_keys, w
 from barlake.session import new_work_dir
 
 #: Masks of the seeds: 1 compares the word, 0 ignores it.
-MASKS = ["111111", "1110111", "11011011", "1011011001"]
+MASKS = ["111111", "1110111", "11011011", "1011011001", "11110100001"]
 #: Agreeing words that make an overlap count, or ``AGREEMENT`` of all words of a shorter item.
 MIN_WORDS = 12
 #: Smallest share of agreeing words in an overlap.

@@ -1,6 +1,7 @@
 """Decontamination, quality, page text, URL rules, packing and token files on small made-up rows."""
 
 import zlib
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barlake.llm import quality_rules
-from barlake.llm.decontamination import benchmark_overlaps, drop_contaminated
+from barlake.llm.decontamination import _seeds, benchmark_overlaps, drop_contaminated
 from barlake.llm.main_text import extract_main_text
 from barlake.llm.packing import pack_documents, piece_lengths
 from barlake.llm.quality_model import fit_quality_model, score_quality
@@ -32,6 +33,15 @@ def test_passages_are_found_after_substitutions(spark):
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_seeds_find_all_items_of_15_words_with_3_replaced():
+    item = np.arange(15, dtype=np.uint64)
+    seeds = set(np.concatenate([s for _, s in _seeds(item, np.array([0, 15]))]).tolist())
+    for places in combinations(range(15), 3):
+        changed = item.copy()
+        changed[list(places)] += np.uint64(100)
+        assert any(seeds & set(found.tolist()) for _, found in _seeds(changed, np.array([0, 15]))), places
+
+
 def _labelled(spark):
     good = [(i, f"{r[1]} and more of it.", "en", "", 0) for i, r in enumerate(made_up_rows(2, 120)[:120])]
     bad = [(1000 + i, " ".join(f"{w}%%%" for w in r[1].split()), "en", "", 0) for i, r in enumerate(good)]
