@@ -108,20 +108,26 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return total
 
 
-def _overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int, int] | None:
-    """The best agreeing stretch where item word i stands at document word i + shift: its start in
-    both, its words and how many agree."""
+def _overlaps(doc: np.ndarray, item: np.ndarray, shift: int) -> Iterator[tuple[int, int, int, int]]:
+    """The agreeing stretches where item word i stands at document word i + shift: their start in
+    both, their words and how many agree."""
     low, high = max(0, -shift), min(len(item), len(doc) - shift)
     same = item[low:high] == doc[low + shift : high + shift]
+    least = min(MIN_WORDS, AGREEMENT * len(item))
     # a word that differs costs as much as the agreeing words that ``AGREEMENT`` asks for beside it
     total = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - AGREEMENT, -AGREEMENT))])
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain))
-    start = int(np.argmin(total[: end + 1]))
-    agree = int(same[start:end].sum())
-    if agree < min(MIN_WORDS, AGREEMENT * len(item)):
-        return None
-    return low + start + shift, low + start, end - start, agree
+    parts = [(0, len(same))]
+    while parts:
+        head, tail = parts.pop()
+        if same[head:tail].sum() < least:
+            continue
+        gain = total[head : tail + 1] - np.minimum.accumulate(total[head : tail + 1])
+        end = head + int(np.argmax(gain))
+        start = head + int(np.argmin(total[head : end + 1]))
+        agree = int(same[start:end].sum())
+        if agree >= least:
+            yield low + start + shift, low + start, end - start, agree
+        parts += [(head, start), (end, tail)]  # the best stretch parts the rest
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,10 +136,9 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, found = [], []
         columns = (batch.column(c).to_pylist() for c in ("words", "item_words", "shift", "first"))
         for i, (words, item, shift, first) in enumerate(zip(*columns, strict=True)):
-            best = _overlap(np.frombuffer(words, np.uint64), np.frombuffer(item, np.uint64), shift)
-            if best:
+            for at, *rest in _overlaps(np.frombuffer(words, np.uint64), np.frombuffer(item, np.uint64), shift):
                 rows.append(i)
-                found.append((best[0] + first, *best[1:]))
+                found.append((at + first, *rest))
         values = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)] or [pa.array([], pa.int64())] * 4
         kept = batch.select(["doc_id", "key_a", "key_b", "item_id"]).take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_arrays([*kept.columns, *values], [*kept.schema.names, *names])

@@ -33,6 +33,14 @@ def test_passages_are_found_after_substitutions(spark):
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copied_part_of_an_item_is_reported(spark):
+    item = [f"item{i}" for i in range(59)]
+    text = " ".join(["start", *item[:15], *(f"other{i}" for i in range(29)), *item[-15:]])
+    docs = documents(spark, [(1, text, "en", "made up", len(text))])
+    found = benchmark_overlaps(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_at, r.item_at, r.n_words, r.n_agree) for r in found) == [(1, 0, 15, 15), (45, 44, 15, 15)]
+
+
 def test_seeds_find_all_items_of_15_words_with_3_replaced():
     item = np.arange(15, dtype=np.uint64)
     seeds = set(np.concatenate([s for _, s in _seeds(item, np.array([0, 15]))]).tolist())
