@@ -113,6 +113,8 @@ def _search(
     both = part.unionByName(asked.select(every_chunk, "vec_id", "label", "embedding", "bounds"))
     dealt = both.repartitionById(chunks, F.col("chunk")).sortWithinPartitions("chunk", F.col("bounds").isNotNull())
 
+    tile = TILE_ROWS
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         chunk = None
@@ -125,7 +127,7 @@ def _search(
                         held, chunk = [], None
                     held.append((ids, labels, vectors))
                 elif held:
-                    chunk = chunk or _Chunk(held)
+                    chunk = chunk or _Chunk(held, tile)
                     bounds = _bounds(piece.column("bounds"))
                     yield from chunk.best(ids, labels, vectors, bounds, count, same_label)
 
@@ -164,7 +166,8 @@ def _bounds(lists: pa.Array) -> np.ndarray:
 class _Chunk:
     """The rows of one task, searched by batches of anchors."""
 
-    def __init__(self, held: list[tuple[np.ndarray, ...]]):
+    def __init__(self, held: list[tuple[np.ndarray, ...]], tile: int):
+        self.tile = tile
         ids, labels, vectors = (np.concatenate(part) for part in zip(*held, strict=True))
         order = np.argsort(ids, kind="stable")
         repeated = np.flatnonzero(np.diff(ids[order]) == 0)
@@ -191,7 +194,7 @@ class _Chunk:
             theirs = self.ids[rows], self.labels[rows], self.vectors[rows]
             for start in range(0, len(mine), TILE_ANCHORS):
                 at = mine[start : start + TILE_ANCHORS]
-                yield _best_rows(ids[at], labels[at], vectors[at], bounds[at], theirs, count, same)
+                yield _best_rows(ids[at], labels[at], vectors[at], bounds[at], theirs, self.tile, count, same)
 
 
 def _best_rows(
@@ -200,6 +203,7 @@ def _best_rows(
     vectors: np.ndarray,
     bounds: np.ndarray,
     rows: tuple[np.ndarray, ...],
+    size: int,
     count: int,
     same: bool,
 ) -> pa.RecordBatch:
@@ -207,8 +211,8 @@ def _best_rows(
     slots = bounds.shape[1] - 1
     scores = np.full((len(ids), slots, count), _NEVER)
     found = np.zeros((len(ids), slots, count), np.int64)
-    for start in range(0, len(rows[0]), TILE_ROWS):
-        row_ids, row_labels, row_vectors = (part[start : start + TILE_ROWS] for part in rows)
+    for start in range(0, len(rows[0]), size):
+        row_ids, row_labels, row_vectors = (part[start : start + size] for part in rows)
         tile = (vectors @ row_vectors.T).astype(np.int64)
         tile[(ids[:, None] == row_ids) if same else (labels[:, None] == row_labels)] = _NEVER
         new_scores, places = _best_in_slots(tile, bounds, count)

@@ -38,8 +38,10 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     named = docs.drop("ids").withColumn("_text", F.coalesce("text", F.lit("")))
     schema = T.StructType([*named.drop("_text").schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
+    block = BLOCK_BYTES
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches, "_text", BLOCK_BYTES):
+        for rows, data, offsets in text_blocks(batches, "_text", block):
             ids, ends = piece_encoder(path).encode(rows.column("_text"), data, offsets)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
             columns = [c for name, c in zip(rows.schema.names, rows.columns, strict=True) if name != "_text"]

@@ -11,11 +11,13 @@ from barlake.llm import (
     main_text,
     ngram_join,
     packing,
+    piece_codec,
     quality_model,
     quality_rules,
     substring_dedup,
     suffix_dedup,
     token_files,
+    token_links,
     url_rules,
 )
 from barlake.llm.tokens import tokenizer_path
@@ -109,3 +111,23 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return ngram_join.group_similar(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def tokens_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return token_links.link_tokens(docs, *paths, digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def pieces_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text that they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    path = tokenizer_path("piece_bpe_32k.model")
+    decoded = piece_codec.decode_ids(piece_codec.encode_texts(docs, path).drop("text"), path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
