@@ -14,8 +14,9 @@ from barlake.operators import keys, merge, quality, views
 from barlake.operators.indicators import nan_columns_to_null
 from barlake.session import new_work_dir
 from barlake.sinks import tables as sinks
+from barlake.sinks.bar_table import BarTable
 from barlake.sources import bars as src
-from barlake.tables import read_table
+from barlake.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,11 @@ def _market(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "market_bars")
 
 
+def stored_bars(spark: SparkSession, root: str, out_dir: str) -> BarTable:
+    """The stored bar table below ``out_dir``, which starts from the one in the table folder."""
+    return BarTable(spark, f"{out_dir}/market_data", base=table_path(root, "market_bars"))
+
+
 def normalized_bars(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars with column names lower-cased and spaces turned into underscores."""
     return src.normalize_columns(_extracts(spark, root))
@@ -92,10 +98,10 @@ def new_bar_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_history(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME,
                    out_dir: str | None = None) -> DataFrame:
-    """Merge the full-history transform into the stored bar table and return the written table."""
-    batch = ind.history_indicators(_extracts(spark, root))
-    out_dir = out_dir or new_work_dir(spark, "market_data")
-    return sinks.upsert_bars_copy(spark, _market(spark, root), batch, now, out_dir)
+    """Merge the full-history transform into the stored bar table and return the table."""
+    table = stored_bars(spark, root, out_dir or new_work_dir(spark, "market_data"))
+    table.upsert(ind.history_indicators(_extracts(spark, root)), now)
+    return table.read()
 
 
 def stale_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -165,21 +171,23 @@ def snapshot_batch(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME,
 
 def market_batch_run(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME, period: str = "1mo",
                      out_dir: str | None = None) -> DataFrame:
-    """The market job end to end; returns the merged bar table as written.
+    """The market job end to end; returns the merged bar table, or no rows for an empty extract.
 
     scan -> transform -> key check -> merge into the stored table -> views -> snapshot -> audit.
     """
     out_dir = out_dir or new_work_dir(spark, "market_run")
-    result = run_market_job(spark, _extracts(spark, root), _market(spark, root), now, out_dir, period)
-    if result["table_path"] is None:
-        return spark.createDataFrame([], _market(spark, root).schema)
-    return sinks.read_market_table(spark, result["table_path"])
+    table = stored_bars(spark, root, out_dir)
+    report = run_market_job(spark, _extracts(spark, root), table, now, out_dir, period)
+    return table.read() if report["loaded"] else table.read().limit(0)
 
 
-def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame, now: dt.datetime,
+def run_market_job(spark: SparkSession, extracts: DataFrame, table: BarTable, now: dt.datetime,
                    out_dir: str, period: str = "1mo", symbols=None, snapshot_root: str | None = "default",
-                   as_of: dt.date | None = None, warm_from_stored: bool = False) -> dict:
-    """Run the market job; returns the written paths and the per-stage totals.
+                   namespace: str = "market", warm_from_stored: bool = False) -> dict:
+    """Run the market job on a stored bar table; returns the written paths and the per-stage totals.
+
+    Only the months of the batch are rewritten.  The views stand in the catalog schema ``namespace``:
+    they show the table as the latest run left it, over the 30 days before the day they are read.
 
     An empty extract stops before any write ('empty' audit row).  A NULL or repeated key fails
     the load before anything is written ('failed' audit row, then the error is raised).  A failed
@@ -191,13 +199,13 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
     run_id = str(uuid.uuid4())
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     audit_path = f"{out_dir}/etl_audit_log"
-    report: dict = {"run_id": run_id, "table_path": None, "snapshot_path": None, "views": []}
+    report: dict = {"run_id": run_id, "loaded": False, "snapshot_path": None, "views": []}
     held = []
     try:
         scanned = src.bars_scan(extracts, now, period, symbols).persist()
         held.append(scanned)
         if warm_from_stored:
-            batch = ind.with_stored_history(nan_columns_to_null(scanned), stored).persist()
+            batch = ind.with_stored_history(nan_columns_to_null(scanned), table.read()).persist()
         else:
             batch = ind.transform_bars(scanned).persist()
         held.append(batch)
@@ -209,7 +217,7 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
             status, loaded = "empty", 0
         else:
             status, loaded = "success", keys.check_batch_keys(batch)
-            _load_batch(spark, scanned, batch, stored, now, out_dir, snapshot_root, as_of or now.date(), report)
+            _load_batch(spark, scanned, batch, table, now, out_dir, snapshot_root, namespace, report)
     except Exception as exc:
         sinks.append_audit(spark, audit_path, run_id, started, "failed", 0, str(exc))
         raise
@@ -221,14 +229,15 @@ def run_market_job(spark: SparkSession, extracts: DataFrame, stored: DataFrame,
     return report
 
 
-def _load_batch(spark: SparkSession, scanned: DataFrame, batch: DataFrame, stored: DataFrame, now: dt.datetime,
-                out_dir: str, snapshot_root: str | None, as_of: dt.date, report: dict) -> None:
-    """Merge a checked batch, publish views, write the snapshot and count; fills ``report``."""
-    table_path = f"{out_dir}/market_data"
-    sinks.write_merged(stored, batch, now, table_path)
-    report["table_path"] = table_path
+def _load_batch(spark: SparkSession, scanned: DataFrame, batch: DataFrame, table: BarTable, now: dt.datetime,
+                out_dir: str, snapshot_root: str | None, namespace: str, report: dict) -> None:
+    """Merge a batch, publish views, write the snapshot and count; fills ``report``."""
+    table.upsert(batch, now)
+    report["loaded"] = True
     try:
-        report["views"] = views.publish_views(spark, sinks.read_market_table(spark, table_path), as_of)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+        table.publish(f"{namespace}.stored_bars")
+        report["views"] = views.publish_catalog_views(spark, namespace, "stored_bars")
     except Exception as exc:  # the load stands without its views
         log.warning("views not published: %s", exc)
     report["snapshot_path"] = _try_snapshot(batch, f"{out_dir}/snapshots" if snapshot_root == "default" else snapshot_root, now)

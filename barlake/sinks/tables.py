@@ -1,8 +1,7 @@
 """Path-based Parquet tables written by the jobs.
 
-The stored bar table is partitioned by ``bar_month`` and sorted by (symbol, date) inside each
-file, so a date predicate prunes partitions and a symbol predicate skips row groups.  Upserts
-rewrite only the months a batch touches (dynamic partition overwrite).
+Stored bars are partitioned by ``bar_month`` and sorted by (symbol, date) inside each file, so a date
+predicate prunes partitions and a symbol predicate skips row groups.
 """
 
 from __future__ import annotations
@@ -10,30 +9,23 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barlake import constants as C
-from barlake.operators import keys, merge
-from barlake.tables import AUDIT_LOG, MARKET_BARS, MARKET_COLUMNS, STAGING_COLUMNS
-from barlake.session import reliable_checkpoint
+from barlake.operators import keys
+from barlake.sinks.backup import path_exists
+from barlake.tables import AUDIT_LOG, MARKET_COLUMNS, STAGING_COLUMNS
 
 log = logging.getLogger(__name__)
 PARTITION = "bar_month"
-_STORED_SCHEMA = T.StructType(MARKET_BARS.fields + [T.StructField(PARTITION, T.StringType())])
 
 
 def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a Parquet path, or None when nothing has been written there yet."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -57,58 +49,6 @@ def write_market_table(merged: DataFrame, path: str, mode: str = "overwrite") ->
      .write.mode(mode).partitionBy(PARTITION).parquet(path))
 
 
-def read_market_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a month-partitioned bar table back with the stored-table columns."""
-    return spark.read.schema(_STORED_SCHEMA).parquet(path).select(*MARKET_COLUMNS)
-
-
-def upsert_bars_copy(spark: SparkSession, stored: DataFrame, batch: DataFrame, now: dt.datetime,
-                     out_dir: str) -> DataFrame:
-    """Check the batch keys, merge into the stored table and write the result to a new folder.
-
-    A NULL or repeated batch key raises before anything is written, so the stored table is never
-    touched.  Returns the written table read back.
-    """
-    path = f"{out_dir}/market_data"
-    batch = batch.persist()
-    try:
-        keys.assert_unique_keys(batch)
-        write_merged(stored, batch, now, path)
-    finally:
-        batch.unpersist()
-    return read_market_table(spark, path)
-
-
-def write_merged(stored: DataFrame, batch: DataFrame, now: dt.datetime, path: str) -> None:
-    """Merge ``batch`` into ``stored`` and write the full table to ``path`` (one join pass)."""
-    joined = merge.join_bars(stored, batch, now).persist()
-    try:
-        write_market_table(merge.number_new_rows(joined, keys.max_id(stored)), path)
-    finally:
-        joined.unpersist()
-
-
-def upsert_bars_in_place(spark: SparkSession, path: str, batch: DataFrame, now: dt.datetime) -> None:
-    """Merge a batch into the month-partitioned bar table at ``path``, rewriting touched months.
-
-    Only the months holding a batch key are read and rewritten; ids of new keys continue after
-    the table's greatest id.  The merged months are checkpointed before the overwrite, so the
-    write never reads the files it replaces.
-    """
-    keys.assert_unique_keys(batch)
-    existing = read_or_none(spark, path, _STORED_SCHEMA)
-    if existing is None:
-        write_market_table(merge.merge_bars(spark.createDataFrame([], MARKET_BARS), batch, now, 0), path)
-        return
-    start = keys.max_id(existing)
-    # A batch spans few months; a literal list prunes the other month folders at listing time.
-    months = [r[0] for r in _with_month(batch).select(PARTITION).distinct().collect()]
-    touched = existing.where(F.col(PARTITION).isin(months)).select(*MARKET_COLUMNS)
-    merged = reliable_checkpoint(merge.merge_bars(touched, batch, now, start))
-    (cluster_by_month(_with_month(merged))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
-
-
 def write_snapshot(batch: DataFrame, root: str | None, now: dt.datetime) -> str | None:
     """Write the transformed batch to ``<root>/market_data_<yyyyMMdd_HHmmss>``, replacing it.
 

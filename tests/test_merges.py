@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from barlake.operators import keys, merge
 from barlake.plans import market, sync
-from barlake.sinks import tables as sinks
+from barlake.sinks.bar_table import BarTable
+from barlake.sinks.commits import CommitConflict, CommitLog
 from barlake.tables import MARKET_BARS, STAGING, SYNCED_RECORDS
 
 NOW = dt.datetime(2025, 1, 2)
@@ -47,8 +48,9 @@ def test_bar_merge_rules(spark, target):
 
 def test_duplicate_batch_key_fails_before_writing(spark, target, workdir):
     batch = spark.createDataFrame([batch_row("AAA", 1, 20.0), batch_row("AAA", 1, 21.0)], STAGING)
+    target.write.parquet(f"{workdir}/stored")
     with pytest.raises(keys.DuplicateKeyError):
-        sinks.upsert_bars_copy(spark, target, batch, NOW, workdir)
+        BarTable(spark, f"{workdir}/market_data", base=f"{workdir}/stored").upsert(batch, NOW)
     assert not os.path.exists(os.path.join(workdir, "market_data"))
     null_key = spark.createDataFrame([batch_row(None, 1, 20.0)], STAGING)
     with pytest.raises(keys.DuplicateKeyError):
@@ -104,15 +106,13 @@ def test_sync_upsert_is_repeatable(spark, data_root, workdir):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
 
 
-def test_in_place_upsert_rewrites_touched_months_only(spark, data_root, workdir):
+def test_loads_rewrite_touched_months_only(spark, data_root, workdir):
     root = os.path.join(data_root, "sf0.01")
     stored = spark.read.parquet(os.path.join(root, "market_bars.parquet"))
-    path = os.path.join(workdir, "market_data")
-    sinks.write_market_table(stored, path)
-    before = {m: sorted(os.listdir(os.path.join(path, m))) for m in os.listdir(path) if m.startswith("bar_month=")}
+    table = market.stored_bars(spark, root, workdir)
     batch = market.transformed_batch(spark, root)
-    sinks.upsert_bars_in_place(spark, path, batch, NOW)
-    after = sinks.read_market_table(spark, path)
+    table.upsert(batch, NOW)
+    after = table.read()
     expected = merge.merge_bars(stored, batch, NOW)
     def keyed(df):
         return {(r.symbol, r.date): r.asDict() for r in df.collect()}
@@ -129,7 +129,38 @@ def test_in_place_upsert_rewrites_touched_months_only(spark, data_root, workdir)
                 continue
             x, y = got[c], row[c]
             assert x == y or (isinstance(x, float) and x != x and y != y), (k, c, x, y)
-    touched = {f"bar_month={d.strftime('%Y-%m')}" for d in [r.date for r in batch.select("date").distinct().collect()]}
-    for m, files in before.items():
-        if m not in touched:
-            assert sorted(os.listdir(os.path.join(path, m))) == files, "untouched months keep their files"
+    first = table.folders()
+    assert sorted(first) == sorted({f"{r.date:%Y-%m}" for r in batch.select("date").distinct().collect()})
+    one_month = batch.where("date >= '2024-12-15' AND date < '2025-01-01'")
+    table.upsert(one_month, NOW)
+    second = table.folders()
+    assert [m for m in second if second[m] != first.get(m)] == ["2024-12"], "other months keep their files"
+    assert keyed(table.read().drop("loaded_at")).keys() == set(a)
+    assert table.read(["2024-12"]).count() == after.where("date >= '2024-12-01' AND date < '2025-01-01'").count()
+    assert table.read(["2023-06"]).count() == stored.where("date >= '2023-06-01' AND date < '2023-07-01'").count()
+
+
+def test_a_load_that_fails_before_its_commit_changes_nothing(spark, target, workdir, monkeypatch):
+    table = BarTable(spark, f"{workdir}/bars")
+    table.upsert(spark.createDataFrame([batch_row("AAA", 1, 20.0)], STAGING), NOW)
+    before = table.folders(), table.read().collect()
+
+    def lost(*_):
+        raise OSError("lost before the commit")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(CommitLog, "commit", lost)
+        with pytest.raises(OSError):
+            table.upsert(spark.createDataFrame([batch_row("AAA", 1, 30.0), batch_row("AAA", 2, 30.0)], STAGING), NOW)
+    assert (table.folders(), table.read().collect()) == before
+    table.upsert(spark.createDataFrame([batch_row("AAA", 2, 30.0)], STAGING), NOW)
+    assert sorted((r.id, r.close) for r in table.read().collect()) == [(1, 20.0), (2, 30.0)]
+
+
+def test_only_one_writer_commits_a_state(spark, workdir):
+    log = CommitLog(spark, f"{workdir}/log")
+    assert log.latest() == (0, {})
+    log.commit(1, {"months": {"2024-01": "ä"}})
+    with pytest.raises(CommitConflict):
+        log.commit(1, {})
+    assert log.latest() == (1, {"months": {"2024-01": "ä"}})
