@@ -11,6 +11,8 @@ from barlake.operators import merge, quality
 from barlake.operators import records as rec
 from barlake.session import new_work_dir
 from barlake.sinks import tables as sinks
+from barlake.sources import api
+from barlake.streaming import sync as streaming
 from barlake.tables import SYNCED_RECORDS, read_table
 
 RUN_TIME = dt.datetime(2025, 1, 2, 0, 0, 0)
@@ -103,3 +105,17 @@ def sync_quality_checks(spark: SparkSession, root: str, now: dt.datetime = RUN_T
     rows = quality.sync_quality_checks(merged_sync(spark, root), now)
     path = f"{out_dir or new_work_dir(spark, 'quality')}/data_quality_checks"
     return sinks.append_with_ids(spark, rows, path)
+
+
+def pull_land_sync(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the scheduled sync over all pages of the API, whose answers are replayed from ``sync_responses``.
+
+    Beside the merged table it returns, the run leaves the landed answers, the rejected records and one
+    summary row per fetch cycle.
+    """
+    out_dir = out_dir or new_work_dir(spark, "scheduled_sync")
+    recorded = _responses(spark, root)
+    service = api.replay_service(recorded, {"Authorization": "Bearer replay"}, token="replay")
+    streaming.pull_and_merge(spark, recorded.select("response_id", "url"), service,
+                             read_table(spark, root, "synced_records"), out_dir)
+    return streaming.current_sync_table(spark, out_dir)

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from barlake.session import ship_package
@@ -18,6 +21,63 @@ from barlake.session import ship_package
 RESPONSE_SCHEMA = "response_id bigint, url string, fetched_at timestamp_ntz, http_status int, body string"
 
 
+#: Answers requested pages: takes rows of (response_id, url), gives one landed response for each.
+Service = Callable[[DataFrame], DataFrame]
+
+
+def fetch(url: str, headers: dict[str, str], timeout: float) -> tuple[dt.datetime, int, str]:
+    """Time, status and body of one answer; status 0 and the error as body when there was none."""
+    import urllib.error
+    import urllib.request
+    request = urllib.request.Request(url, headers=headers)
+    fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as resp:
+            return fetched, getattr(resp, "status", None) or 200, resp.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as exc:
+        return fetched, exc.code, exc.read().decode("utf-8", errors="replace")
+    except (urllib.error.URLError, OSError) as exc:
+        return fetched, 0, str(exc)
+
+
+def http_service(headers: dict[str, str] | None = None, timeout: float = 30.0) -> Service:
+    """Pulls pages over HTTP with the given headers, in as many tasks as the cluster has cores."""
+
+    def pull(pages: DataFrame) -> DataFrame:
+        ship_package(pages.sparkSession)
+
+        def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for page in batch.itertuples(index=False):
+                    row = (page.response_id, page.url, *fetch(page.url, headers or {}, timeout))
+                    yield pd.DataFrame([row], columns=["response_id", "url", "fetched_at", "http_status", "body"])
+
+        spread = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "response_id")
+        return spread.mapInPandas(answers, RESPONSE_SCHEMA)
+
+    return pull
+
+
+def replay_service(recorded: DataFrame, headers: dict[str, str] | None = None, token: str | None = None) -> Service:
+    """Gives recorded answers again instead of calling the API, for tests and rebuilds.
+
+    With a ``token``, pages pulled without it in the Authorization header are refused with status 401.
+    A page that was never recorded is answered with status 404, at no known time.
+    """
+    refused = token is not None and (headers or {}).get("Authorization") != f"Bearer {token}"
+
+    def pull(pages: DataFrame) -> DataFrame:
+        answer = recorded.select("response_id", "url", "fetched_at", "http_status", "body", F.lit(True).alias("_known"))
+        found = pages.select("response_id", "url").join(answer, ["response_id", "url"], "left")
+        body = F.when(F.col("_known"), F.col("body")).otherwise("")
+        status = F.coalesce("http_status", F.lit(404))
+        if refused:
+            status, body = F.lit(401), F.lit("")
+        return found.select("response_id", "url", "fetched_at", status.alias("http_status"), body.alias("body"))
+
+    return pull
+
+
 class _Page(InputPartition):
     def __init__(self, index: int, url: str):
         self.index = index
@@ -36,19 +96,7 @@ class ApiPullReader(DataSourceReader):
         return [_Page(i, u) for i, u in enumerate(self.urls)]
 
     def read(self, partition):
-        import urllib.error
-        import urllib.request
-        request = urllib.request.Request(partition.url, headers=self.headers)
-        fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout) as resp:
-                status = getattr(resp, "status", None) or 200
-                body = resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as exc:
-            status, body = exc.code, exc.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError) as exc:
-            status, body = 0, str(exc)
-        yield (self.first_id + partition.index, partition.url, fetched, int(status), body)
+        yield (self.first_id + partition.index, partition.url, *fetch(partition.url, self.headers, self.timeout))
 
 
 class ApiPullSource(DataSource):

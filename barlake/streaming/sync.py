@@ -17,11 +17,16 @@ from pyspark.sql import types as T
 from barlake import constants as C
 from barlake.operators import records as rec
 from barlake.session import reliable_checkpoint
-from barlake.streaming.common import mark_seeded, run, seeded_buckets, stream_source
+from barlake.sinks.commits import CommitLog
+from barlake.sinks.landing import Landing
+from barlake.sources.api import Service
+from barlake.streaming.common import batch_folders, mark_seeded, read_latest_before, run, seeded_buckets, stream_source
 from barlake.tables import SYNC_RESPONSES, SYNCED_RECORDS
 
 COLUMNS = SYNCED_RECORDS.fieldNames()
 BUCKET = "id_bucket"
+#: Fewest buckets of a table.
+BUCKETS = 64
 ORDER_TYPE = "struct<synced_at:timestamp_ntz,response_id:bigint,position:int>"
 STATE = T.StructType(SYNCED_RECORDS.fields + [
     T.StructField("_order", T.StructType([T.StructField("synced_at", T.TimestampNTZType()),
@@ -43,12 +48,14 @@ def _write_buckets(df: DataFrame, table_dir: str, buckets: int, dynamic: bool =
     w.parquet(table_dir)
 
 
-def init_state(spark: SparkSession, stored: DataFrame, table_dir: str, buckets: int = 64) -> None:
+def init_state(spark: SparkSession, stored: DataFrame, table_dir: str, buckets: int | None = None) -> None:
     """Seed the sync table from the stored table (its rows carry no fetch order).
 
-    A seed that was cut short is written anew; a finished one keeps its bucket count for good.
+    By default a bucket gets about a million records.  A seed that was cut short is written anew; a
+    finished one keeps its bucket count for good.
     """
     if seeded_buckets(spark, table_dir) is None:
+        buckets = buckets or max(BUCKETS, stored.count() // 1_000_000)
         seeded = stored.select(*COLUMNS).withColumn("_order", F.lit(None).cast(ORDER_TYPE))
         _write_buckets(seeded, table_dir, buckets, dynamic=False)
         mark_seeded(spark, table_dir, buckets)
@@ -75,11 +82,34 @@ def merge_ordered(state: DataFrame, projected: DataFrame) -> DataFrame:
     return j.select(*[cols[c].alias(c) for c in COLUMNS + ["_order"]])
 
 
-def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str,
-                       buckets: int = 64) -> None:
+def batch_cycles(batch: DataFrame, projected: DataFrame) -> DataFrame:
+    """What a batch of responses adds to each fetch cycle: whether one was usable, and its keyed records."""
+    usable = (F.col("http_status") == 200) & rec.parse_json_strict(F.col("body")).isNotNull()
+    cycles = batch.groupBy(rec.sync_cycle(F.col("fetched_at")).alias("cycle")).agg(F.max(usable).alias("usable"))
+    keyed = (projected.where(F.col("id").isNotNull())
+             .groupBy(rec.sync_cycle(F.col("synced_at")).alias("cycle")).agg(F.count(F.lit(1)).alias("keyed")))
+    return cycles.join(keyed, "cycle", "left")
+
+
+def summarise_cycles(spark: SparkSession, cycles: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Add a batch to the summary table, which has one row per cycle however many batches it came in.
+
+    Every batch writes the whole table, four rows a day, on top of what the batch before it left; so a
+    replayed batch replaces its own share.
+    """
+    path = f"{out_dir}/sync_summaries"
+    added = cycles.select("cycle", *rec.sync_summary(F.coalesce("keyed", F.lit(0)), F.col("usable"), F.col("cycle")))
+    before = read_latest_before(spark, path, batch_id)
+    both = added if before is None else before.unionByName(added)
+    totals = both.groupBy("cycle", "timestamp").agg(
+        F.max("success").alias("success"), F.sum("records_synced").alias("records_synced"))
+    totals.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Project, reject, merge and summarise one micro-batch of landed responses."""
     table_dir = f"{out_dir}/sync_data"
-    buckets = seeded_buckets(spark, table_dir) or buckets
+    buckets = seeded_buckets(spark, table_dir)
     records = rec.api_records(batch).persist()
     try:
         projected = rec.project_sync(records).persist()
@@ -92,14 +122,7 @@ def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out
             part = state.where(F.col(BUCKET).isin(touched)).select(*COLUMNS, "_order")
             merged = reliable_checkpoint(merge_ordered(part, projected))
             _write_buckets(merged, table_dir, buckets)
-        usable = (F.col("http_status") == 200) & rec.parse_json_strict(F.col("body")).isNotNull()
-        cycles = batch.groupBy(rec.sync_cycle(F.col("fetched_at")).alias("cycle")).agg(
-            F.max(usable.cast("int")).alias("_ok"))
-        keyed = (projected.where(F.col("id").isNotNull())
-                 .groupBy(rec.sync_cycle(F.col("synced_at")).alias("cycle")).agg(F.count(F.lit(1)).alias("_n")))
-        (cycles.join(keyed, "cycle", "left")
-         .select("cycle", (F.col("_ok") == 1).alias("_ok"), F.coalesce("_n", F.lit(0)).alias("_n"))
-         .write.mode("overwrite").parquet(f"{out_dir}/sync_summaries/batch_id={batch_id}"))
+        summarise_cycles(spark, batch_cycles(batch, projected), batch_id, out_dir)
         projected.unpersist()
     finally:
         records.unpersist()
@@ -108,12 +131,12 @@ def process_sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out
 def start_sync_stream(spark: SparkSession, source_path: str, stored: DataFrame, out_dir: str,
                       checkpoint: str | None = None, available_now: bool = True,
                       processing_time: str | None = None, max_files_per_trigger: int | None = None,
-                      buckets: int = 64):
+                      buckets: int | None = None):
     """Run the sync stream; ``processing_time='6 hours'`` runs it on the six-hour schedule."""
     init_state(spark, stored, f"{out_dir}/sync_data", buckets)
     source = stream_source(spark, source_path, SYNC_RESPONSES, max_files_per_trigger)
     writer = (source.writeStream
-              .foreachBatch(lambda df, bid: process_sync_batch(spark, df, bid, out_dir, buckets))
+              .foreachBatch(lambda df, bid: process_sync_batch(spark, df, bid, out_dir))
               .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint"))
     return run(writer, available_now, processing_time)
 
@@ -124,8 +147,23 @@ def current_sync_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def cycle_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One summary row per cycle across all batches: success, records synced, ISO time stamp."""
-    parts = spark.read.parquet(f"{out_dir}/sync_summaries")
-    g = parts.groupBy("cycle").agg(F.max(F.col("_ok").cast("int")).alias("_ok"), F.sum("_n").alias("_n"))
-    ok = F.col("_ok") == 1
-    return g.select(*rec.sync_summary(F.when(ok, F.col("_n")).otherwise(F.lit(0)), ok, F.col("cycle")))
+    """One summary row per cycle: success, records synced and the ISO time stamp."""
+    latest = batch_folders(spark, f"{out_dir}/sync_summaries")[-1]
+    table = spark.read.parquet(f"{out_dir}/sync_summaries/batch_id={latest}")
+    return table.select("success", "records_synced", "timestamp")
+
+
+def pull_and_merge(spark: SparkSession, pages: DataFrame, service: Service, stored: DataFrame, out_dir: str) -> None:
+    """One run of the scheduled sync: pull the pages that have not landed, land and merge the answers.
+
+    A run that finds nothing new changes nothing.  Answers that landed in an earlier run, which then
+    failed, are merged first.  The table starts from ``stored`` in the first run.
+    """
+    init_state(spark, stored, f"{out_dir}/sync_data")
+    landing = Landing(spark, f"{out_dir}/landed")
+    merged = CommitLog(spark, f"{out_dir}/_merged")
+    landing.pull(pages, service)
+    pulls = landing.pulls()
+    for number in range(merged.latest()[0] + 1, len(pulls) + 1):
+        process_sync_batch(spark, landing.read([pulls[number - 1]]), number, out_dir)
+        merged.commit(number, {"pull": pulls[number - 1]})
