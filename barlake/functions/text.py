@@ -23,8 +23,13 @@ def normalize_email(c: Column) -> Column:
 
 
 def iso_utc_millis(ts: Column) -> Column:
-    """Render a UTC instant as ISO-8601 text with milliseconds and a ``Z`` suffix."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    """Render a zone-less UTC time as ISO-8601 text with milliseconds and a ``Z`` suffix.
+
+    Built from the time's own text, as formatting would pass through the session's time zone.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    millis = F.rpad(F.substring(text, 21, 3), 3, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), millis, F.lit("Z"))
 
 
 def compact_stamp(ts: Column) -> Column:
@@ -60,6 +65,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (F.timestamp_diff("MICROSECOND", start, end) / 1e6).cast("double")
 
 
+def microseconds(ts: Column) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp (an orderable number for range frames)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of a zone-less timestamp's date (an orderable number for range frames)."""
     return F.unix_date(F.to_date(ts))

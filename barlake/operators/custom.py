@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.session import ship_package
@@ -107,8 +106,3 @@ def _typed(pdf: pd.DataFrame) -> pd.DataFrame:
         else:
             pdf[f.name] = pdf[f.name].astype("object")
     return pdf
-
-
-def fetch_failures(fetched: DataFrame) -> DataFrame:
-    """The symbols whose fetch failed, with the error."""
-    return fetched.where(F.col("error").isNotNull()).select("symbol", "error")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barlake import constants as C
 from barlake.functions.numeric import nan_to_null, safe_ratio
-from barlake.tables import STAGING_COLUMNS
+from barlake.tables import BAR_COLUMNS, STAGING_COLUMNS
 
 
 def price_range(high, low):
@@ -41,7 +41,7 @@ def nan_columns_to_null(df: DataFrame) -> DataFrame:
 
 
 def add_indicators(bars: DataFrame, series_keys: Sequence[str] = ("symbol",),
-                   order_col: str = "date", short: int = C.MA_SHORT_BARS, long: int = C.MA_LONG_BARS,
+                   order: Sequence[str] = ("date",), short: int = C.MA_SHORT_BARS, long: int = C.MA_LONG_BARS,
                    vol_window: int = C.VOLATILITY_BARS) -> DataFrame:
     """Add daily_return, volatility, price_range, price_range_pct, ma_5 and ma_10.
 
@@ -54,7 +54,7 @@ def add_indicators(bars: DataFrame, series_keys: Sequence[str] = ("symbol",),
     NaN is read as NULL in every double column (the output carries the NULLs).  Windows count rows, so incomplete bars still feed their
     neighbours; drop them afterwards with :func:`drop_incomplete`.
     """
-    w = Window.partitionBy(*series_keys).orderBy(order_col)
+    w = Window.partitionBy(*series_keys).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = nan_columns_to_null(bars).withColumn("_close", F.col("close"))
     df = df.withColumns({
@@ -81,25 +81,26 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.where(nan_to_null("close").isNotNull() & F.col("volume").isNotNull())
 
 
-def transform_bars(bars: DataFrame, series_keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def transform_bars(bars: DataFrame, series_keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("date",)) -> DataFrame:
     """The batch transform: indicators per series, then the drop of incomplete bars.
 
     Returns the 16 staging columns.  The order matters: dropping first would change neighbours'
     values, so the drop runs after the windows.
     """
-    return drop_incomplete(add_indicators(bars, series_keys)).select(*STAGING_COLUMNS)
+    return drop_incomplete(add_indicators(bars, series_keys, order)).select(*STAGING_COLUMNS)
 
 
 def extraction_indicators(extracts: DataFrame) -> DataFrame:
     """Indicators per landed extraction, as one run of the transform would compute them.
 
-    Exact duplicate rows count once (NaN equal to NaN); a series is one (symbol, extracted_at).
+    Exact duplicate rows count once (NaN equal to NaN); a series is one (symbol, extracted_at).  Rows of
+    one date that differ all stay, ordered by their values.
     """
     from barlake.sources.bars import normalize_columns
     # One extraction of one symbol is bounded by the extraction period; partitioning by it once
     # serves both the duplicate removal and the windows, so the rows are shuffled a single time.
     bars = normalize_columns(extracts).repartition("symbol", "extracted_at").dropDuplicates()
-    return transform_bars(bars, ("symbol", "extracted_at"))
+    return transform_bars(bars, ("symbol", "extracted_at"), BAR_COLUMNS[:8])
 
 
 def history_indicators(extracts: DataFrame) -> DataFrame:

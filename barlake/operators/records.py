@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import constants as C
@@ -169,3 +169,48 @@ def sync_cycle(ts: Column, hours: int = C.SYNC_INTERVAL_HOURS) -> Column:
     zoneless = ts.cast("timestamp_ntz")
     day = zoneless.cast("date").cast("timestamp_ntz")
     return day + F.make_dt_interval(hours=(F.floor(F.hour(zoneless) / hours) * hours).cast("int"))
+
+
+def record_versions(projected: DataFrame) -> DataFrame:
+    """Every version of each synced record with its period of validity.
+
+    Of several records of one id at the same time the last counts.  A version lasts while name, value and
+    status stay the same (NULL equals NULL) and ends where the next begins; the latest has no end.  A
+    window holds one record per pull of an id, so repeats within a pull don't crowd it.
+    """
+    values = F.struct("name", "value", "status")
+    pulled = (projected.where(F.col("id").isNotNull()).groupBy("id", "synced_at")
+              .agg(F.max_by(values, F.struct("response_id", "position")).alias("_values")))
+    history = Window.partitionBy("id").orderBy("synced_at")
+    before = F.lag("_values").over(history)
+    changed = pulled.withColumn("_new", before.isNull() | ~before.eqNullSafe(F.col("_values"))).where("_new")
+    return changed.select("id", "_values.*", F.col("synced_at").alias("valid_from"),
+                          F.lead("synced_at").over(history).alias("valid_to"))
+
+
+def contacts(payloads: DataFrame) -> DataFrame:
+    """One contact per cleaned email from all accepted intake records; blank emails are left out.
+
+    Name, phone and city come from the latest record that has a usable one (a non-empty string), so
+    later gaps never erase them; tags are the distinct non-empty strings of all records.
+    """
+    accepted = accepted_intake(classify_intake(distinct_records(payloads))).where(F.col("email") != "")
+    parts = with_fields(accepted.select("seq", "arrived_at", "email", "name", "_v"), "_v", ["phone", "address", "tags"])
+    city = F.when(is_object(F.col("_f_address")), F.try_variant_get("_f_address", "$.city", "variant"))
+    tags = F.try_variant_get("_f_tags", "$", "array<variant>")
+    each = parts.withColumn("_city", city).withColumn("_tag", F.explode_outer(tags))
+
+    def usable(value: str) -> Column:
+        text = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+        return F.when(text != "", text)
+
+    typed = each.select("email", "seq", "arrived_at", "name", usable("_f_phone").alias("phone"),
+                        usable("_city").alias("city"), usable("_tag").alias("tag"))
+
+    def latest(column: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("seq"))).alias(column)
+
+    return typed.groupBy("email").agg(
+        F.max_by("name", "seq").alias("name"), latest("phone"), latest("city"),
+        F.sort_array(F.collect_set("tag")).alias("tags"),
+        F.min("arrived_at").alias("first_arrived"), F.max("arrived_at").alias("last_arrived"))

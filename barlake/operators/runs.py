@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake import constants as C
@@ -68,7 +68,7 @@ def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     state = known.select(
         "execution_id",
         F.when(F.col("_known").isNull(), F.col("execution_id")).otherwise(F.col("retry_of")).alias("ptr"),
-        F.when(F.col("_known").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
+        F.when(F.col("_known").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("depth"),
         F.col("_known").isNull().alias("done"))
     n = ids.count()
     max_rounds = max(1, (max(n, 1) - 1).bit_length() + 1)
@@ -101,3 +101,30 @@ def run_error_summary(runs: DataFrame) -> DataFrame:
     return flagged.groupBy("workflow_name", "error_message").agg(
         F.count(F.lit(1)).alias("failures"), F.count("_retried").alias("retried"),
         F.min("started_at").alias("first_started"), F.max("started_at").alias("last_started"))
+
+
+def incidents(runs: DataFrame) -> DataFrame:
+    """Unbroken series of failures per workflow: when it began to fail, how often, and when it recovered.
+
+    Unfinished executions are ignored; of the others all but 'success' are failures.  Failures between the
+    same two successes form an incident, so each is named by the number of successes before it.  That
+    number is counted by day first, which keeps a busy workflow's history out of a single task.
+    """
+    done = runs.where(~F.col("status").isin("running", "waiting")).select(
+        "workflow_name", "execution_id", "started_at", "error_message",
+        (F.col("status") == "success").alias("ok"), F.to_date("started_at").alias("day"))
+    by_day = done.groupBy("workflow_name", "day").agg(F.count_if("ok").alias("_successes"))
+    earlier = Window.partitionBy("workflow_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = by_day.select("workflow_name", "day", F.coalesce(F.sum("_successes").over(earlier), F.lit(0)).alias("_before"))
+    order = F.struct("started_at", "execution_id")
+    in_day = Window.partitionBy("workflow_name", "day").orderBy("started_at", "execution_id")
+    placed = done.join(by_day, ["workflow_name", "day"]).withColumn(
+        "successes", F.col("_before") + F.count_if("ok").over(in_day))
+    series = placed.where(~F.col("ok")).groupBy("workflow_name", "successes").agg(
+        F.min(order).alias("_first"), F.max(order).alias("_last"), F.count(F.lit(1)).alias("failures"),
+        F.max_by("error_message", order).alias("last_error"))
+    recoveries = placed.where("ok").select(
+        "workflow_name", (F.col("successes") - 1).alias("successes"), F.col("started_at").alias("recovered_at"))
+    return series.join(recoveries, ["workflow_name", "successes"], "left").select(
+        "workflow_name", F.col("_first.execution_id").alias("first_execution_id"), F.col("_first.started_at").alias("began_at"),
+        F.col("_last.started_at").alias("last_failed_at"), "failures", "last_error", "recovered_at")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import constants as C
+from barlake.functions.text import ntz_literal
 from barlake.operators import backups as ops
 from barlake.session import new_work_dir
 from barlake.sinks.backup import BackupError, SnapshotStore, _fs
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 
 BACKUP_TIME = dt.datetime(2025, 1, 2, 3, 0, 0)
 STORED_TABLES = ("market_bars", "synced_records", "workflow_runs")
+# The column that tells since when a stored table holds a row.
+STAMPS = {"market_bars": "loaded_at", "synced_records": "synced_at", "workflow_runs": "started_at"}
 
 
 def table_backup(spark: SparkSession, root: str, now: dt.datetime = BACKUP_TIME,
@@ -48,6 +51,22 @@ def table_restore(spark: SparkSession, root: str, now: dt.datetime = BACKUP_TIME
         return spark.createDataFrame([], "table_name string, row_count long, matches boolean")
 
 
+def backup_rotation(spark: SparkSession, root: str, nights: int = 9, last: dt.datetime = BACKUP_TIME) -> DataFrame:
+    """Run the nightly backup on successive nights, up to ``last``, and list what is left of it.
+
+    Every run copies the rows that the tables held at its time into one backup place, which this job
+    makes, and then removes all but the newest seven backups.  Returns rows per backup and table.
+    """
+    place = new_work_dir(spark, "backup_rotation")
+    for ago in reversed(range(nights)):
+        now = last - dt.timedelta(days=ago)
+        held = {name: F.coalesce(F.col(stamp) <= ntz_literal(now), F.lit(True)) for name, stamp in STAMPS.items()}
+        store = SnapshotStore(spark, place)
+        store.backup({name: read_table(spark, root, name).where(held[name]) for name in STORED_TABLES}, now)
+        store.expire()
+    return SnapshotStore(spark, place).manifests().select("snapshot_stamp", "table_name", "row_count")
+
+
 def backup_readiness(spark: SparkSession, root: str) -> DataFrame:
     """For each listed snapshot, whether every table in it can be restored."""
     return ops.backup_readiness(read_table(spark, root, "backup_catalog"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,42 +16,12 @@ from barlake.operators import indicators as ind
 from barlake.operators import model
 from barlake.operators import records as rec
 from barlake.sources import bars as src
-from barlake.tables import BAR_COLUMNS, read_table, table_path
+from barlake.sources import provider
+from barlake.tables import read_table, table_path
 
-# Ticker format the landed-data provider accepts: upper-case letters, digits and . - ^ =, up to 10.
-TICKER = re.compile(r"^[A-Z0-9.\-^=]{1,10}$")
-
-
-class LandedExtractProvider:
-    """A market-data provider answering from landed extraction files.
-
-    Returns the symbol's latest extraction (all its bars).  Symbols that are not valid tickers
-    (lower case, spaces, too long) are refused, like a real provider refusing unknown tickers.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, symbol: str) -> pd.DataFrame:
-        import pyarrow.dataset as ds
-        if not TICKER.match(symbol):
-            raise ValueError(f"not a valid ticker: {symbol!r}")
-        table = ds.dataset(self.path, format="parquet").to_table(filter=ds.field("symbol") == symbol)
-        pdf = table.to_pandas()
-        if pdf.empty:
-            return pdf
-        latest = pdf["extracted_at"].max()
-        return pdf[pdf["extracted_at"] == latest].drop_duplicates()[BAR_COLUMNS].sort_values("date")
-
-
-def fetch_landed_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch every landed symbol's latest extraction through the provider, one symbol at a time.
-
-    Failing symbols come back as rows with an ``error`` and no bar values.
-    """
-    symbols = read_table(spark, root, "bar_extracts").select("symbol")
-    return ops.fetch_bars(symbols, LandedExtractProvider(table_path(root, "bar_extracts")),
-                          partitions=spark.sparkContext.defaultParallelism)
+def fetch_provider_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The bars of every request to the provider; a failed request is one row with an ``error``."""
+    return provider.answer_bars(spark.read.parquet(table_path(root, "provider_answers")))
 
 
 def series_zscore(spark: SparkSession, root: str, window: int = 20) -> DataFrame:

@@ -61,6 +61,11 @@ def return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return hist.return_quantiles(ind.history_indicators(_extracts(spark, root)))
 
 
+def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What following the trend label would have earned, per symbol."""
+    return hist.trend_backtest(ind.history_indicators(_extracts(spark, root)))
+
+
 def monthly_returns(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month close returns per symbol over the consolidated history."""
     return hist.monthly_returns(ind.history_indicators(_extracts(spark, root)))

@@ -76,3 +76,8 @@ def payload_fields(spark: SparkSession, root: str) -> DataFrame:
     fields = objects.select(F.explode(object_fields(F.col("_v"))).alias("field", "value"))
     return (fields.groupBy("field", json_type_name(F.col("value")).alias("json_type"))
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def contact_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The current contact behind every email, for a customer system."""
+    return rec.contacts(_payloads(spark, root))

@@ -36,12 +36,12 @@ QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY extracted_at DESC)
 NORMALIZED_BARS_SQL = "SELECT * FROM bar_extracts"
 
 
-def _indicators(source: str, series: str, carry: str = "", keep: str = "TRUE") -> str:
+def _indicators(source: str, series: str, carry: str = "", keep: str = "TRUE", order: str = "date") -> str:
     """Indicator CTE chain over ``source`` (a parenthesised query), series keys ``series``.
 
     ``carry`` lists extra source columns to pass through and ``keep`` filters the output rows.
     """
-    w = f"PARTITION BY {series} ORDER BY date"
+    w = f"PARTITION BY {series} ORDER BY {order}"
     clean = ", ".join([f"{_nn(c)} AS {c}" for c in ("open", "high", "low", "close")]
                       + ["volume", f"{_nn('dividends')} AS dividends", f"{_nn('stock_splits')} AS stock_splits",
                          "symbol", "extracted_at"] + ([carry] if carry else []))
@@ -64,8 +64,10 @@ ind AS (SELECT date, open, high, low, close, volume, dividends, stock_splits, sy
 
 
 HISTORY_INDICATORS_SQL = f"WITH {_indicators('(' + LATEST_BARS_SQL + ')', 'symbol')}\nSELECT * FROM ind"
+_ALL_VALUES = ", ".join(
+    f"{c} NULLS FIRST" for c in ("date", "open", "high", "low", "close", "volume", "dividends", "stock_splits"))
 EXTRACTION_INDICATORS_SQL = (
-    f"WITH {_indicators('(SELECT DISTINCT * FROM bar_extracts)', 'symbol, extracted_at')}\nSELECT * FROM ind")
+    f"WITH {_indicators('(SELECT DISTINCT * FROM bar_extracts)', 'symbol, extracted_at', order=_ALL_VALUES)}\nSELECT * FROM ind")
 TRANSFORMED_BATCH_SQL = f"WITH {_indicators('(' + BARS_SCAN_SQL + ')', 'symbol')}\nSELECT * FROM ind"
 
 UNION_FEEDS_SQL = """
@@ -248,3 +250,15 @@ SELECT symbol, last_bar_date, last_extracted_at,
        (DATE '2025-01-02' - CAST(last_bar_date AS DATE)) > 3 AS stale
 FROM s
 """
+
+TREND_BACKTEST_SQL = f"""
+WITH {_indicators('(' + LATEST_BARS_SQL + ')', 'symbol')},
+s AS (SELECT symbol, date, coalesce(lag(ma_5) OVER w > lag(ma_10) OVER w, false) AS held,
+             CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w ELSE 1 END AS factor
+      FROM ind WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+g AS (SELECT *, product(CASE WHEN held THEN factor ELSE 1 END) OVER (PARTITION BY symbol ORDER BY date) AS growth FROM s),
+l AS (SELECT *, growth / max(growth) OVER (PARTITION BY symbol ORDER BY date) AS level FROM g)
+SELECT symbol, count(*) AS bars, count(*) FILTER (WHERE held) AS bars_held, product(factor) AS hold_growth,
+       product(CASE WHEN held THEN factor ELSE 1 END) AS trend_growth, min(level) AS trend_low
+FROM l GROUP BY symbol
+"""

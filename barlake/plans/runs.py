@@ -51,3 +51,8 @@ def run_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failed executions per workflow and error message, with how many were retried."""
     return ops.run_error_summary(_runs(spark, root))
+
+
+def workflow_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each workflow's unbroken series of failures, with the success that ended it."""
+    return ops.incidents(_runs(spark, root))

@@ -48,3 +48,16 @@ FROM workflow_runs r LEFT JOIN retried t ON t.execution_id = r.execution_id
 WHERE r.status IN ('error', 'crashed')
 GROUP BY r.workflow_name, r.error_message
 """
+
+WORKFLOW_INCIDENTS_SQL = """
+WITH d AS (
+  SELECT *, status = 'success' AS ok,
+         count(*) FILTER (WHERE status = 'success') OVER (PARTITION BY workflow_name ORDER BY started_at, execution_id) AS k
+  FROM workflow_runs WHERE status NOT IN ('running', 'waiting'))
+SELECT f.workflow_name, arg_min(f.execution_id, (f.started_at, f.execution_id)) AS first_execution_id,
+       min(f.started_at) AS began_at, max(f.started_at) AS last_failed_at, count(*) AS failures,
+       (array_agg(f.error_message ORDER BY f.started_at DESC, f.execution_id DESC))[1] AS last_error,
+       any_value(s.started_at) AS recovered_at
+FROM d f LEFT JOIN d s ON s.ok AND s.workflow_name = f.workflow_name AND s.k = f.k + 1
+WHERE NOT f.ok GROUP BY f.workflow_name, f.k
+"""

@@ -107,6 +107,11 @@ def sync_quality_checks(spark: SparkSession, root: str, now: dt.datetime = RUN_T
     return sinks.append_with_ids(spark, rows, path)
 
 
+def sync_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each pulled record and when it was valid."""
+    return rec.record_versions(rec.project_sync(_records(spark, root)))
+
+
 def pull_land_sync(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the scheduled sync over all pages of the API, whose answers are replayed from ``sync_responses``.
 

@@ -56,15 +56,24 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+_MADE: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run's output."""
     root = checkpoint_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    _MADE.add(path)
     return path
 
 
+def made_here(path: str) -> bool:
+    """Whether ``path`` is, or lies in, a work folder that this process made."""
+    return any(path == made or path.startswith(f"{made}/") for made in _MADE)
+
+
 _SHIPPED: set[str] = set()
 
 

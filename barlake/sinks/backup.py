@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from barlake import constants as C
 from barlake.operators.backups import multiset_equal
+from barlake.session import made_here
 
 log = logging.getLogger(__name__)
 
@@ -124,19 +125,34 @@ class SnapshotStore:
         schema = "table_name string, row_count bigint, matches boolean"
         return self.spark.createDataFrame(out, schema)
 
+    def stamps(self, folder: str = "") -> list[str]:
+        """Stamps of the snapshots below the root, or of those with a manifest, newest first."""
+        fs, root = _fs(self.spark, f"{self.root}{folder}")
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted((n.split("=", 1)[1] for n in names if n.startswith("snapshot=")), reverse=True)
+
+    def manifests(self) -> DataFrame:
+        """The manifest rows of all complete snapshots."""
+        complete = self.stamps("/manifest")
+        if not complete:
+            return self.spark.createDataFrame([], MANIFEST)
+        return self.spark.read.schema(MANIFEST).parquet(*[f"{self.root}/manifest/snapshot={s}" for s in complete])
+
     def expire(self, keep: int = C.SNAPSHOTS_KEPT) -> list[str]:
-        """The snapshots under the root beyond the newest ``keep``, from this and earlier runs.
+        """The snapshots beyond the newest ``keep`` complete ones, whichever run wrote them.
 
-        Those that this store wrote itself are removed, manifest first, so that a half-removed
-        snapshot is never restored.  Older ones are left for the owner of the backup root to remove.
+        What the root holds is all that a run knows of earlier ones.  An incomplete snapshot counts for
+        nothing, and expires once a complete one is newer.  Snapshots that this store wrote, and all of a
+        root that this process made, are removed, manifest first, so that a half-removed snapshot is
+        never restored.  Others are left for the owner of the backup root to remove.
         """
-        fs, root = _fs(self.spark, self.root)
-        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-        stamps = sorted((n.split("=", 1)[1] for n in names if n.startswith("snapshot=")), reverse=True)
-        expired = [self.snapshot_dir(s) for s in stamps[keep:]]
-        for stamp, path in zip(stamps[keep:], expired, strict=True):
-            if path in self._written:
+        kept = self.stamps("/manifest")[:keep]
+        expired = [s for s in self.stamps() if kept and s < kept[0] and s not in kept]
+        fs, _ = _fs(self.spark, self.root)
+        for stamp in expired:
+            path = self.snapshot_dir(stamp)
+            if path in self._written or made_here(path):
                 for part in (f"{self.root}/manifest/snapshot={stamp}", path):
                     fs.delete(_fs(self.spark, part)[1], True)
                 self._written.discard(path)
-        return expired
+        return [self.snapshot_dir(stamp) for stamp in expired]

@@ -37,8 +37,7 @@ STATE = T.StructType(MARKET_BARS.fields + [
     T.StructField(PARTITION, T.StringType())])
 STATE_COLUMNS = MARKET_COLUMNS + ["_values_at", "_from_target"]
 KEEP = ["dividends", "stock_splits", "extracted_at"]
-LANDED = T.StructType(BAR_EXTRACTS.fields + [
-    T.StructField("batch_id", T.LongType()), T.StructField("extracted_day", T.StringType())])
+LANDED = T.StructType(BAR_EXTRACTS.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def _write_months(df: DataFrame, path: str, dynamic: bool = True) -> None:
@@ -87,38 +86,35 @@ def init_state(spark: SparkSession, stored: DataFrame, path: str) -> None:
 def whole_series(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """All rows landed so far of every series (one symbol in one extraction) in a micro-batch.
 
-    A bar that lands again replaces the earlier row.  Each batch keeps its series whole beside the
-    table, so the latest batch that holds a series has all of it.  Only the extraction days of the
-    batch are read back.
+    Exact repeats count once.  Each batch keeps its series whole beside the table, so the latest batch
+    that holds a series has all of it.  The rows are sorted by extraction, so that later batches skip
+    what they don't need.
     """
     folder = f"{path}_landed"
-    day = F.coalesce(F.date_format("extracted_at", "yyyy-MM-dd"), F.lit("none"))
-    rows = batch.select(*BAR_EXTRACTS.names).withColumn("extracted_day", day)
+    rows = batch.select(*BAR_EXTRACTS.names)
     if any(b < batch_id for b in batch_folders(spark, folder)):
-        days = [r[0] for r in rows.select("extracted_day").distinct().collect()]
+        span = rows.agg(F.min("extracted_at").cast("string"), F.max("extracted_at").cast("string")).first()
+        first, last = (F.lit(t).cast("timestamp_ntz") for t in span)
         earlier = (spark.read.schema(LANDED).parquet(folder)
-                   .where((F.col("batch_id") < batch_id) & F.col("extracted_day").isin(days)))
-
-        def same(*names):
-            return [F.col(f"e.{n}").eqNullSafe(F.col(f"b.{n}")) for n in names]
-
+                   .where((F.col("batch_id") < batch_id) & F.col("extracted_at").between(first, last)))
         touched = rows.select("symbol", "extracted_at").distinct().alias("b")
-        last = F.max("batch_id").over(Window.partitionBy("symbol", "extracted_at"))
-        known = (earlier.alias("e").join(touched, same("symbol", "extracted_at"), "left_semi")
-                 .withColumn("_last", last).where("batch_id = _last"))
-        kept = known.alias("e").join(rows.alias("b"), same("symbol", "extracted_at", "date"), "left_anti")
-        rows = rows.unionByName(kept.select(*rows.columns))
+        same = [F.col(f"e.{n}").eqNullSafe(F.col(f"b.{n}")) for n in ("symbol", "extracted_at")]
+        latest = F.max("batch_id").over(Window.partitionBy("symbol", "extracted_at"))
+        known = (earlier.alias("e").join(touched, same, "left_semi")
+                 .withColumn("_latest", latest).where("batch_id = _latest"))
+        rows = rows.unionByName(known.select(*rows.columns)).dropDuplicates()
     target = f"{folder}/batch_id={batch_id}"
-    rows.repartitionByRange("extracted_day", "symbol").write.mode("overwrite").partitionBy("extracted_day").parquet(target)
-    return spark.read.schema(BAR_EXTRACTS).parquet(target).select(*BAR_EXTRACTS.names)
+    rows.sortWithinPartitions("extracted_at", "symbol").write.mode("overwrite").parquet(target)
+    return spark.read.schema(BAR_EXTRACTS).parquet(target)
 
 
 def batch_updates(extracts: DataFrame) -> DataFrame:
     """Per (symbol, date) kept by some extraction in the batch: the latest values and the earliest
-    extraction's dividends, splits and time."""
+    extraction's dividends, splits and time.  Of differing rows in one extraction, the greatest and the
+    smallest count."""
     kept = ind.extraction_indicators(extracts)
-    latest = F.max_by(F.struct(*BAR_UPDATE_COLUMNS, F.col("extracted_at").alias("_values_at")), "extracted_at")
-    earliest = F.min_by(F.struct(*KEEP), "extracted_at")
+    latest = F.max(F.struct(F.col("extracted_at").alias("_values_at"), *BAR_UPDATE_COLUMNS))
+    earliest = F.min(F.struct("extracted_at", "dividends", "stock_splits"))
     return (kept.groupBy("symbol", "date").agg(latest.alias("l"), earliest.alias("e"))
             .select("symbol", "date", "l.*", "e.*"))
 

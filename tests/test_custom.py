@@ -1,16 +1,19 @@
 """Extension points and the direction model."""
 
 import datetime as dt
+import json
 import math
 import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import custom as ops
 from barlake.operators import model
 from barlake.plans import custom
+from barlake.sources import provider
 
 
 def test_series_transform_matches_pandas(spark, data_root):
@@ -48,14 +51,41 @@ def test_fetch_reports_failures_and_keeps_others(spark):
     assert "provider error" in failed["BAD"]
 
 
-def test_landed_provider_fetch(spark, data_root):
-    root = os.path.join(data_root, "sf0.001")
-    out = custom.fetch_landed_bars(spark, root)
-    pdf = pd.read_parquet(os.path.join(root, "bar_extracts.parquet"))
-    fetched = out.where(F.col("error").isNull()).groupBy("symbol").agg(F.max("extracted_at").alias("m")).collect()
-    latest = pdf.groupby("symbol")["extracted_at"].max()
-    assert all(pd.Timestamp(r.m) == latest[r.symbol] for r in fetched)
-    assert {r.symbol for r in out.select("symbol").distinct().collect()} == set(pdf.symbol)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_provider_answers_match_plain_python(spark, data_root, tables):
+    root = os.path.join(data_root, tables)
+    answers = pd.read_parquet(os.path.join(root, "provider_answers.parquet"))
+    bars, failed = {}, set()
+    for row in answers.itertuples(index=False):
+        try:
+            assert row.http_status == 200
+            listed = json.loads(row.body)["bars"]
+            assert listed
+            bars[row.request_id] = sorted(
+                (dt.datetime.fromisoformat(b["Date"]), *(None if b[c] is None else float(b[c]) for c in ("Open", "Close", "Stock Splits")),
+                 None if b["Volume"] is None else int(b["Volume"]), row.symbol, row.requested_at.to_pydatetime()) for b in listed)
+        except (AssertionError, ValueError, KeyError, TypeError):
+            failed.add(row.request_id)
+    found = custom.fetch_provider_bars(spark, root).collect()
+    assert {r.request_id for r in found if r.error is not None} == failed
+    good = {}
+    for r in found:
+        if r.error is None:
+            good.setdefault(r.request_id, []).append((r.date, r.open, r.close, r.stock_splits, r.volume, r.symbol, r.extracted_at))
+    assert {i: sorted(rows, key=lambda x: x[0]) for i, rows in good.items()} == bars
+
+
+def test_an_unreadable_value_fails_its_own_answer_only(spark):
+    """Made-up answers of which only the first is fine."""
+    bar = '{"Date": "2024-01-02", "Close": %s, "Volume": %s}'
+    bodies = ['{"bars": [%s]}' % (bar % ("null", "5")), '{"bars": [%s, %s]}' % (bar % ("1.5", "5"), bar % ('"n/a"', "5")),
+              '{"bars": [%s]}' % (bar % ("1.5", '"1.2M"')), '{"bars": [%s]}' % (bar % ("1", "2")).replace("-02", "-32"), '{"bars": []}', "[]", "<html>"]
+    rows = [(i, "AAA", dt.datetime(2024, 1, 3), 200, body) for i, body in enumerate(bodies)]
+    answers = spark.createDataFrame(rows, "request_id long, symbol string, requested_at timestamp_ntz, http_status int, body string")
+    found = {r.request_id: (r.volume, r.error) for r in provider.answer_bars(answers).collect()}
+    unreadable = (None, "unreadable value in a bar")
+    assert found == {0: (5, None), 1: unreadable, 2: unreadable, 3: unreadable, 4: (None, "no data returned"),
+                     5: (None, "answer has no list of bars"), 6: (None, "answer is not JSON")}
 
 
 def test_record_digest_ignores_key_order(spark):

@@ -51,7 +51,7 @@ def test_matches_reference_sql(spark, data_root, scale, name, job, sql, ordered)
 
 # On the odd tables some bars have different rows landed at the same instant, where the latest
 # row is any one of them; the reports that do not depend on that choice must still match.
-ODD_SAFE = ["normalize_columns", "union_feeds", "unique_key_check",
+ODD_SAFE = ["normalize_columns", "extraction_indicators", "union_feeds", "unique_key_check",
             "daily_summary", "top_performers", "stage_counts", "bar_gaps", "corporate_actions",
             "extraction_runs", "run_outcome_counts", "run_error_summary", "symbol_freshness",
             "history_prune", "retry_chains", "backup_readiness", "snapshot_retention"]

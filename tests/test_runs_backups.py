@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 import os
+import shutil
 
 import pandas as pd
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import runs as run_ops
 from barlake.plans import backups, history, intake, market, runs, sync
+from barlake.session import new_work_dir
 from barlake.sinks.backup import BackupError, SnapshotStore
 from barlake.tables import WORKFLOW_RUNS
 
@@ -146,3 +148,25 @@ def test_expiry_lists_snapshots_of_earlier_runs_and_removes_its_own(spark, workd
     assert left == ["20250101", "20250102", "20250104"]
     with pytest.raises(BackupError):
         newest.verify("20250103_000000")
+
+
+def test_rotation_over_nine_nights(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    found = {(r.snapshot_stamp, r.table_name): r.row_count for r in backups.backup_rotation(spark, root).collect()}
+    nights = [dt.datetime(2025, 1, 2, 3) - dt.timedelta(days=ago) for ago in range(7)]
+    expected = {}
+    for table, stamp in backups.STAMPS.items():
+        times = pd.read_parquet(os.path.join(root, f"{table}.parquet"))[stamp]
+        for night in nights:
+            expected[f"{night:%Y%m%d_%H%M%S}", table] = int((times.isna() | (times <= night)).sum())
+    assert found == expected
+
+
+def test_incomplete_backups_displace_no_complete_one(spark):
+    place = new_work_dir(spark, "backups")
+    for day in (1, 2, 3, 4):
+        SnapshotStore(spark, place).backup({"t": spark.range(day)}, dt.datetime(2025, 1, day))
+        if day == 3:  # a run that ended before its manifest
+            shutil.rmtree(f"{place.removeprefix('file:')}/manifest/snapshot=20250103_000000")
+    SnapshotStore(spark, place).expire(keep=2)
+    assert SnapshotStore(spark, place).stamps() == ["20250104_000000", "20250102_000000"]
