@@ -15,7 +15,7 @@ import importlib
 import inspect
 import sys
 
-PLANS = ["market", "history", "intake", "sync", "runs", "backups", "streams", "custom", "operations"]
+PLANS = ["market", "history", "intake", "sync", "runs", "backups", "streams", "custom", "operations", "warehouse"]
 
 
 def _jobs():

@@ -95,9 +95,13 @@ def api_records(responses: DataFrame) -> DataFrame:
     ok = responses.where(F.col("http_status") == 200).withColumn("_v", v).where(F.col("_v").isNotNull())
     arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     elements = F.when(arr.isNotNull(), arr).otherwise(F.array(F.col("_v")))
-    exploded = ok.select("response_id", "fetched_at", F.posexplode(elements).alias("position", "_e"))
+    # A VARIANT holds 38 digits; where a body has longer numbers, the records' own text is kept.
+    own = F.when(arr.isNotNull(), F.from_json("body", "array<string>")).otherwise(F.array("body"))
+    texts = F.when(F.col("body").rlike(r"\d{39}"), own).alias("_texts")
+    exploded = ok.select("response_id", "fetched_at", texts, F.posexplode(elements).alias("position", "_e"))
+    record = F.coalesce(F.col("_texts")[F.col("position")], F.to_json("_e"))
     return exploded.select("response_id", F.col("position").cast("int").alias("position"), "fetched_at",
-                           F.to_json("_e").alias("record"), "_e")
+                           record.alias("record"), "_e")
 
 
 def fetch_errors(responses: DataFrame) -> DataFrame:
@@ -115,6 +119,11 @@ def _typed_records(records: DataFrame) -> DataFrame:
     return with_fields(records.withColumn("_obj", is_object(F.col("_e"))), "_e", SYNC_FIELDS)
 
 
+def _long_integer(kind: Column) -> Column:
+    """Whether a record's id is an integer of more digits than a VARIANT holds."""
+    return (kind == "DOUBLE") & F.get_json_object("record", "$.id").rlike(r"^-?\d{39,}$")
+
+
 def project_sync(records: DataFrame) -> DataFrame:
     """Reduce each record to id, name, value and status, stamped with the fetch time and 'api'.
 
@@ -133,6 +142,7 @@ def project_sync(records: DataFrame) -> DataFrame:
     return df.select(
         "response_id", "position",
         F.when(obj & is_integer_kind(id_k), F.try_variant_get(idv, "$", "decimal(38,0)").cast("string"))
+         .when(obj & _long_integer(id_k), F.get_json_object("record", "$.id"))
          .when(obj & (id_k == "STRING"), F.variant_get(idv, "$", "string")).alias("id"),
         F.when(name_k.isin("MISSING", "VOID"), F.lit(None).cast("string"))
          .otherwise(json_text(name, name_k)).alias("name"),
@@ -153,7 +163,7 @@ def sync_rejects(records: DataFrame) -> DataFrame:
     id_k = F.col("_f_id_k")
     reason = (F.when(~F.col("_obj"), F.lit("not an object"))
               .when(id_k.isin("MISSING", "VOID"), F.lit("missing id"))
-              .when(~is_integer_kind(id_k) & (id_k != "STRING"), F.lit("invalid id")))
+              .when(~is_integer_kind(id_k) & ~_long_integer(id_k) & (id_k != "STRING"), F.lit("invalid id")))
     return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("response_id", "position", "record", "reason"))
 

@@ -15,6 +15,7 @@ Modules:
 * ``backups``  backup, restore, readiness and retention
 * ``streams``  the intake, sync and bar-load streams run until everything landed is processed
 * ``operations``  the daily report across all flows
+* ``warehouse``  rebuilding the stored tables from landed data
 * ``custom``   provider fetch, caller-supplied series and record steps, the direction model
 
 ``market_sql`` and ``runs_sql`` hold DuckDB SQL stating the results of the deterministic reports.

@@ -66,6 +66,11 @@ def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
     return hist.trend_backtest(ind.history_indicators(_extracts(spark, root)))
 
 
+def market_beta(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's beta and correlation with the market as a whole."""
+    return hist.market_beta(ind.history_indicators(_extracts(spark, root)))
+
+
 def monthly_returns(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month close returns per symbol over the consolidated history."""
     return hist.monthly_returns(ind.history_indicators(_extracts(spark, root)))

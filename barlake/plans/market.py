@@ -16,7 +16,8 @@ from barlake.session import new_work_dir
 from barlake.sinks import tables as sinks
 from barlake.sinks.bar_table import BarTable
 from barlake.sources import bars as src
-from barlake.tables import read_table, table_path
+from barlake.sources import provider
+from barlake.tables import MARKET_BARS, MARKET_COLUMNS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -117,6 +118,32 @@ def bar_quality_checks(spark: SparkSession, root: str, now: dt.datetime = RUN_TI
     return sinks.append_with_ids(spark, rows, path)
 
 
+def market_backfill(spark: SparkSession, root: str, now: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Insert the bars that the stored table lacks and the provider's answers hold; returns them.
+
+    Of several answers with a bar the latest counts.  Indicators are computed over the stored and new bars
+    of each symbol together.  Stored bars stay as they are; failed answers are listed in ``failed_answers``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "backfill")
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    table = stored_bars(spark, root, out_dir)
+    answers = provider.answer_bars(spark.read.parquet(table_path(root, "provider_answers")))
+    answers.where("error is not null").select("request_id", "symbol", "extracted_at", "error").write.mode("overwrite").parquet(
+        f"{out_dir}/failed_answers")
+    usable = provider.unadjusted(answers.where("error is null")).where("close is not null and volume is not null")
+    newest = src.latest_per_key(usable.drop("error"), ["symbol", "date"], F.struct("extracted_at", "request_id"))
+    stored = table.read().where("symbol is not null and date is not null")
+    missing = newest.drop("request_id").join(stored.select("symbol", "date"), ["symbol", "date"], "left_anti")
+    fresh = keys.assign_ids(missing, table.max_id())
+    around = stored.join(fresh.select("symbol").distinct(), "symbol", "left_semi").select(*fresh.columns, F.lit(False).alias("_new"))
+    series = ind.add_indicators(fresh.withColumn("_new", F.lit(True)).unionByName(around), order=("date", "id"))
+    inserted = series.where("_new").withColumn("loaded_at", F.lit(str(now)).cast("timestamp_ntz")).select(*MARKET_COLUMNS)
+    inserted.write.mode("overwrite").parquet(f"{out_dir}/inserted")
+    written = spark.read.schema(MARKET_BARS).parquet(f"{out_dir}/inserted")
+    table.insert(written)
+    return written
+
+
 # ---- the batch job -----------------------------------------------------------------------------
 
 def transformed_batch(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME, period: str = "1mo",

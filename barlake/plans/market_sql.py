@@ -20,17 +20,18 @@ def _fin(c: str) -> str:
     return f"CASE WHEN CAST({c} AS VARCHAR) IN ('nan', '-nan', 'inf', '-inf') THEN NULL ELSE {c} END"
 
 
-LATEST_BARS_SQL = """
+_NEWEST = f"extracted_at DESC, {_nn('close')} DESC NULLS LAST, volume DESC NULLS LAST"
+LATEST_BARS_SQL = f"""
 SELECT date, open, high, low, close, volume, dividends, stock_splits, symbol, extracted_at
 FROM bar_extracts
-QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY extracted_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY {_NEWEST}) = 1
 """
 
-BARS_SCAN_SQL = """
+BARS_SCAN_SQL = f"""
 SELECT date, open, high, low, close, volume, dividends, stock_splits, symbol, extracted_at
 FROM bar_extracts
 WHERE extracted_at <= TIMESTAMP '2025-01-02 00:00:00' AND date >= TIMESTAMP '2024-12-02 00:00:00'
-QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY extracted_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY {_NEWEST}) = 1
 """
 
 NORMALIZED_BARS_SQL = "SELECT * FROM bar_extracts"
@@ -262,3 +263,11 @@ SELECT symbol, count(*) AS bars, count(*) FILTER (WHERE held) AS bars_held, prod
        product(CASE WHEN held THEN factor ELSE 1 END) AS trend_growth, min(level) AS trend_low
 FROM l GROUP BY symbol
 """
+
+MARKET_BETA_SQL = f"""
+WITH {_indicators('(' + LATEST_BARS_SQL + ')', 'symbol')},
+m AS (SELECT symbol, daily_return AS r, avg(daily_return) OVER (PARTITION BY date) AS m FROM ind WHERE daily_return IS NOT NULL)
+SELECT symbol, count(*) AS returns, CASE WHEN count(*) > 1 AND min(m) < max(m) THEN covar_samp(r, m) / var_samp(m) END AS beta,
+       CASE WHEN count(*) > 1 AND min(m) < max(m) AND min(r) < max(r) THEN corr(r, m) END AS correlation
+FROM m GROUP BY symbol
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,18 +86,36 @@ class BarTable:
             if held_here:
                 batch.unpersist()
 
+    def max_id(self) -> int:
+        """The greatest id that the table ever had; new ones go above it."""
+        return self._top(self._state()[1])
+
+    def _top(self, state: dict) -> int:
+        return state["max_id"] if state["max_id"] is not None else keys.max_id(self._read(state))
+
     def _load(self, batch: DataFrame, months: list[str], now: dt.datetime) -> None:
         number, state = self._state()
-        top = state["max_id"] if state["max_id"] is not None else keys.max_id(self._read(state))
+        top = self._top(state)
         joined = merge.join_bars(self._read(state, months), batch, now).persist()
-        folder = f"{self.path}/load={number + 1:06d}-{uuid.uuid4().hex[:8]}"
         try:
-            write_market_table(merge.number_new_rows(joined, top), folder)
-            added = joined.where("not _in_t").count()
+            self._write(number, state, merge.number_new_rows(joined, top), months, lambda: top + joined.where("not _in_t").count())
         finally:
             joined.unpersist()
+
+    def insert(self, bars: DataFrame) -> None:
+        """Add numbered bars whose keys the table lacks; nothing else changes."""
+        number, state = self._state()
+        months = sorted(r[0] for r in bars.select(month_of(F.col("date"))).distinct().collect())
+        if months:
+            both = self._read(state, months).unionByName(bars.select(*MARKET_COLUMNS))
+            self._write(number, state, both, months, lambda: max(self._top(state), keys.max_id(bars)))
+
+    def _write(self, number: int, state: dict, bars: DataFrame, months: list[str], top: Callable[[], int]) -> None:
+        """Write whole months to a new folder, then commit it."""
+        folder = f"{self.path}/load={number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        write_market_table(bars, folder)
         written = {month: f"{folder}/{PARTITION}={month}" for month in months}
-        self.log.commit(number + 1, {"base": state["base"], "months": state["months"] | written, "max_id": top + added})
+        self.log.commit(number + 1, {"base": state["base"], "months": state["months"] | written, "max_id": top()})
 
     def publish(self, name: str) -> None:
         """Create or replace the catalog view ``name``, which shows the table as it is now."""

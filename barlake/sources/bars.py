@@ -54,23 +54,28 @@ def period_start(now: dt.datetime, period: str) -> dt.date:
     raise ValueError(f"unknown period {period!r}")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col`` (any one of tied rows).
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` (any one of tied rows).
 
     ``max_by`` is an aggregate, so Spark combines map-side before the shuffle; a key repeated in
     many extractions is reduced locally first.
     """
     others = [c for c in df.columns if c not in keys]
-    packed = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order_col)).alias("_row")
+    packed = F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_row")
     return df.groupBy(*keys).agg(packed).select(*keys, "_row.*").select(*df.columns)
 
 
+def _newest() -> Column:
+    """Orders the landed rows of a bar: by extraction, then close, then volume (undefined ones lowest)."""
+    return F.struct("extracted_at", F.when(~F.isnan("close"), F.col("close")), "volume")
+
+
 def latest_bars(extracts: DataFrame) -> DataFrame:
     """Consolidate landed extractions into one bar per (symbol, date), newest extraction winning.
 
-    Symbols compare exactly. Values are returned as stored, NaN and NULL included.
+    Of differing rows in one extraction the one with the greatest close, then volume, counts.  Symbols compare exactly. Values are returned as stored, NaN and NULL included.
     """
-    return latest_per_key(normalize_columns(extracts), ["symbol", "date"], "extracted_at")
+    return latest_per_key(normalize_columns(extracts), ["symbol", "date"], _newest())
 
 
 def bars_scan(extracts: DataFrame, now: dt.datetime, period: str = "1mo",
@@ -87,7 +92,7 @@ def bars_scan(extracts: DataFrame, now: dt.datetime, period: str = "1mo",
            (F.col("date") >= ntz_literal(start))
     if symbols is not None:
         cond = cond & F.col("symbol").isin(list(symbols))
-    return latest_per_key(bars.where(cond), ["symbol", "date"], "extracted_at")
+    return latest_per_key(bars.where(cond), ["symbol", "date"], _newest())
 
 
 def union_feeds(frames: Sequence[DataFrame], schema=None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.jsonval import parse_json_strict
+from barlake.functions.text import microseconds
 from barlake.sources.bars import normalize_columns, tag_lineage
 from barlake.tables import BAR_COLUMNS
 
@@ -47,3 +48,17 @@ def answer_bars(answers: DataFrame) -> DataFrame:
     named = normalize_columns(each.select("*", "_bar.*"))
     tagged = tag_lineage(named, F.col("symbol"), F.col("requested_at"))
     return tagged.select("request_id", *BAR_COLUMNS, "error")
+
+
+def unadjusted(bars: DataFrame) -> DataFrame:
+    """Bars of an answer on the share basis of their own day.
+
+    The provider restates earlier bars after a split; prices are multiplied, and the volume divided, by
+    the splits on later dates of the same answer, whose length is bounded by the asked period.
+    """
+    later = Window.partitionBy("request_id").orderBy(F.desc("_time")).rangeBetween(Window.unboundedPreceding, -1)
+    ratio = F.coalesce(F.product(F.when(F.col("stock_splits") > 0, F.col("stock_splits"))).over(later), F.lit(1.0))
+    timed = bars.withColumn("_time", microseconds(F.col("date"))).withColumn("_ratio", ratio)
+    prices = {c: F.col(c) * F.col("_ratio") for c in ("open", "high", "low", "close")}
+    volume = F.floor(F.col("volume") / F.col("_ratio") + 0.5)
+    return timed.withColumns(prices | {"volume": volume}).drop("_time", "_ratio")

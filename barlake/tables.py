@@ -81,32 +81,37 @@ CREATE_TABLES_SQL = [
         extracted_at TIMESTAMP_NTZ, daily_return DOUBLE, volatility DOUBLE, price_range DOUBLE,
         price_range_pct DOUBLE, ma_5 DOUBLE, ma_10 DOUBLE,
         loaded_at TIMESTAMP_NTZ DEFAULT current_timestamp()::timestamp_ntz, bar_month STRING
-    ) USING parquet PARTITIONED BY (bar_month)""",
+    ) USING parquet PARTITIONED BY (bar_month) {location}""",
     """CREATE TABLE IF NOT EXISTS {ns}.webhook_data (
         id BIGINT, name STRING, email STRING, received_at TIMESTAMP_NTZ, source STRING, data STRING
-    ) USING parquet""",
+    ) USING parquet {location}""",
     """CREATE TABLE IF NOT EXISTS {ns}.sync_data (
         id STRING, name STRING, value DOUBLE, status STRING, synced_at TIMESTAMP_NTZ, source STRING
-    ) USING parquet""",
+    ) USING parquet {location}""",
     """CREATE TABLE IF NOT EXISTS {ns}.etl_audit_log (
         id BIGINT, pipeline_run_id STRING, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ,
         status VARCHAR(20), records_processed BIGINT, error_message STRING, duration_seconds DOUBLE
-    ) USING parquet""",
+    ) USING parquet {location}""",
     """CREATE TABLE IF NOT EXISTS {ns}.data_quality_checks (
         id BIGINT, check_time TIMESTAMP_NTZ DEFAULT current_timestamp()::timestamp_ntz,
         check_name VARCHAR(100), check_status VARCHAR(20), records_checked BIGINT,
         issues_found BIGINT, details STRING
-    ) USING parquet""",
+    ) USING parquet {location}""",
 ]
 
 
-def create_tables(spark: SparkSession, namespace: str = "market") -> list[str]:
-    """Create the namespace and the typed stored tables if they are absent; returns table names."""
+STORED_NAMES = ("market_data", "webhook_data", "sync_data", "etl_audit_log", "data_quality_checks")
+
+
+def create_tables(spark: SparkSession, namespace: str = "market", location: str | None = None) -> list[str]:
+    """Create the namespace and the typed stored tables if they are absent; returns table names.
+
+    Their files stand below ``location``, or else where the catalog puts them.
+    """
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-    for ddl in CREATE_TABLES_SQL:
-        spark.sql(ddl.format(ns=namespace))
-    return [f"{namespace}.{n}" for n in ("market_data", "webhook_data", "sync_data",
-                                         "etl_audit_log", "data_quality_checks")]
+    for name, ddl in zip(STORED_NAMES, CREATE_TABLES_SQL, strict=True):
+        spark.sql(ddl.format(ns=namespace, location=f"LOCATION '{location}/{name}'" if location else ""))
+    return [f"{namespace}.{n}" for n in STORED_NAMES]
 
 
 def table_path(root: str, name: str) -> str:

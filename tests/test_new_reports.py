@@ -8,11 +8,15 @@ import brute
 import pandas as pd
 import pytest
 from oracle import compare, duckdb_frame
+from pyspark.sql import functions as F
 
+from barlake.functions.text import iso_utc_millis
 from barlake.operators import history as hist
+from barlake.operators import records as rec
 from barlake.operators import runs as run_ops
-from barlake.plans import history, intake, market_sql, operations, runs, runs_sql, sync
-from barlake.tables import WORKFLOW_RUNS
+from barlake.plans import history, intake, market, market_sql, operations, runs, runs_sql, sync, warehouse
+from barlake.sources import provider
+from barlake.tables import SYNC_RESPONSES, WORKFLOW_RUNS
 
 TABLES = ["sf0.001", "odd"]
 
@@ -142,3 +146,82 @@ def test_trend_backtest_with_zero_closes(spark):
         best = max(best, growth)
         low = min(low, growth / best)
     _same(hist.trend_backtest(bars), [("AAA", 6, held, 0.0, growth, low)])
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_market_beta(spark, data_root, tables):
+    root = os.path.join(data_root, tables)
+    assert not compare(history.market_beta(spark, root), duckdb_frame(root, market_sql.MARKET_BETA_SQL))
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_warehouse_rebuild_accounts_for_every_record(spark, data_root, tables, workdir):
+    root = os.path.join(data_root, tables)
+    name = f"rebuild_of_{tables.replace('.', '_')}"
+    bars = market.history_indicators(spark, root)
+    too_long = bars.where("length(symbol) > 10").count()
+    expected = {
+        "market_data": (bars.count() - too_long, too_long),
+        "webhook_data": (intake.validate_required(spark, root).count(), intake.intake_rejects(spark, root).count()),
+        "sync_data": (sync.sync_project(spark, root).where("id is not null").select("id").distinct().count(), sync.sync_rejects(spark, root).count()),
+        "etl_audit_log": (runs.audit_log(spark, root).count(), 0),
+        "data_quality_checks": (10, 0),
+    }
+    for _ in range(2):
+        found = warehouse.warehouse_rebuild(spark, root, namespace=name, location=workdir).collect()
+        assert {r.table_name: (r.rows_stored, r.rows_rejected) for r in found} == expected
+    assert spark.sql(f"SELECT max(length(symbol)) FROM {name}.market_data").first()[0] <= 10
+    assert spark.table(f"{name}.data_quality_checks").select("id").distinct().count() == 10
+
+
+def test_market_backfill(spark, data_root, workdir):
+    root = os.path.join(data_root, "sf0.01")
+    stored = _table(root, "market_bars")
+    known = set(zip(stored.symbol, stored.date, strict=True))
+    candidates = {}
+    for row in provider.answer_bars(spark.read.parquet(f"{root}/provider_answers.parquet")).where("error is null").collect():
+        if row.close is not None and row.volume is not None and (row.symbol, row.date) not in known:
+            key = row.symbol, row.date
+            candidates[key] = max(candidates.get(key, (row.extracted_at, row.request_id)), (row.extracted_at, row.request_id))
+    inserted = market.market_backfill(spark, root, out_dir=workdir).collect()
+    assert {(r.symbol, r.date): r.extracted_at for r in inserted} == {k: v[0] for k, v in candidates.items()}
+    assert len({r.id for r in inserted}) == len(inserted) and min(r.id for r in inserted) > stored.id.max()
+    table = market.stored_bars(spark, root, workdir).read()
+    assert table.count() == len(stored) + len(inserted)
+    one = max(inserted, key=lambda r: (r.symbol, r.date))
+    closes = [r.close for r in table.where(f"symbol = '{one.symbol}'").orderBy("date", "id").collect()][-5:]
+    closes = [c for c in closes if c is not None and c == c]
+    if one.date == table.where(f"symbol = '{one.symbol}'").agg({"date": "max"}).first()[0]:
+        assert one.ma_5 == pytest.approx(sum(closes) / len(closes))
+    assert market.market_backfill(spark, root, out_dir=workdir).count() == 0
+
+
+def test_fetched_bars_before_a_split(spark):
+    """Made-up bars of one answer around a three-for-one split."""
+    bars = [(1, dt.datetime(2024, 1, d), 10.0, 10.0, 10.0, close, 7, split) for d, close, split in ((1, 10.0, 0.0), (2, 11.0, 3.0), (3, 12.0, 0.0))]
+    frame = spark.createDataFrame(bars, "request_id long, date timestamp_ntz, open double, high double, low double, close double, volume long, stock_splits double")
+    assert sorted((r.date.day, r.close, r.volume) for r in provider.unadjusted(frame).collect()) == [(1, 30.0, 2), (2, 11.0, 7), (3, 12.0, 7)]
+
+
+def test_long_ids_keep_their_digits(spark):
+    """Made-up records whose ids have more digits than a decimal."""
+    long = "1234567890" * 4
+    bodies = [f'[{{"id": {long}, "name": "a"}}, {{"id": {long}.5}}, {{"id": 7}}]', f'{{"id": -{long}}}']
+    rows = [(i, "u", dt.datetime(2024, 1, 1), 200, body) for i, body in enumerate(bodies)]
+    records = rec.api_records(spark.createDataFrame(rows, SYNC_RESPONSES))
+    found = [(r.response_id, r.position, r.id) for r in rec.project_sync(records).orderBy("response_id", "position").collect()]
+    assert found == [(0, 0, long), (0, 1, None), (0, 2, "7"), (1, 0, f"-{long}")]
+    assert [r.reason for r in rec.sync_rejects(records).collect()] == ["invalid id"]
+    assert long in records.first().record
+
+
+def test_time_text_at_a_clock_change(spark):
+    """A time that the session's zone skips."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Havana")
+    try:
+        row = spark.sql("SELECT timestamp_ntz '2024-03-10 00:00:00' AS t, timestamp_ntz '2024-03-10 00:00:00.12' AS u")
+        assert tuple(row.select(iso_utc_millis(F.col("t")), iso_utc_millis(F.col("u"))).first()) == (
+            "2024-03-10T00:00:00.000Z", "2024-03-10T00:00:00.120Z")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
