@@ -48,4 +48,4 @@ def expired_stamps(catalog: DataFrame, keep: int = C.SNAPSHOTS_KEPT) -> DataFram
 
 def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
     """True when two frames hold the same rows with the same multiplicities (NaN equals NaN)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return a.count() == b.count() and a.exceptAll(b).isEmpty()

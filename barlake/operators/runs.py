@@ -51,14 +51,15 @@ def run_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
         "workflow_name", "runs", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p95_seconds"))
 
 
-def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def retry_chains(runs: DataFrame) -> DataFrame:
     """Resolve every execution to the original run it retries, through any number of hops.
 
     Pointer jumping: each round joins every unresolved execution's pointer with the pointer's own
     pointer, doubling the hops covered, so a chain of length L resolves in about log2(L) rounds.
     A chain that ends at a NULL link or at an id absent from the table is resolved; after
     ceil(log2(n)) + 1 rounds anything unresolved lies on a cycle and gets NULL root and depth.
-    Only counts reach the driver; lineage is cut with ``checkpoint`` every few rounds.
+    Only counts reach the driver; each round is written with ``checkpoint`` and
+    computed once.
     """
     ids = runs.select("execution_id").distinct()
     links = runs.select("execution_id", "retry_of").dropDuplicates(["execution_id"])
@@ -73,7 +74,7 @@ def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     n = ids.count()
     max_rounds = max(1, (max(n, 1) - 1).bit_length() + 1)
     state = reliable_checkpoint(state)
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
         nxt = state.select(F.col("execution_id").alias("ptr"), F.col("ptr").alias("ptr2"),
@@ -83,9 +84,7 @@ def retry_chains(runs: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         moved = state.where(~F.col("done")).join(nxt, "ptr", "left").select(
             "execution_id", F.col("ptr2").alias("ptr"), (F.col("depth") + F.col("depth2")).alias("depth"),
             F.col("done2").alias("done"))
-        state = resolved.unionByName(moved)
-        if (i + 1) % checkpoint_every == 0:
-            state = reliable_checkpoint(state)
+        state = reliable_checkpoint(resolved.unionByName(moved))
     return state.select(
         "execution_id",
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),

@@ -102,7 +102,7 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
 def sync_quality_checks(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME,
                         out_dir: str | None = None) -> DataFrame:
     """Run the sync-table checks over the merged table and append them to data_quality_checks."""
-    rows = quality.sync_quality_checks(merged_sync(spark, root), now)
+    rows = quality.sync_quality_checks(sync_upsert(spark, root), now)
     path = f"{out_dir or new_work_dir(spark, 'quality')}/data_quality_checks"
     return sinks.append_with_ids(spark, rows, path)
 

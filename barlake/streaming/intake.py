@@ -62,6 +62,7 @@ def process_intake_batch(spark: SparkSession, batch: DataFrame, batch_id: int, o
             # a replay appends the same rows again, which the batch filter ignores for itself.
             (classified.select("seq", F.lit(batch_id).alias("batch_id"),
                                F.floor(F.col("seq") / SEQ_BLOCK).cast("long").alias("seq_block"))
+             .repartition("seq_block")  # one file per block, which has bounded size
              .write.mode("append").partitionBy("seq_block").parquet(seen_dir))
             (rec.intake_receipts(written).select(F.to_json(F.struct("success", "message", "id")).alias("value"))
              .write.mode("overwrite").text(f"{receipts}/batch_id={batch_id}"))
