@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.session import new_work_dir
+
 #: Largest share of good documents of a stratum that the rules may reject.
 RISK = 0.05
 #: Probability that this limit is broken in any stratum.
@@ -172,23 +174,26 @@ def proven_levels(labelled: DataFrame, risk: float = RISK, error: float = ERROR)
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the text statistics, base_failed and kept to ``docs``.
+    """The columns of ``docs`` but for text, with the text statistics, base_failed and kept.
 
     A document fails the base rules with under 50 words or over half of them in repeated three-word
     windows.  Others are kept unless the proven level of their stratum, the language, rejects them.
     ``labels`` marks documents with quality 1 (good) or 0 by ``doc_id``; of repeated labels the lowest
     counts, null ones are ignored.  Null languages form a stratum of their own.  Null and empty
-    texts have no words and fail.  The result columns replace columns of the same names.
+    texts have no words and fail.  The result columns replace columns of the same names.  Texts are measured
+    once; what was measured is written under ``spark.checkpoint.dir``.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *LEVELS]
     docs = docs.drop(*names, "_stratum", "_level")
     stratum = F.coalesce("lang", F.lit(""))
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    labelled = text_statistics(docs.select("doc_id", "lang", "text").join(marked, "doc_id")).where(~base_failed())
+    folder = f"{new_work_dir(docs.sparkSession, 'quality_rules')}/measured"
+    text_statistics(docs).drop("text").withColumn("base_failed", base_failed()).write.parquet(folder)
+    measured = docs.sparkSession.read.parquet(folder)
+    labelled = measured.join(marked, "doc_id").where("not base_failed")
     levels = proven_levels(
         labelled.select(stratum.alias("stratum"), (F.col("_quality") == 1).alias("good"), rejecting_level().alias("level"))
     )
-    measured = text_statistics(docs).withColumn("base_failed", base_failed())
     allowed = levels.select(F.col("stratum").alias("_stratum"), F.col("level").alias("_level"))
     judged = measured.join(allowed, stratum == F.col("_stratum"), "left")
     passes = F.col("_level").isNull() | (rejecting_level() > F.col("_level"))
