@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
+from barlake.llm.textblocks import text_blocks
+from barlake.llm.tokens import encoded_blocks
+
 #: How these vocabularies split a text before its bytes are merged.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -17,10 +22,13 @@ def token_bytes(path: str) -> dict[bytes, int]:
     """The tokens of a byte-level vocabulary file, without its special tokens.
 
     The file writes bytes that are no visible characters as characters from U+0100 on.  Raises
-    ``ValueError`` for a vocabulary whose ids don't follow the order of its merge rules.
+    ``ValueError`` for a vocabulary of another kind, or whose ids don't follow the order of its merge rules.
     """
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        vocabulary = json.load(file)
+    model, split = vocabulary["model"], vocabulary["pre_tokenizer"] or {}
+    if vocabulary["normalizer"] or split.get("type") != "ByteLevel" or not split.get("use_regex") or split.get("add_prefix_space"):
+        raise ValueError(f"{path} doesn't split plain text by the common pattern")
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in visible]
     codes = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(others)}
@@ -30,6 +38,25 @@ def token_bytes(path: str) -> dict[bytes, int]:
     return {bytes(codes[c] for c in token): i for token, i in model["vocab"].items() if all(c in codes for c in token)}
 
 
+def ranked_blocks(
+    batches: Iterable[pa.RecordBatch], column: str, path: str, end_id: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Like :func:`barlake.llm.tokens.encoded_blocks`, by ranks where the vocabulary allows it.
+
+    Special tokens in a text count as such.
+    """
+    try:
+        encoder = rank_encoder(path)
+    except ValueError:
+        yield from encoded_blocks(batches, column, path, end_id)
+        return
+    end = np.array([end_id], np.uint32)
+    for rows, _, _ in text_blocks(batches, column):
+        ids = [part for text in rows.column(column).to_pylist() for part in (encoder.encode(text, special=True), end)]
+        bounds = np.cumsum([0, *map(len, ids)])[::2]
+        yield rows, np.concatenate(ids), bounds
+
+
 @lru_cache(maxsize=1)
 def rank_encoder(path: str) -> RankEncoder:
     """The encoder of this Python worker, kept from task to task."""
@@ -37,17 +64,21 @@ def rank_encoder(path: str) -> RankEncoder:
 
 
 class RankEncoder:
-    """Encodes texts as the tokenizers library does, with special tokens in them as plain text."""
+    """Encodes texts as the tokenizers library does."""
 
     def __init__(self, path: str):
-        self._path = path
         self.tokens = token_bytes(path)
         self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.tokens, special_tokens={})
 
-    def encode(self, text: str) -> np.ndarray:
-        try:
-            return self._encoding.encode_to_numpy(text, disallowed_special=())
-        except ValueError:  # the pattern gives up on millions of white space characters in a row
-            library = Tokenizer.from_file(self._path)
-            library.encode_special_tokens = True
-            return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+        self._library = Tokenizer.from_file(path)
+        self._special = [token.content for token in self._library.get_added_tokens_decoder().values()]
+
+    def encode(self, text: str, special: bool = False) -> np.ndarray:
+        """The ids of a text; special tokens in it are plain text unless ``special``."""
+        if not (special and any(token in text for token in self._special)):
+            try:
+                return self._encoding.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # the pattern gives up on millions of white space characters in a row
+                pass
+        self._library.encode_special_tokens = not special
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.tokens import encoded_blocks
+from barlake.llm.byte_pairs import ranked_blocks
 from barlake.session import new_work_dir
 
 CAPACITY = 1024
@@ -54,7 +54,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
         base = TaskContext.get().partitionId() * _PER_TASK
         used = 0
         filling: dict[int, tuple[int, int, int]] = {}  # class: sequence, pieces and tokens in it
-        for rows, ids, bounds in encoded_blocks(batches, "text", tokenizer, end_id):
+        for rows, ids, bounds in ranked_blocks(batches, "text", tokenizer, end_id):
             data = ids.astype("<u4").tobytes()
             owner, out = [], []
             for doc, (low, high) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):

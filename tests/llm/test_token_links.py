@@ -101,6 +101,8 @@ def test_pair_counts(spark):
 
 def test_ids_of_odd_texts(paths):
     library, ranks = Tokenizer.from_file(paths[0]), RankEncoder(paths[0])
+    for text in ("a <|endoftext|>b", "<|endoftext|>", "plain"):
+        assert ranks.encode(text, special=True).tolist() == library.encode(text, add_special_tokens=False).ids
     library.encode_special_tokens = True
     for text in [*(r[1] or "" for r in _rows()), " " * 2_000_000 + "x"]:
         assert ranks.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
