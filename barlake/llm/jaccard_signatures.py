@@ -1,10 +1,13 @@
 """Signatures of shingle sets that make similar sets meet, by partitioning the universe of shingles.
 
 Two sets with a Jaccard similarity of at least s differ in at most (1/s - 1) n shingles, n being the
-size of the smaller.  All shingles are dealt into segments by their hash.  With more segments than
-differences, similar sets agree in some segment completely; with more than half as many, in some
-segment up to one shingle.  Whole segments are cheap to register, segments with one shingle deleted
-are fuller and so more selective.
+size of the smaller.  All shingles are dealt into segments by their hash.  Of more segments than
+differences, similar sets agree in one completely; of more than half as many, in one up to a shingle.
+Whole segments are cheap to register, segments with one shingle deleted are fuller and so more selective.
+
+If others register all segments, a set is free in what it looks up: a whole segment counts for one, a
+segment with deletions for two, and the sum must exceed the differences.  Sets that have little in common
+meet in segments with few shingles left, so these are looked up whole, or not at all.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ BAND = 1.5
 #: Segments of a band beyond those its largest sets register.
 SPARE = 1.25
 
+#: Shingles from which a segment is looked up with deletions.
+SELECTIVE = 4
+
 #: Bits of a shingle's hash; the others number the texts of a block.
 BITS = 50
 MOST_TEXTS = (1 << (64 - BITS)) - 1
@@ -90,16 +96,30 @@ def parities(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def signatures(shingles: np.ndarray, bounds: np.ndarray, deletions: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The registered segments of each set: the set's index, and a key of the segment's band, number and
-    shingles.  Similar sets share at least one key.
+def _allotted(fullness: np.ndarray, first: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """What each segment counts for, 0 to 2, so that the segments of every set count for ``needed``.
 
-    By default a set registers whole segments: one more than can differ, and of all its segments the
-    fullest.  With ``deletions`` it registers half as many, twice as full, also with each of their shingles deleted.
+    The segments of a set stand together from ``first`` on, the fullest first.
+    """
+    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(fullness))))
+    worth = np.where(fullness >= SELECTIVE, 2, 1)
+    worth[(np.add.reduceat(worth, first) < needed)[owner]] = 2
+    before = np.cumsum(worth) - worth
+    return np.clip(needed[owner] - (before - before[first][owner]), 0, worth)
+
+
+def signatures(
+    shingles: np.ndarray, bounds: np.ndarray, deletions: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments of each set: the set's index, a key of the segment's band, number and shingles, and
+    whether the set looks the key up.  Of two similar sets each looks up a key that the other has.
+
+    By default these are whole segments, and a set only has those that it looks up, one more than can
+    differ.  With ``deletions`` there are half as many, twice as full, also with each of their shingles deleted.
     """
     size = np.diff(bounds)
     own = np.searchsorted(bands(), size, "right") - 1
-    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    owners, keys, asked = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
     for above in (0, 1):
         # a set also registers in the next band if a similar larger set can lie there
         band = own + above
@@ -107,7 +127,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, deletions: bool = False
         if not len(joined):
             continue
         most = most_differences(bands()[band[joined] + 1] - 1)
-        segments = most // 2 + 1 if deletions else (SPARE * (most + 1)).astype(np.int64)
+        segments = (SPARE * (most // 2 + 1 if deletions else most + 1)).astype(np.int64)
         sizes = size[joined]
         member = np.repeat(np.arange(len(joined)), sizes)
         token = mixed(shingles[np.repeat(bounds[joined] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(member))])
@@ -120,15 +140,19 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, deletions: bool = False
         total = np.zeros(len(owner), np.uint64)
         np.add.at(total, segment, shares)
         key = mixed(total + place)
-        if deletions:
-            owners += [joined[owner], joined[member]]
-            keys += [key, mixed(total[segment] - shares + place[segment])]
-            continue
         fullness = np.minimum(np.bincount(segment, minlength=len(owner)), 255).astype(np.uint64)
         # the fullest segments of each set first, ties in the order of the keys
         order = np.argsort((owner.astype(np.uint64) << np.uint64(40)) | ((np.uint64(255) - fullness) << high) | (key >> high))
         rank = np.arange(len(order)) - first[owner[order]]
+        if deletions:
+            allotted = np.zeros(len(owner), np.int64)
+            allotted[order] = _allotted(fullness[order].astype(np.int64), first, most_differences(sizes) + 1)
+            owners += [joined[owner], joined[member]]
+            keys += [key, mixed(total[segment] - shares + place[segment])]
+            asked += [allotted > 0, allotted[segment] > 1]
+            continue
         taken = order[rank <= most_differences(sizes)[owner[order]]]
         owners.append(joined[owner[taken]])
         keys.append(key[taken])
-    return np.concatenate(owners), np.concatenate(keys)
+        asked.append(np.ones(len(taken), bool))
+    return np.concatenate(owners), np.concatenate(keys), np.concatenate(asked)

@@ -63,7 +63,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, digest in enumerate(digests.tolist()):
             fresh[i] = digest not in seen
             seen.add(digest)
-        owner, keys = signatures(shingles, bounds)
+        owner, keys, _ = signatures(shingles, bounds)
         kept = fresh[owner]
         return pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(digests[owner[kept]].view(np.int64))], ["key", "set"])
 
@@ -74,14 +74,15 @@ def _deletion_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         lists = batch.column("shingles")
         bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        owner, keys = signatures(lists.flatten().to_numpy().view(np.uint64), bounds, deletions=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("set").take(pa.array(owner))], ["key", "set"])
+        owner, keys, asked = signatures(lists.flatten().to_numpy().view(np.uint64), bounds, deletions=True)
+        columns = [pa.array(keys.view(np.int64)), batch.column("set").take(pa.array(owner)), pa.array(asked)]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "set", "asked"])
 
 
 def _shared(keyed: DataFrame) -> DataFrame:
     """The rows of keys that more than one set has."""
     group = Window.partitionBy("key")
-    return keyed.withColumns({"low": F.min("set").over(group), "high": F.max("set").over(group)}).where("low != high").select("key", "set")
+    return keyed.withColumns({"low": F.min("set").over(group), "high": F.max("set").over(group)}).where("low != high").select(*keyed.columns)
 
 
 def _labelled(shared: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -100,9 +101,12 @@ def _centre_pairs(labelled: DataFrame, number: int) -> DataFrame:
 
 
 def _cross_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets of a key that are in different components, unless sizes or parities rule a link out."""
+    """The sets of a key that are in different components, unless sizes or parities rule a link out.
+
+    One of the two must look the key up; as either does so for some key, it can be the greater one."""
     known = labelled.join(sets.drop("shingles"), "set")
-    left, right = (known.select("key", F.struct("set", "component", "size", *PARITIES).alias(side)) for side in "ab")
+    left, right = (known.select("key", "asked", F.struct("set", "component", "size", *PARITIES).alias(side)) for side in "ab")
+    right = right.where("asked")
     apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITIES), F.lit(0))
     least = F.least("a.size", "b.size")
     possible = (PERCENT * F.greatest("a.size", "b.size") <= 100 * least) & (PERCENT * apart <= (100 - PERCENT) * least)
@@ -170,9 +174,9 @@ def group_similar(docs: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
     small, crowded = _split_crowds(_labelled(shared, links))
     crowd = crowded.select("set", "component").distinct()
-    again = sets.join(crowd, "set", "left_semi").mapInArrow(_deletion_keys, "key long, set long")
-    met = _shared(again).distinct().join(crowd, "set").select("key", "set", "component")
-    pairs = _cross_pairs(small, sets).union(_cross_pairs(met, sets))
+    again = sets.join(crowd, "set", "left_semi").mapInArrow(_deletion_keys, "key long, set long, asked boolean")
+    met = _shared(again).distinct().join(crowd, "set")
+    pairs = _cross_pairs(small.withColumn("asked", F.lit(True)), sets).union(_cross_pairs(met, sets))
     links = links.union(kept(_similar(pairs, sets), "cross_links"))
 
     labels = connected_components(links).withColumnRenamed("id", "set")
