@@ -88,8 +88,8 @@ def api_records(responses: DataFrame) -> DataFrame:
     """One record per element of each landed API response (status 200, valid JSON).
 
     An array yields one record per element with its position from 0; any other JSON value yields
-    one record at position 0.  Columns: response_id, position, fetched_at, record (JSON text) and
-    ``_e`` (the element as VARIANT, for later steps).
+    one record at position 0.  Columns: response_id, position, fetched_at, record (JSON text) and, for
+    later steps, ``_e`` (the element as VARIANT) and ``_own`` (its own text, where its body has long numbers).
     """
     v = parse_json_strict(F.col("body"))
     ok = responses.where(F.col("http_status") == 200).withColumn("_v", v).where(F.col("_v").isNotNull())
@@ -97,11 +97,11 @@ def api_records(responses: DataFrame) -> DataFrame:
     elements = F.when(arr.isNotNull(), arr).otherwise(F.array(F.col("_v")))
     # A VARIANT holds 38 digits; where a body has longer numbers, the records' own text is kept.
     own = F.when(arr.isNotNull(), F.from_json("body", "array<string>")).otherwise(F.array("body"))
-    texts = F.when(F.col("body").rlike(r"\d{39}"), own).alias("_texts")
-    exploded = ok.select("response_id", "fetched_at", texts, F.posexplode(elements).alias("position", "_e"))
-    record = F.coalesce(F.col("_texts")[F.col("position")], F.to_json("_e"))
+    ok = ok.withColumn("_texts", F.when(F.col("body").rlike(r"\d{39}"), own))  # once per body, not per record
+    exploded = ok.select("response_id", "fetched_at", "_texts", F.posexplode(elements).alias("position", "_e"))
+    own = F.col("_texts")[F.col("position")]
     return exploded.select("response_id", F.col("position").cast("int").alias("position"), "fetched_at",
-                           record.alias("record"), "_e")
+                           F.coalesce(own, F.to_json("_e")).alias("record"), "_e", own.alias("_own"))
 
 
 def fetch_errors(responses: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def _typed_records(records: DataFrame) -> DataFrame:
 
 def _long_integer(kind: Column) -> Column:
     """Whether a record's id is an integer of more digits than a VARIANT holds."""
-    return (kind == "DOUBLE") & F.get_json_object("record", "$.id").rlike(r"^-?\d{39,}$")
+    return (kind == "DOUBLE") & F.get_json_object("_own", "$.id").rlike(r"^-?\d{39,}$")
 
 
 def project_sync(records: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def project_sync(records: DataFrame) -> DataFrame:
     return df.select(
         "response_id", "position",
         F.when(obj & is_integer_kind(id_k), F.try_variant_get(idv, "$", "decimal(38,0)").cast("string"))
-         .when(obj & _long_integer(id_k), F.get_json_object("record", "$.id"))
+         .when(obj & _long_integer(id_k), F.get_json_object("_own", "$.id"))
          .when(obj & (id_k == "STRING"), F.variant_get(idv, "$", "string")).alias("id"),
         F.when(name_k.isin("MISSING", "VOID"), F.lit(None).cast("string"))
          .otherwise(json_text(name, name_k)).alias("name"),
