@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.tokens import encoded_blocks
+from barlake.llm.byte_pairs import ranked_blocks
 
 #: The id that closes each document.
 END_ID = 1
@@ -33,32 +33,33 @@ ORC_OPTIONS = {
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Write the ids of every document, closed by ``end_id``, to ORC files in ascending order of doc_id.
 
-    Rows are doc_id, ids, part (the number of the file in order) and before (the ids of earlier documents in
-    the file).  Null ids come first; documents of one id are ordered by text; a null or empty text has the end
+    Rows are doc_id, ids, part (the number of the file in order), and before and after (the ids in the file up to
+    the document and with it).  Null ids come first; documents of one id are ordered by text; a null or empty text has the end
     id alone.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for rows, ids, bounds in encoded_blocks(batches, "text", tokenizer, end_id):
+        for rows, ids, bounds in ranked_blocks(batches, "text", tokenizer, end_id):
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
             numbers = pa.array(np.full(len(rows), part, np.int32))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), lists, numbers, pa.array(before + bounds[:-1])], ["doc_id", "ids", "part", "before"]
+                [rows.column("doc_id"), lists, numbers, pa.array(before + bounds[:-1]), pa.array(before + bounds[1:])],
+                ["doc_id", "ids", "part", "before", "after"],
             )
             before += int(bounds[-1])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    encoded = ordered.mapInArrow(encode, f"doc_id {kind}, ids array<int>, part int, before long")
+    encoded = ordered.mapInArrow(encode, f"doc_id {kind}, ids array<int>, part int, before long, after long")
     encoded.write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the files with doc_id, ids and start, the number of ids of all documents before."""
     rows = spark.read.orc(path)
-    sizes = rows.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("size"))  # one row per file
+    sizes = rows.groupBy("part").agg(F.max("after").alias("size"))  # one row per file
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
     return rows.join(F.broadcast(offsets), "part").select("doc_id", "ids", (F.col("offset") + F.col("before")).alias("start"))

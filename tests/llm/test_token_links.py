@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from barlake.llm import token_links
-from barlake.llm.byte_pairs import RankEncoder, token_bytes
+from barlake.llm.byte_pairs import RankEncoder, WordRankEncoder, rank_encoder, token_bytes
 
 ODD = ["a", " ", "   x", "▁", "a ▁b", "<|endoftext|> </s>", "\x00\t\n\n\n  y", "é \U0001f600\U0001f601 ༀ中文字", "a　 b",
        " " * 3000 + "x" + " " * 50, "\n" * 999 + " " * 77, "word" * 3000, "don't 'S 123456789", "中" * 500]
@@ -106,3 +106,17 @@ def test_ids_of_odd_texts(paths):
     library.encode_special_tokens = True
     for text in [*(r[1] or "" for r in _rows()), " " * 2_000_000 + "x"]:
         assert ranks.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_ids_of_marked_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, ranks = Tokenizer.from_file(path), rank_encoder(path)
+    assert isinstance(ranks, WordRankEncoder)
+    for text in ("a <|endoftext|>b", "<|startoftext|>", "Plain  words", ""):
+        assert ranks.encode(text, special=True).tolist() == library.encode(text, add_special_tokens=False).ids
+    library.encode_special_tokens = True
+    rng = random.Random(3)
+    letters = [*"abcstmdrevlST", "'s", "'", "'LL", " ", "\n", "\x1c", "\x85", "\u180e", "\u200b", ".", ",!", "12", "\u00bd", "e\u0301", "\u00c9", "\u03a3", "\u0130", "\u4e2d"]
+    made_up = ["".join(rng.choices(letters, k=rng.randint(1, 15))) for _ in range(5000)]
+    for text in [*ODD, *made_up]:
+        assert ranks.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
