@@ -2,9 +2,10 @@
 
 Every page is read as nested containers.  A container that holds text is a slot of the host's
 template.  The pages on which a slot or a text in it occurs form a vector; a text whose vector equals
-that of its slot stands on every page and was written by the template.  All other text is the
-article, whichever slots it fills.  Spark adds up fingerprints of the vectors, so a template is found
-without gathering the pages of its host.
+that of its slot stands on every page, in one class with the slot.  A container that holds nothing but
+such texts, also in the containers nested in it, was written by the template.  All other containers are
+filled by the article and stay whole, with headings that all articles have.  Spark adds up fingerprints
+of the vectors, so a template is found without gathering the pages of its host.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.url_rules import url_host
+from barlake.session import new_work_dir
 
 #: Fewest pages that show that a text is part of the template.
 TEMPLATE_PAGES = 5
@@ -63,17 +65,19 @@ def _is_chrome(tag: str, names: dict[str, str], in_article: bool) -> bool:
     return False
 
 
-def page_blocks(page: str) -> list[tuple[str, str]]:
-    """The text blocks of a page in order, each with the path of containers it stands in.  Text outside
-    articles, such as menus and adverts, is left out."""
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []  # element, path, whether it is left out
+def page_blocks(page: str) -> tuple[list[tuple[str, int, str]], list[int]]:
+    """The text blocks of a page in order, each with the path of containers it stands in and the number of
+    the innermost, and for each container the number of the one around it.  Text outside articles, such as
+    menus and adverts, is left out."""
+    blocks: list[tuple[str, int, str]] = []
+    around = [0]  # the page itself is container 0
+    stack: list[tuple[str, str, bool, int]] = []  # element, path, whether it is left out, container
     line: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         if text:
-            blocks.append((stack[-1][1] if stack else "", text))
+            blocks.append((stack[-1][1], stack[-1][3], text) if stack else ("", 0, text))
         line.clear()
 
     at = 0
@@ -106,14 +110,16 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         chrome = _is_chrome(tag, names, any(s[0] in MAIN_TAGS for s in stack))
         if inline and not chrome:
             continue
-        path = stack[-1][1] if stack else ""
+        path, box = (stack[-1][1], stack[-1][3]) if stack else ("", 0)
         if not inline and tag not in OPEN_ENDED and not re.fullmatch(r"h[1-6]|pre|blockquote|ul|ol|dl|table|tbody|thead", tag):
             path += f"/{tag}" + "".join(f".{c}" for c in names.get("class", "").split())
-        stack.append((tag, path, left_out or chrome))
+            around.append(box)
+            box = len(around) - 1
+        stack.append((tag, path, left_out or chrome, box))
     if not (stack and stack[-1][2]):
         line.append(page[at:])
     flush()
-    return blocks
+    return blocks, around
 
 
 def _token(path: str, text: str = "") -> int:
@@ -127,7 +133,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for host, key, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
-            found = {(_token(path), _token(path, text)) for path, text in page_blocks(page)}
+            found = {(_token(path), _token(path, text)) for path, _, text in page_blocks(page)[0]}
             out += [(host, key, slot, text) for slot, text in found | {(slot, slot) for slot, _ in found}]
         columns = list(zip(*out, strict=True)) or [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
@@ -146,33 +152,39 @@ def template_texts(tokens: DataFrame) -> DataFrame:
 
 
 def article_text(page: str, constant: list[int] | None) -> str:
-    """The text of a page less the template's texts.
+    """The text of a page less the containers that the template fills.
 
-    Where these are most of the text of the page's article and main elements, or all text of a page,
+    Where these hold most of the text of the page's article and main elements, or all text of a page,
     the pages are copies of one article, and it stays.
     """
-    blocks = page_blocks(page)
+    blocks, around = page_blocks(page)
     drop = set(constant or ())
     if drop:
-        fixed = [_token(path, text) in drop for path, text in blocks]
-        named = [any(step.split(".")[0] in MAIN_TAGS for step in path.split("/")) for path, _ in blocks]
+        varied = [False] * len(around)
+        for path, box, text in blocks:
+            varied[box] |= _token(path, text) not in drop
+        for box in range(len(around) - 1, 0, -1):  # inner containers have higher numbers
+            varied[around[box]] |= varied[box]
+        fixed = [not varied[box] for _, box, _ in blocks]
+        named = [any(step.split(".")[0] in MAIN_TAGS for step in path.split("/")) for path, _, _ in blocks]
         sizes = [0, 0]
-        for (_, text), out, inside in zip(blocks, fixed, named, strict=True):
+        for (_, _, text), out, inside in zip(blocks, fixed, named, strict=True):
             sizes[out] += len(text) * inside
         if sizes[1] > sizes[0]:
             fixed = [out and not inside for out, inside in zip(fixed, named, strict=True)]
         if not all(fixed):
             blocks = [b for b, out in zip(blocks, fixed, strict=True) if not out]
-    return "\n".join(text for _, text in blocks)
+    return "\n".join(text for _, _, text in blocks)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add text, the article of each page, and n_chars, its code points, to ``pages`` (url, html).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, markup and reader comments
-    are left out, as are texts that the template repeats on all pages of a host; blocks stand in page order, one per line.  A null or empty page has an empty text; a
-    page without a host belongs to the host "".  Repeated rows each get their text.  The result
-    columns replace columns of the same names.
+    are left out, as are containers that have the same text on all pages of a host; blocks stand in page
+    order, one per line.  A null or empty page has an empty text; a page without a host belongs to the host
+    "".  Repeated rows each get their text.  The result columns replace columns of the same names.  The
+    templates are written under ``spark.checkpoint.dir``.
     """
     pages = pages.drop("text", "n_chars", "_host", "_name", "_constant")
     page = F.coalesce("html", F.lit(""))
@@ -180,7 +192,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     tokens = hosted.select(F.col("_host").alias("host"), F.xxhash64("url", page).alias("page"), page.alias("html")).mapInArrow(
         _tokens, "host long, page long, slot long, text long"
     )
-    templates = template_texts(tokens).toDF("_name", "_constant")
+    # read from a table, so that Spark can split the pages of a busy host in the join
+    folder = f"{new_work_dir(pages.sparkSession, 'templates')}/hosts"
+    found = template_texts(tokens).toDF("_name", "_constant")
+    found.write.parquet(folder)
+    templates = pages.sparkSession.read.schema(found.schema).parquet(folder)
     joined = hosted.join(templates, F.col("_host") == F.col("_name"), "left").drop("_host", "_name")
     names = pages.columns
 

@@ -109,12 +109,28 @@ def test_page_text_follows_the_template(spark):
         long = f"{i} " + "word " * (2000 if i == 0 else 1)
         rows += [(f"http://{n}/{i}", p.format(i, long)) for n, p in (("a", teaser), ("b", lead), ("c", inside), ("d", copied))]
     found = {r.url: r.text for r in extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
-    assert found["http://a/3"] == "Teaser 3\nStory 3"
+    assert found["http://a/3"] == "Teaser 3\nStory 3\ngoes on"
     assert found["http://b/3"] == "Lead 3\nBody 3 word"
     assert found["http://c/3"] == "Long news item 3"
     assert found["http://d/3"] == "One story under many addresses\nNo 3"
 
 
+def test_page_text_keeps_what_all_articles_have(spark):
+    """A heading of all articles stays; boxes that say the same on all pages go, nested ones too, though no name tells."""
+    page = (
+        "<body><div><div>Home</div><div>World</div></div><div><h1>Report {0}</h1><h2>Method</h2><p>We counted {0}.</p>"
+        "<section><h2>Result</h2><p>It was {0}.</p></section></div><div><p>All rights reserved</p><div>Made by us</div></div>"
+    )
+    rows = [(f"http://r/{i}", page.format(i)) for i in range(6)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    assert {r.url: r.text for r in extract_main_text(pages).collect()} == {
+        f"http://r/{i}": f"Report {i}\nMethod\nWe counted {i}.\nResult\nIt was {i}." for i in range(6)
+    }
+    alone = extract_main_text(pages.limit(1)).first().text  # nothing to compare with
+    assert alone.startswith("Home\nWorld\nReport") and alone.endswith("Made by us")
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
     expected = {
