@@ -32,15 +32,17 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, F.date_format("date", "yyyy-MM"))
 
 
-def cluster_by_month(df: DataFrame) -> DataFrame:
+def cluster_by_month(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """Lay rows out for a month-partitioned write: range-partitioned by (month, symbol) and sorted
     by (month, symbol, date) inside each task.
 
     Each task writes a contiguous slice of symbols of one or a few months, so a month spreads over
     as many files as its size needs (never one task per month), and every file is sorted by
-    symbol, which lets Parquet statistics skip row groups on symbol predicates.
+    symbol, which lets Parquet statistics skip row groups on symbol predicates.  ``tasks`` defaults to
+    the session's number of shuffle partitions.
     """
-    return df.repartitionByRange(PARTITION, "symbol").sortWithinPartitions(PARTITION, "symbol", "date")
+    dealt = df.repartitionByRange(*([tasks] if tasks else []), PARTITION, "symbol")
+    return dealt.sortWithinPartitions(PARTITION, "symbol", "date")
 
 
 def write_market_table(merged: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -41,7 +41,7 @@ LANDED = T.StructType(BAR_EXTRACTS.fields + [T.StructField("batch_id", T.LongTyp
 
 
 def _write_months(df: DataFrame, path: str, dynamic: bool = True) -> None:
-    out = cluster_by_month(df.withColumn(PARTITION, F.date_format("date", "yyyy-MM")))
+    out = cluster_by_month(df.withColumn(PARTITION, F.date_format("date", "yyyy-MM")), ind.task_count(df))
     w = out.write.mode("overwrite").partitionBy(PARTITION)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
@@ -112,7 +112,8 @@ def batch_updates(extracts: DataFrame) -> DataFrame:
     """Per (symbol, date) kept by some extraction in the batch: the latest values and the earliest
     extraction's dividends, splits and time.  Of differing rows in one extraction, the greatest and the
     smallest count."""
-    kept = ind.extraction_indicators(extracts)
+    # Bars are dealt out before they are grouped: a task that computes series needn't sort them again.
+    kept = ind.extraction_indicators(extracts).repartition(ind.task_count(extracts), "symbol", "date")
     latest = F.max(F.struct(F.col("extracted_at").alias("_values_at"), *BAR_UPDATE_COLUMNS))
     earliest = F.min(F.struct("extracted_at", "dividends", "stock_splits"))
     return (kept.groupBy("symbol", "date").agg(latest.alias("l"), earliest.alias("e"))

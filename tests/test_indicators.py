@@ -107,3 +107,10 @@ def test_indicators_share_one_exchange(spark, data_root):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     # One shuffle to consolidate extractions, one to partition by symbol for all windows.
     assert plan.count("Exchange hashpartitioning") <= 2, plan
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    """Tasks keep their size however much has landed."""
+    monkeypatch.setattr(ind, "ROWS_PER_TASK", 2)
+    rows = spark.createDataFrame(ROWS, BAR_EXTRACTS)
+    assert ind.extraction_indicators(rows).rdd.getNumPartitions() == len(ROWS) // 2 + 1
