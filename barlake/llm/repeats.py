@@ -134,13 +134,24 @@ def distinct_fragments(placed: DataFrame) -> DataFrame:
     return distinct.join(rivals, "anchor")
 
 
+def _by_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` (null text: empty) with what was found for their texts.
+
+    All columns come along each time, so Spark moves the texts once for all such joins."""
+    keyed = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    key_a, key_b = text_keys(F.col("text"))
+    named = found.withColumnsRenamed({"key_a": "_key_a", "key_b": "_key_b"}).hint("shuffle_hash")
+    same = (F.col("_a") == F.col("_key_a")) & (F.col("_b") == F.col("_key_b"))
+    return keyed.withColumns({"_a": key_a, "_b": key_b}).join(named, same, how).drop("_key_a", "_key_b")
+
+
 def with_samples(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The texts that hold samples, one row each, with the fragments to cut from them."""
+    """The rows of ``docs`` whose texts hold samples, with the fragments to cut from them as ``_wanted``
+    and the keys of the text as ``_a`` and ``_b``."""
     wanted = distinct.groupBy("key_a", "key_b").agg(
         F.collect_list(F.struct("anchor", "digest", "first", "windows", "copies", "rivals")).alias("wanted")
     )
-    texts = docs.where("text is not null").select("text", *text_keys(F.col("text")))
-    return texts.join(wanted.hint("shuffle_hash"), ["key_a", "key_b"])
+    return _by_text(docs, wanted.withColumnRenamed("wanted", "_wanted"), "inner")
 
 
 def repeated_spans(placed: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -157,15 +168,7 @@ def repeated_spans(placed: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """All rows of ``docs`` with text (null: empty) and the repeated window runs of it."""
-    keyed = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    key_a, key_b = text_keys(F.col("text"))
-    named = spans.select(F.col("key_a").alias("_key_a"), F.col("key_b").alias("_key_b"), F.col("spans").alias("_spans"))
-    return (
-        keyed.withColumn("_a", key_a)
-        .withColumn("_b", key_b)
-        .join(named.hint("shuffle_hash"), (F.col("_a") == F.col("_key_a")) & (F.col("_b") == F.col("_key_b")), "left")
-        .drop("_a", "_b", "_key_a", "_key_b")
-    )
+    return _by_text(docs, spans.withColumnRenamed("spans", "_spans"), "left").drop("_a", "_b")
 
 
 def covered_units(spans: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray:

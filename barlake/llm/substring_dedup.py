@@ -2,8 +2,8 @@
 
 Winnowed anchors of eight words are the seeds: documents meet on the anchors that occur at least
 twice.  Each seed is then extended to both sides, to every window of 35 words it stands in, and
-extended seeds are counted by a 128-bit digest.  Neighbouring windows that repeat join into one
-maximal repeat.
+extended seeds are counted by their anchor and a digest, 64 bits each.  Neighbouring windows that
+repeat join into one maximal repeat.
 """
 
 from __future__ import annotations
@@ -42,22 +42,22 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     once; that changes no answer, as all of its windows repeat anyway."""
     for rows, data, offsets in text_blocks(batches, "text"):
         values, bounds = _words(data, offsets)
-        wanted = rows.column("wanted")
+        wanted = rows.column("_wanted")
         seeds = wanted.flatten()
         base = np.repeat(bounds[:-1], wanted.value_lengths().to_numpy(False))
         windows = seeds.field("windows").to_numpy(False)
         seed = np.repeat(np.arange(len(seeds)), windows)
         at = np.arange(len(seed)) - np.repeat(np.cumsum(windows) - windows, windows)
         first = (base + seeds.field("first").to_numpy(False))[seed] + at
-        digests = [RangeHashes(values, s).of(first, first + WINDOW).view(np.int64) for s in (1, 2)]
+        digests = RangeHashes(values, 1).of(first, first + WINDOW).view(np.int64)
         taken = pa.array(seed)
         yield pa.RecordBatch.from_arrays(
             [
                 *(seeds.field(n).take(taken) for n in ("anchor", "digest", "copies")),
                 pa.array(at.astype(np.int32)),
-                *map(pa.array, digests),
+                pa.array(digests),
             ],
-            ["anchor", "digest", "copies", "at", "window_a", "window_b"],
+            ["anchor", "digest", "copies", "at", "window"],
         )
 
 
@@ -89,17 +89,18 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
     so its text goes.  Windows are judged on the input and never cross documents.  The result columns
     replace columns of the same names.
     """
-    docs = docs.drop("n_words", "n_removed", "kept", "_spans")
+    docs = docs.drop("n_words", "n_removed", "kept", "_spans", "_wanted")
     placed = repeats.repeated_fragments(docs, _words, WINDOW, GRAM)
     distinct = repeats.distinct_fragments(placed)
     whole = F.expr("array(struct(0 as low, windows - 1 as high))")
     alone = distinct.where("rivals = 1").select("anchor", "digest", whole.alias("runs"))
     extended = repeats.with_samples(docs, distinct.where("rivals > 1")).mapInArrow(
-        _extended, "anchor long, digest long, copies long, at int, window_a long, window_b long"
+        _extended, "anchor long, digest long, copies long, at int, window long"
     )
-    common = extended.groupBy("window_a", "window_b").agg(F.sum("copies").alias("total")).where("total > 1")
+    # equal windows have equal anchors
+    common = extended.groupBy("anchor", "window").agg(F.sum("copies").alias("total")).where("total > 1").drop("total")
     bits = F.expr("bit_or(shiftleft(1L, at))").alias("bits")  # a fragment has under 64 windows
-    partial = extended.join(common, ["window_a", "window_b"]).groupBy("anchor", "digest").agg(bits)
+    partial = extended.join(common, ["anchor", "window"]).groupBy("anchor", "digest").agg(bits)
     partial = partial.select("anchor", "digest", F.expr(_RUNS).alias("runs"))
     marked = repeats.with_spans(docs, repeats.repeated_spans(placed, alone.unionByName(partial)))
     schema = marked.drop("_spans").schema

@@ -141,7 +141,7 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out: list[tuple] = []
     size = 0
     for batch in batches:
-        for text, wanted, *key in zip(*(batch.column(c) for c in ("text", "wanted", "key_a", "key_b")), strict=True):
+        for text, wanted, *key in zip(*(batch.column(c) for c in ("text", "_wanted", "_a", "_b")), strict=True):
             key = tuple(k.as_py() for k in key)
             if key in seen:
                 continue
@@ -237,7 +237,7 @@ def remove_repeated_bytes(docs: DataFrame, as_text: bool = False) -> DataFrame:
     judged on the input, never across documents.  With ``as_text``, characters that lose a byte go whole
     and kept is a string.  The result columns replace columns of the same names.
     """
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_spans")
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_spans", "_wanted")
     placed = repeats.repeated_fragments(docs, _bytes, WINDOW, GRAM, CROWD)
     distinct = repeats.distinct_fragments(placed)
     whole = F.expr("array(struct(0 as low, windows - 1 as high))")

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from corpus import documents, made_up_rows
 
 from barlake.llm import repeats, suffix_dedup
@@ -125,6 +126,23 @@ def test_one_of_each_group_stays(spark):
     assert texts.count(None) == 1 and texts.count("") == 1
 
 
+@pytest.fixture
+def plain_plans(spark):
+    """Plans that show before a run which shuffles are shared."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_texts_are_shuffled_once_for_passages(spark, plain_plans, capsys):
+    remove_repeated_words(documents(spark)).explain()
+    assert any("ReusedExchange" in line and "text#" in line for line in capsys.readouterr().out.splitlines())
+
+
 def test_empty_tables(spark):
     for operator in (remove_repeated_bytes, remove_repeated_words, group_similar):
         assert operator(documents(spark, [])).count() == 0
