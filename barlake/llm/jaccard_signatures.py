@@ -29,6 +29,9 @@ SPARE = 1.25
 #: Shingles from which a segment is looked up with deletions.
 SELECTIVE = 4
 
+#: Words of 64 bits in the sketch of a set.
+SKETCH = 16
+
 #: Bits of a shingle's hash; the others number the texts of a block.
 BITS = 50
 MOST_TEXTS = (1 << (64 - BITS)) - 1
@@ -96,6 +99,15 @@ def parities(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The same over ``SKETCH`` words per set, as one row each; this also tells apart sets that differ in hundreds of shingles."""
+    place = mixed(shingles + np.uint64(2)) >> np.uint64(32)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    out = np.zeros((len(bounds) - 1) * SKETCH, np.uint64)
+    np.bitwise_xor.at(out, owner * SKETCH + ((place >> np.uint64(6)) % np.uint64(SKETCH)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return out.reshape(-1, SKETCH)
+
+
 def _allotted(fullness: np.ndarray, first: np.ndarray, needed: np.ndarray) -> np.ndarray:
     """What each segment counts for, 0 to 2, so that the segments of every set count for ``needed``.
 

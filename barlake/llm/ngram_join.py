@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
-from barlake.llm.jaccard_signatures import MOST_TEXTS, PERCENT, parities, set_digests, shingle_sets, signatures
+from barlake.llm.jaccard_signatures import MOST_TEXTS, PERCENT, SKETCH, parities, set_digests, shingle_sets, signatures, sketches
 from barlake.llm.textblocks import text_blocks, text_keys
 from barlake.session import new_work_dir
 
@@ -28,6 +28,8 @@ CROWD = 30
 
 #: Bits that show how much two sets differ at least.
 PARITIES = [f"parity_{i}" for i in range(4)]
+#: A set's keys are dealt into so many slots, and the smallest key of each slot is noted.
+SLOTS = 16
 
 _Emit = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
@@ -50,7 +52,11 @@ def _whole_sets(rows: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray)
     lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))
     bits = [pa.array(p.view(np.int64)) for p in parities(shingles, bounds)]
     digests = pa.array(set_digests(shingles, bounds).view(np.int64))
-    return pa.RecordBatch.from_arrays([digests, lists, pa.array(np.diff(bounds)), *bits], ["set", "shingles", "size", *PARITIES])
+    words = sketches(shingles, bounds).view(np.int64).ravel()
+    sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(bounds), dtype=np.int32) * SKETCH), pa.array(words))
+    return pa.RecordBatch.from_arrays(
+        [digests, lists, pa.array(np.diff(bounds)), *bits, sketch], ["set", "shingles", "size", *PARITIES, "sketch"]
+    )
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,25 +109,38 @@ def _centre_pairs(labelled: DataFrame, number: int) -> DataFrame:
 def _cross_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of a key that are in different components, unless sizes or parities rule a link out.
 
-    One of the two must look the key up; as either does so for some key, it can be the greater one."""
-    known = labelled.join(sets.drop("shingles"), "set")
-    left, right = (known.select("key", "asked", F.struct("set", "component", "size", *PARITIES).alias(side)) for side in "ab")
-    right = right.where("asked")
+    One of the two must look the key up; as either does so for some key, it can be the greater one.
+    Similar sets share many keys.  Where the smallest keys of a slot are the same, the two meet under the
+    first such key only."""
+    known = labelled.join(sets.drop("shingles", "sketch"), "set")
+    own = Window.partitionBy("set")
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        least = [F.min(F.when(F.pmod("key", F.lit(SLOTS)) == i, F.col("key"))).over(own).alias(f"key_{i}") for i in range(SLOTS)]
+        return rows.select("*", *least).select("key", F.struct("set", "component", "size", *PARITIES, *(f"key_{i}" for i in range(SLOTS))).alias(name))
+
+    left, right = side("a", known), side("b", known.where("asked"))
+    first = F.coalesce(*(F.when(F.col(f"a.key_{i}") == F.col(f"b.key_{i}"), F.col(f"a.key_{i}")) for i in range(SLOTS)), left["key"])
     apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITIES), F.lit(0))
     least = F.least("a.size", "b.size")
     possible = (PERCENT * F.greatest("a.size", "b.size") <= 100 * least) & (PERCENT * apart <= (100 - PERCENT) * least)
     return left.join(
-        right, (left["key"] == right["key"]) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component")) & possible
+        right, (left["key"] == right["key"]) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component")) & possible & (first == left["key"])
     ).select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar."""
+    """The pairs whose whole sets are similar; sketches rule out most others before whole sets are joined."""
+    pairs = pairs.distinct()
+    for s in "ab":
+        pairs = pairs.join(sets.select(F.col("set").alias(s), F.col("size").alias(f"size_{s}"), F.col("sketch").alias(f"sketch_{s}")), s)
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
+    pairs = pairs.where(PERCENT * apart <= (100 - PERCENT) * F.least("size_a", "size_b")).select("a", "b")
     first, second = (sets.select(F.col("set").alias(s), F.col("shingles").alias(f"of_{s}")) for s in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
     return (
-        pairs.distinct().join(first, "a").join(second, "b").withColumn("common", common)
+        pairs.join(first, "a").join(second, "b").withColumn("common", common)
         .where(100 * F.col("common") >= PERCENT * union).select("a", "b")
     )
 
@@ -160,13 +179,18 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *text_keys(F.col("text")))
+    key_a, key_b = text_keys(F.col("text"))
+    by_text = docs.withColumns({"_key_a": key_a, "_key_b": key_b})
     members = kept(
         keyed.mapInArrow(_over_sets(_sizes), f"doc_id {kind}, key_a long, key_b long, set long, n_shingles long"), "members"
     )
     wanted = members.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min(F.struct("key_a", "key_b")).alias("key"))
-    sources = keyed.join(wanted.select("key.*"), ["key_a", "key_b"], "left_semi").select("text")
-    whole = ", ".join(["set long, shingles array<long>, size long", *(f"{p} long" for p in PARITIES)])
-    sets = kept(sources.mapInArrow(_over_sets(_whole_sets), whole).dropDuplicates(["set"]), "sets")
+    # with all columns, as in the last join, so that Spark moves the texts once where both need them
+    sources = by_text.join(wanted.select("key.*").toDF("_key_a", "_key_b"), ["_key_a", "_key_b"], "left_semi")
+    whole = ", ".join(["set long, shingles array<long>, size long", *(f"{p} long" for p in PARITIES), "sketch array<long>"])
+    # dealt out by set once, for the joins of every step
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sets = kept(sources.mapInArrow(_over_sets(_whole_sets), whole).dropDuplicates(["set"]), "sets").repartition(tasks, "set").persist()
 
     links = None
     for number in range(CENTRES):
@@ -178,6 +202,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     met = _shared(again).distinct().join(crowd, "set")
     pairs = _cross_pairs(small.withColumn("asked", F.lit(True)), sets).union(_cross_pairs(met, sets))
     links = links.union(kept(_similar(pairs, sets), "cross_links"))
+    sets.unpersist()
 
     labels = connected_components(links).withColumnRenamed("id", "set")
     classed = members.join(labels, "set", "left").withColumn("class", F.coalesce("component", "set"))

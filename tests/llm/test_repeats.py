@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from corpus import documents, made_up_rows
+from pyspark.sql import functions as F
 
-from barlake.llm import repeats, suffix_dedup
+from barlake.llm import ngram_join, repeats, suffix_dedup
 from barlake.llm.ngram_join import group_similar, keep_one_of_each_group
 from barlake.llm.substring_dedup import remove_repeated_words
 from barlake.llm.suffix_dedup import remove_repeated_bytes, repeated_windows
@@ -143,6 +144,14 @@ def test_texts_are_shuffled_once_for_passages(spark, plain_plans, capsys):
     assert any("ReusedExchange" in line and "text#" in line for line in capsys.readouterr().out.splitlines())
 
 
+def test_sets_with_many_common_keys_are_compared_once(spark):
+    row = "stack(2, 1L, 2L) as set"
+    keys = spark.range(100).select(F.xxhash64("id").alias("key"), F.expr(row)).withColumns({"component": F.col("set"), "asked": F.lit(True)})
+    bits = {name: F.lit(0).cast("long") for name in ngram_join.PARITIES}
+    sets = spark.range(1).select(F.expr(row)).withColumns({"size": F.lit(99), "shingles": F.array(), "sketch": F.array(), **bits})
+    assert [tuple(r) for r in ngram_join._cross_pairs(keys, sets).collect()] == [(1, 2)]
+
+
 def test_empty_tables(spark):
     for operator in (remove_repeated_bytes, remove_repeated_words, group_similar):
         assert operator(documents(spark, [])).count() == 0
