@@ -166,8 +166,13 @@ def group_similar(docs: DataFrame) -> DataFrame:
     apart even where documents share an id; it is null without shingles.  The result columns replace
     columns of the same names.  Intermediate tables are written under ``spark.checkpoint.dir``.
     """
+    return _grouped(docs).drop("_first", "_key_a", "_key_b")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """:func:`group_similar` with the keys of each text and whether it is its component's first."""
     spark = docs.sparkSession
-    docs = docs.drop("n_shingles", "component_id", "component_key", "_key_a", "_key_b")
+    docs = docs.drop("n_shingles", "component_id", "component_key", "_first", "_key_a", "_key_b")
     folder = new_work_dir(spark, "similar")
 
     def kept(frame: DataFrame, name: str) -> DataFrame:
@@ -206,22 +211,25 @@ def group_similar(docs: DataFrame) -> DataFrame:
 
     labels = connected_components(links).withColumnRenamed("id", "set")
     classed = members.join(labels, "set", "left").withColumn("class", F.coalesce("component", "set"))
-    least = classed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    named = classed.join(least, "class", "left").groupBy("key_a", "key_b").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("component_id").alias("component_id"), F.first("class").alias("component_key")
+    lowest = F.struct(F.col("doc_id").isNull(), "doc_id", "key_a", "key_b")
+    least = classed.where("n_shingles > 0").groupBy("class").agg(
+        F.min("doc_id").alias("component_id"), F.min_by(F.struct("key_a", "key_b"), lowest).alias("first")
     )
-    key_a, key_b = text_keys(F.col("text"))
-    joined = docs.withColumn("_key_a", key_a).withColumn("_key_b", key_b).join(
-        named.toDF("_key_a", "_key_b", "n_shingles", "component_id", "component_key"), ["_key_a", "_key_b"], "left"
+    named = classed.join(least, "class", "left").groupBy("key_a", "key_b").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("component_id").alias("component_id"), F.first("class").alias("component_key"),
+        F.first(F.col("first") == F.struct("key_a", "key_b")).alias("_first"),
     )
+    joined = by_text.join(named.withColumnsRenamed({"key_a": "_key_a", "key_b": "_key_b"}), ["_key_a", "_key_b"], "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     key = F.when(F.col("n_shingles") > 0, F.col("component_key"))
-    return joined.select(*docs.columns, "n_shingles", own.alias("component_id"), key.alias("component_key"))
+    return joined.select(*docs.columns, "n_shingles", own.alias("component_id"), key.alias("component_key"), "_first", "_key_a", "_key_b")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest doc_id; of repeated rows one stays.
     Documents without words all stay."""
-    first = group_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    alone = F.coalesce("component_key", F.monotonically_increasing_id())
-    return first.withColumns({"_wordless": F.col("component_key").isNull(), "_group": alone}).dropDuplicates(["_wordless", "_group"]).select(*docs.columns)
+    wordless = F.col("component_key").isNull()
+    first = _grouped(docs).where(wordless | (F.col("_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    # rows of one text lie together already, so texts needn't move again
+    alone = F.when(wordless, F.monotonically_increasing_id()).otherwise(-1)
+    return first.withColumn("_row", alone).dropDuplicates(["_key_a", "_key_b", "_row"]).select(*docs.columns)

@@ -144,6 +144,12 @@ def test_texts_are_shuffled_once_for_passages(spark, plain_plans, capsys):
     assert any("ReusedExchange" in line and "text#" in line for line in capsys.readouterr().out.splitlines())
 
 
+def test_kept_texts_are_not_shuffled_again(spark, plain_plans, capsys):
+    keep_one_of_each_group(documents(spark)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("_row" in line or "_group" in line for line in shuffles)
+
+
 def test_sets_with_many_common_keys_are_compared_once(spark):
     row = "stack(2, 1L, 2L) as set"
     keys = spark.range(100).select(F.xxhash64("id").alias("key"), F.expr(row)).withColumns({"component": F.col("set"), "asked": F.lit(True)})
