@@ -1,10 +1,12 @@
 """Documents whose sets of word shingles are similar, grouped by exact links.
 
 Sets meet on the keys of :mod:`barlake.llm.jaccard_signatures`; every link is verified on the whole
-sets.  A group of thousands of near copies shares its keys, so pairs are not written out.  First the
-sets under a key are compared with one of them, and linked sets become components.  Only sets under
-one key that are still in different components are then compared with each other.  Where such a key
-is crowded, as a common passage makes it, its sets first meet again on the more selective keys with deletions.
+sets.  A group of thousands of near copies shares its keys, so pairs are not written out.  Shingles that
+no other set has rule out most links: a set with over a fifth of them has none.  The sets under a key are
+first compared with the least edited of them, and linked sets become components.  Only sets under one key
+that are still in different components, and have enough common shingles for a link, are then compared
+with each other.  Where such a key is crowded, its sets first meet again on the more selective keys with
+deletions.
 """
 
 from __future__ import annotations
@@ -21,8 +23,6 @@ from barlake.llm.jaccard_signatures import MOST_TEXTS, PERCENT, SKETCH, parities
 from barlake.llm.textblocks import text_blocks, text_keys
 from barlake.session import new_work_dir
 
-#: Comparisons with one set of each key before sets are compared in pairs.
-CENTRES = 2
 #: Sets under one key from which deletions decide which of them are compared.
 CROWD = 30
 
@@ -91,39 +91,43 @@ def _shared(keyed: DataFrame) -> DataFrame:
     return keyed.withColumns({"low": F.min("set").over(group), "high": F.max("set").over(group)}).where("low != high").select(*keyed.columns)
 
 
-def _labelled(shared: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return shared.withColumn("component", F.col("set"))
+def _labelled(shared: DataFrame, links: DataFrame) -> DataFrame:
     labels = connected_components(links).withColumnRenamed("id", "set")
     return shared.join(labels, "set", "left").withColumn("component", F.coalesce("component", "set"))
 
 
-def _centre_pairs(labelled: DataFrame, number: int) -> DataFrame:
-    """Each set of a key with one of them, unless both are in one component."""
-    chosen = F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(number))).alias("centre")
-    return labelled.join(labelled.groupBy("key").agg(chosen), "key").where("component != centre.component").select(
-        F.least("set", "centre.set").alias("a"), F.greatest("set", "centre.set").alias("b")
-    )
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """The number of shingles that no other set has, of every set with such shingles: (set, own)."""
+    holders = sets.select("set", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("high"))
+    return holders.where("set = high").groupBy("set").agg(F.count("*").alias("own"))
+
+
+def _centre_pairs(shared: DataFrame) -> DataFrame:
+    """Each set of a key with that of them which has the smallest share of own shingles, as the original of edited copies has."""
+    centres = shared.groupBy("key").agg(F.min_by("set", F.struct(1 - F.col("common") / F.col("size"), "set")).alias("centre"))
+    return shared.join(centres, "key").where("set != centre").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
 
 
 def _cross_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets of a key that are in different components, unless sizes or parities rule a link out.
+    """The sets of a key that are in different components, unless sizes, own shingles or parities rule a link out.
 
     One of the two must look the key up; as either does so for some key, it can be the greater one.
     Similar sets share many keys.  Where the smallest keys of a slot are the same, the two meet under the
     first such key only."""
+    if "common" not in sets.columns:  # any shingle may be common then
+        sets = sets.withColumn("common", F.col("size"))
     known = labelled.join(sets.drop("shingles", "sketch"), "set")
     own = Window.partitionBy("set")
 
     def side(name: str, rows: DataFrame) -> DataFrame:
         least = [F.min(F.when(F.pmod("key", F.lit(SLOTS)) == i, F.col("key"))).over(own).alias(f"key_{i}") for i in range(SLOTS)]
-        return rows.select("*", *least).select("key", F.struct("set", "component", "size", *PARITIES, *(f"key_{i}" for i in range(SLOTS))).alias(name))
+        return rows.select("*", *least).select("key", F.struct("set", "component", "size", "common", *PARITIES, *(f"key_{i}" for i in range(SLOTS))).alias(name))
 
     left, right = side("a", known), side("b", known.where("asked"))
     first = F.coalesce(*(F.when(F.col(f"a.key_{i}") == F.col(f"b.key_{i}"), F.col(f"a.key_{i}")) for i in range(SLOTS)), left["key"])
     apart = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITIES), F.lit(0))
-    least = F.least("a.size", "b.size")
-    possible = (PERCENT * F.greatest("a.size", "b.size") <= 100 * least) & (PERCENT * apart <= (100 - PERCENT) * least)
+    enough = (100 + PERCENT) * F.least("a.common", "b.common") >= PERCENT * (F.col("a.size") + F.col("b.size"))
+    possible = enough & ((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("a.size") + F.col("b.size")))
     return left.join(
         right, (left["key"] == right["key"]) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component")) & possible & (first == left["key"])
     ).select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
@@ -135,7 +139,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for s in "ab":
         pairs = pairs.join(sets.select(F.col("set").alias(s), F.col("size").alias(f"size_{s}"), F.col("sketch").alias(f"sketch_{s}")), s)
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
-    pairs = pairs.where(PERCENT * apart <= (100 - PERCENT) * F.least("size_a", "size_b")).select("a", "b")
+    pairs = pairs.where((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
     first, second = (sets.select(F.col("set").alias(s), F.col("shingles").alias(f"of_{s}")) for s in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
@@ -146,9 +150,12 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _split_crowds(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of keys whose sets are still in several components: of small keys and of crowded ones."""
+    """Rows of keys whose sets are still in several components: of small keys and of crowded ones.
+
+    Sets with too few common shingles for a link even with the smallest set of the key are left out."""
     group = Window.partitionBy("key")
-    open_keys = labelled.withColumns({
+    enough = (100 + PERCENT) * F.col("common") >= PERCENT * (F.col("size") + F.col("smallest"))
+    open_keys = labelled.withColumn("smallest", F.min("size").over(group)).where(enough).withColumns({
         "low": F.min("component").over(group), "high": F.max("component").over(group), "n": F.count("*").over(group)
     }).where("low != high")
     columns = ["key", "set", "component"]
@@ -193,14 +200,15 @@ def _grouped(docs: DataFrame) -> DataFrame:
     # with all columns, as in the last join, so that Spark moves the texts once where both need them
     sources = by_text.join(wanted.select("key.*").toDF("_key_a", "_key_b"), ["_key_a", "_key_b"], "left_semi")
     whole = ", ".join(["set long, shingles array<long>, size long", *(f"{p} long" for p in PARITIES), "sketch array<long>"])
+    found = kept(sources.mapInArrow(_over_sets(_whole_sets), whole).dropDuplicates(["set"]), "sets")
     # dealt out by set once, for the joins of every step
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = kept(sources.mapInArrow(_over_sets(_whole_sets), whole).dropDuplicates(["set"]), "sets").repartition(tasks, "set").persist()
+    counted = found.repartition(tasks, "set").join(_own_shingles(found).repartition(tasks, "set"), "set", "left")
+    common = F.col("size") - F.coalesce("own", F.lit(0))
+    sets = counted.withColumn("common", common).where(100 * F.col("common") >= PERCENT * F.col("size")).drop("own").persist()
+    shared = kept(_shared(shared.join(sets.select("set", "size", "common"), "set")), "comparable")
 
-    links = None
-    for number in range(CENTRES):
-        found = kept(_similar(_centre_pairs(_labelled(shared, links), number), sets), f"centre_links_{number}")
-        links = found if links is None else links.union(found)
+    links = kept(_similar(_centre_pairs(shared), sets), "centre_links")
     small, crowded = _split_crowds(_labelled(shared, links))
     crowd = crowded.select("set", "component").distinct()
     again = sets.join(crowd, "set", "left_semi").mapInArrow(_deletion_keys, "key long, set long, asked boolean")

@@ -158,6 +158,26 @@ def test_sets_with_many_common_keys_are_compared_once(spark):
     assert [tuple(r) for r in ngram_join._cross_pairs(keys, sets).collect()] == [(1, 2)]
 
 
+def test_comparisons_grow_with_the_number_of_edited_copies(spark, monkeypatch):
+    original = [f"w{i}" for i in range(300)]
+    rows = []
+    for doc in range(80):  # made-up copies with one new word, or with eight, which are too many for a link
+        places = {doc % 37 + 37 * i for i in range(8 if doc % 2 else 1)}
+        text = " ".join(f"new{doc}" if i in places else word for i, word in enumerate(original))
+        rows.append((doc, text, "en", "web", len(text)))
+    compared = []
+    similar = ngram_join._similar
+
+    def counted(pairs, sets):
+        compared.append(pairs.distinct().count())
+        return similar(pairs, sets)
+
+    monkeypatch.setattr(ngram_join, "_similar", counted)
+    found = group_similar(documents(spark, rows)).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, found)) == sorted(_components(rows))
+    assert compared[-1] <= len(rows)  # what is left after the comparisons with originals
+
+
 def test_empty_tables(spark):
     for operator in (remove_repeated_bytes, remove_repeated_words, group_similar):
         assert operator(documents(spark, [])).count() == 0
