@@ -43,7 +43,12 @@ def _bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _dealt(symbols: np.ndarray) -> np.ndarray:
     """Stable order of rows by symbol."""
-    return np.sort((symbols.astype(np.int64) << 32) | np.arange(len(symbols))) & 0xFFFFFFFF
+    keys = symbols.astype(np.int64)
+    keys <<= 32
+    keys |= np.arange(len(keys), dtype=np.int32)
+    keys.sort()
+    keys &= 0xFFFFFFFF
+    return keys
 
 
 def shard_transform(symbols: np.ndarray, after: np.ndarray, before: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,48 +92,76 @@ def _rows_of(shard: np.ndarray) -> np.ndarray:
     return rows
 
 
-def repeated_windows(pieces: list[bytes], copies: np.ndarray, window: int = WINDOW, symbol: int = SYMBOL) -> list[np.ndarray]:
-    """For each piece, a mask over its windows: true where the window occurs at least twice.
+def _laid_out(lengths: np.ndarray, symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of each piece, and the piece and offset of each position, with pieces laid end to end.
 
-    ``copies`` says how often each piece occurs in the corpus.
+    Every piece is followed by one symbol's width of end marks, so each chain of symbols has its own end.
     """
-    passes = window // symbol
-    lengths = np.array([len(p) for p in pieces], np.int32)
-    # every piece is followed by one symbol's width of end marks, so each chain of symbols has its own end
     ends = np.cumsum(lengths + symbol, dtype=np.int32)
     heads = ends - lengths - symbol
-    data = np.zeros(int(ends[-1]), np.uint8)
-    owner = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths + symbol)
-    at = np.arange(len(data), dtype=np.int32)
-    offset = at - heads[owner]
-    data[offset < lengths[owner]] = np.frombuffer(b"".join(pieces), np.uint8)
-    stops = np.minimum(at + symbol, heads[owner] + lengths[owner])
-    symbols = np.unique(RangeHashes(data).of(np.minimum(at, stops), stops), return_inverse=True)[1].astype(np.int32) + 1
-    symbols[offset >= lengths[owner]] = 0
-    # chains are closed to rings: before the first symbol of a chain stands its end mark
+    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + symbol)
+    return heads, owner, np.arange(len(owner), dtype=np.int32) - heads[owner]
+
+
+def _symbol_hashes(pieces: list[bytes], lengths: np.ndarray, symbol: int) -> np.ndarray:
+    """Hash of the symbol at each position of a shard; 0 at end marks."""
+    heads, owner, offset = _laid_out(lengths, symbol)
+    inside = offset < lengths[owner]
+    data = np.zeros(len(owner), np.uint8)
+    data[inside] = np.frombuffer(b"".join(pieces), np.uint8)
+    starts = np.flatnonzero(inside)
+    hashes = np.zeros(len(owner), np.uint64)
+    hashes[starts] = RangeHashes(data).of(starts, np.minimum(starts + symbol, (heads + lengths)[owner[starts]]))
+    return hashes
+
+
+def _rings(lengths: np.ndarray, symbol: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position one symbol on and one symbol back from each position of a shard.
+
+    Chains are closed to rings: before the first symbol of a chain stands its end mark.
+    """
+    heads, owner, offset = _laid_out(lengths, symbol)
     ring = (lengths + symbol)[owner]
     lap = offset % symbol
     last = lap + symbol * ((ring - 1 - lap) // symbol)
-    after = np.where(offset + symbol < ring, at + symbol, heads[owner] + lap)
-    before = np.where(offset >= symbol, at - symbol, heads[owner] + last)
+    after = np.where(offset + symbol < ring, offset + symbol, lap)
+    before = np.where(offset >= symbol, offset - symbol, last)
+    return heads[owner] + after, heads[owner] + before
+
+
+def repeated_windows(pieces: list[bytes], copies: np.ndarray, window: int = WINDOW, symbol: int = SYMBOL) -> list[np.ndarray]:
+    """For each piece, a mask over its windows: true where the window occurs at least twice.
+
+    ``copies`` says how often each piece occurs in the corpus.
+    """
+    passes = window // symbol
+    lengths = np.array([len(p) for p in pieces], np.int32)
+    heads = np.cumsum(lengths + symbol) - lengths - symbol
     cuts = [0]
     for piece in range(1, len(pieces)):
         if heads[piece] - heads[cuts[-1]] >= SHARD_BYTES:
             cuts.append(piece)
-    orders, transforms = [], []
-    for low, high in zip(cuts, [*cuts[1:], len(pieces)], strict=True):
-        base, stop = heads[low], ends[high - 1]
-        order, transform = shard_transform(symbols[base:stop], after[base:stop] - base, before[base:stop] - base, passes)
-        orders.append(order + base)
+    shards = [slice(low, high) for low, high in zip(cuts, [*cuts[1:], len(pieces)], strict=True)]
+    hashes = np.concatenate([_symbol_hashes(pieces[s], lengths[s], symbol) for s in shards])
+    symbols = np.unique(hashes, return_inverse=True)[1].astype(np.int32)
+    del hashes
+    positions, transforms = np.empty(len(symbols), np.int32), []
+    for shard in shards:
+        after, before = _rings(lengths[shard], symbol)
+        own = slice(heads[shard.start], heads[shard.start] + len(after))
+        order, transform = shard_transform(symbols[own], after, before, passes)
+        positions[own] = order + own.start
         transforms.append(transform)
-    rows, interval = merge_transforms(transforms, passes)
-    positions = np.concatenate(orders)[rows]
-    is_window = offset[positions] + window <= lengths[owner[positions]]
-    positions, interval = positions[is_window], interval[is_window]
-    total = np.bincount(interval, weights=copies[owner[positions]]) if len(interval) else np.zeros(0)
-    repeated = np.zeros(len(data), bool)
-    repeated[positions] = total[interval] > 1
-    return [repeated[h : h + n - window + 1] for h, n in zip(heads, lengths, strict=True)]
+    del symbols
+    rows, merged = merge_transforms(transforms, passes)
+    interval = np.empty_like(merged)
+    interval[positions[rows]] = merged
+    windows = np.maximum(lengths - window + 1, 0)
+    stops = np.cumsum(windows)
+    starts = np.arange(windows.sum()) + np.repeat(heads - stops + windows, windows)
+    interval = interval[starts]
+    total = np.bincount(interval, weights=np.repeat(copies, windows))
+    return np.split(total[interval] > 1, stops[:-1])
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,11 +213,9 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
-        if not len(batch):
-            continue
-        held.append(batch)
-        size += batch.column("piece").nbytes
+    for rows, _, _ in text_blocks(batches, "piece", SHARD_BYTES):  # a batch can hold several times MERGE_BYTES
+        held.append(rows)
+        size += rows.column("piece").nbytes
         if size >= MERGE_BYTES:
             table = pa.Table.from_batches(held)
             anchor = table["anchor"].to_numpy()

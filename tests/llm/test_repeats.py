@@ -86,6 +86,27 @@ def test_merged_transforms_find_repeats_across_shards(monkeypatch):
     assert [m.tolist() for m in repeated_windows(pieces, np.ones(4))] == expected
 
 
+def test_merges_stay_small_when_a_batch_is_large(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MERGE_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 5_000)
+    merged = []
+
+    def counted(pieces, copies):
+        merged.append(sum(map(len, pieces)))
+        return repeated_windows(pieces, copies)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", counted)
+    draw = np.random.default_rng(4)
+    rows = []
+    for anchor in range(200):  # made-up fragments: of the three around an anchor, two share their last 210 bytes
+        common, *fronts = (bytes(draw.integers(97, 123, n, np.uint8)) for n in (210, 19, 29, 240))
+        rows += [(anchor, 0, 1, fronts[0] + b"A" + common), (anchor, 1, 1, fronts[1] + b"B" + common), (anchor, 2, 1, fronts[2])]
+    found = [r for b in suffix_dedup._merged(iter([suffix_dedup._pieces(rows)])) for r in b.to_pylist()]
+    runs = [[{"low": 20, "high": 30}], [{"low": 30, "high": 40}], []]
+    assert found == [{"anchor": a, "digest": d, "runs": runs[d]} for a in range(200) for d in range(3)]
+    assert sum(merged) == sum(len(r[3]) for r in rows) and max(merged) <= 25_000
+
+
 def test_repeated_passages(spark):
     rows = made_up_rows()
     texts = [tuple((r[1] or "").encode().split()) for r in rows]
